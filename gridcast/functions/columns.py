@@ -34,7 +34,7 @@ def floor_time(c: str | Column, every: str) -> Column:
 def epoch_ms_to_wall_time(c: str | Column, tz: str = "UTC") -> Column:
     """Epoch milliseconds as zone-less wall-clock time in zone ``tz``."""
     ntz = F.expr("timestamp_ntz'1970-01-01 00:00:00'")
-    utc_wall = F.timestampadd("MILLISECOND", _col(c), ntz)
+    utc_wall = F.timestamp_add("MILLISECOND", _col(c), ntz)
     if tz.upper() == "UTC":
         return utc_wall
     return F.from_utc_timestamp(utc_wall.cast("timestamp"), tz).cast("timestamp_ntz")
