@@ -28,7 +28,9 @@ def build_session(master: str | None = None, app_name: str = "gridcast",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false"))
+               .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.executorEnv.OMP_NUM_THREADS", "1")
+               .config("spark.executorEnv.OPENBLAS_NUM_THREADS", "1"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
@@ -65,3 +67,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         return
     base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or work_dir(spark)
     spark.sparkContext.setCheckpointDir(os.path.join(base, "checkpoints"))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``gridcast`` importable on executors for Python-worker jobs.
+
+    Zips the package into the shared work folder and adds it with
+    ``addPyFile`` once per application, so workers can import it even when
+    the driver found it through a path the executors do not share.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = work_dir(spark)
+    local = base[len("file:"):] if base.startswith("file:") else base
+    if "://" in local:
+        # A remote work folder: build the zip on the driver's scratch space instead.
+        local = tempfile.mkdtemp(prefix="gridcast-pkg-")
+    target = os.path.join(local, "gridcast-pkg", uuid.uuid4().hex)
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "gridcast"), "zip",
+                                  os.path.dirname(pkg_dir), "gridcast")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
