@@ -66,7 +66,12 @@ def _initial_cov(phi: np.ndarray, R: np.ndarray) -> np.ndarray:
     T[:, idx, idx + 1] = 1.0
     kron = np.einsum("bij,bkl->bikjl", T, T).reshape(B, r * r, r * r)
     Q = np.einsum("bi,bj->bij", R, R).reshape(B, r * r)
-    P = np.linalg.solve(np.eye(r * r)[None] - kron, Q[..., None])[..., 0]
+    lhs = np.eye(r * r)[None] - kron
+    try:
+        P = np.linalg.solve(lhs, Q[..., None])[..., 0]
+    except np.linalg.LinAlgError:
+        # A candidate on the edge of stationarity: the pseudo-inverse keeps the batch going.
+        P = np.einsum("bij,bj->bi", np.linalg.pinv(lhs), Q)
     P = P.reshape(B, r, r)
     return 0.5 * (P + np.transpose(P, (0, 2, 1)))
 
@@ -158,6 +163,7 @@ class ArimaFit:
     aic: float
     free: np.ndarray
     n_iter: int
+    hess_inv: np.ndarray | None = None
 
 
 def _unpack(free: np.ndarray, p: int, q: int, const: bool):
@@ -201,8 +207,14 @@ def _hannan_rissanen(z: np.ndarray, p: int, q: int):
 
 
 def fit_arima(x: np.ndarray, order: tuple, start: np.ndarray | None = None,
-              max_iter: int = 50) -> ArimaFit:
-    """Exact-likelihood ARIMA fit; ``start`` warm-starts from an earlier free vector."""
+              max_iter: int = 50, hess_inv: np.ndarray | None = None) -> ArimaFit:
+    """Exact-likelihood ARIMA fit.
+
+    ``start`` (and ``hess_inv``) warm-start from an earlier fit's free vector
+    (and inverse-Hessian estimate), as when refitting on a slightly longer
+    history. Up to ``max_iter`` quasi-Newton steps, the default budget of
+    common ARIMA fitting routines.
+    """
     p, d, q = order
     x = np.asarray(x, float)
     w = np.diff(x, n=d) if d else x
@@ -223,14 +235,15 @@ def fit_arima(x: np.ndarray, order: tuple, start: np.ndarray | None = None,
         phi, theta = _padded(ar, ma, r)
         with np.errstate(all="ignore"):
             ssq, slog, _, _ = kalman(z[None, :] - mu[:, None] if const else z, phi, theta)
-        out = 0.5 * (np.log(ssq / n) + slog / n)
+            out = 0.5 * (np.log(ssq / n) + slog / n)
         return np.where(np.isfinite(out), out, np.inf)
 
     if start is None:
         ar0, ma0 = _hannan_rissanen(z, p, q)
         start = np.r_[coef_to_pacf(ar0) if p else [], coef_to_pacf(-ma0) if q else [],
                       [0.0] if const else []]
-    free, _, it = minimize(nll, np.asarray(start, float), max_iter=max_iter)
+    free, _, it, H = minimize(nll, np.asarray(start, float), max_iter=max_iter, H0=hess_inv,
+                              return_hess=True)
     ar, ma, mu = _unpack(free[None, :], p, q, const)
     phi, theta = _padded(ar, ma, r)
     zz = z - mu[0] if const else z
@@ -238,7 +251,7 @@ def fit_arima(x: np.ndarray, order: tuple, start: np.ndarray | None = None,
     sigma2_z = ssq[0] / n
     llf = -0.5 * n * (math.log(2 * math.pi * sigma2_z) + 1) - 0.5 * slog[0] - n * math.log(sd)
     return ArimaFit(order, ar[0], ma[0], m0 + sd * float(mu[0]), sigma2_z * sd * sd, llf,
-                    -2 * llf + 2 * (k + 1), free, it)
+                    -2 * llf + 2 * (k + 1), free, it, H)
 
 
 def forecast_arima(x: np.ndarray, fit: ArimaFit, h: int) -> np.ndarray:

@@ -12,10 +12,12 @@ STEPS = np.array([4.0, 2.0, 1.0, 0.5, 0.25, 0.1, 0.03, 0.01, 0.001])
 
 
 def minimize(fb, x0: np.ndarray, max_iter: int = 50, gtol: float = 1e-6,
-             ftol: float = 1e-10, h: float = 1e-5):
+             ftol: float = 1e-10, h: float = 1e-5, H0: np.ndarray | None = None,
+             return_hess: bool = False):
     """Minimise ``fb`` (batch of vectors -> batch of values) from ``x0``.
 
-    Returns ``(x, f, n_iter)``. Central differences give the gradient; a
+    Returns ``(x, f, n_iter)``, plus the inverse-Hessian estimate when
+    ``return_hess``; ``H0`` warm-starts that estimate. Central differences give the gradient; a
     batched backtracking search with an Armijo test gives the step.
     """
     x = np.asarray(x0, float).copy()
@@ -32,7 +34,8 @@ def minimize(fb, x0: np.ndarray, max_iter: int = 50, gtol: float = 1e-6,
     f, g = value_grad(x)
     if not np.isfinite(f):
         raise FloatingPointError("objective is not finite at the start")
-    H = eye.copy()
+    warm = H0 is not None and H0.shape == (k, k) and np.all(np.isfinite(H0))
+    H = H0.copy() if warm else eye.copy()
     it = 0
     for it in range(1, max_iter + 1):
         if np.max(np.abs(g)) < gtol:
@@ -61,11 +64,13 @@ def minimize(fb, x0: np.ndarray, max_iter: int = 50, gtol: float = 1e-6,
         x, f, g = x_new, f_new, g_new
         sy = s @ yv
         if sy > 1e-12:
-            if it == 1:
+            if it == 1 and not warm:
                 H = eye * (sy / (yv @ yv))
             rho = 1.0 / sy
             V = eye - rho * np.outer(s, yv)
             H = V @ H @ V.T + rho * np.outer(s, s)
         if done:
             break
+    if return_hess:
+        return x, f, it, H
     return x, f, it

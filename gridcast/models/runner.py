@@ -139,15 +139,18 @@ def require(cond: bool, msg: str) -> None:
         raise ValueError(msg)
 
 
-def run_walk_forward(series: DataFrame, model: str, protocol: str, one_step, start, end=None,
-                     block: int = 12, key: str = KEY, ts: str = TS, value: str = VALUE,
+def run_walk_forward(series: DataFrame, model: str, protocol: str, fit_state, one_step, start,
+                     end=None, block: int = 12, key: str = KEY, ts: str = TS, value: str = VALUE,
                      partitions: int | None = None) -> DataFrame:
     """One-step forecasts refitted on all actual history before each test row.
 
-    Test rows are cut into blocks of ``block`` consecutive origins; a block's
-    group holds the key's rows up to its last origin, so the refits of one key
-    spread over many tasks. ``one_step(history, state, timer)`` returns
-    ``(yhat, state)``; ``state`` lets refits inside a block warm-start.
+    Stage one fits each key once on its train rows (``fit_state(y_train)``
+    returns a list of floats). Test rows are then cut into blocks of
+    ``block`` consecutive origins; a block's group holds the key's rows up to
+    its last origin and is cogrouped with the stage-one state, so the refits
+    of one key spread over many tasks without repeating the first fit.
+    ``one_step(history, state, timer)`` returns ``(yhat, state)``; each refit
+    warm-starts from the state of the previous origin.
     """
     from pyspark.sql import Window
 
@@ -161,38 +164,67 @@ def run_walk_forward(series: DataFrame, model: str, protocol: str, one_step, sta
         inp = inp.where(t < _ts(end))
     is_test = t >= _ts(start)
     w = Window.partitionBy(key).orderBy(ts)
-    tests_so_far = F.sum(is_test.cast("int")).over(w)
-    n_test = F.sum(is_test.cast("int")).over(Window.partitionBy(key))
-    marked = inp.select("*", F.when(is_test, tests_so_far).alias("step"), n_test.alias("_nt"))
+    marked = inp.select("*", F.when(is_test, F.sum(is_test.cast("int")).over(w)).alias("step"),
+                        F.sum(is_test.cast("int")).over(Window.partitionBy(key)).alias("_nt"))
+    marked = marked.where(F.col("_nt") > 0)
+    n = partitions or model_partitions(series)
+
+    def first_fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(ts)
+        y = pdf[value].to_numpy(float)
+        t0 = time.perf_counter()
+        try:
+            state, err = list(map(float, fit_state(y))), None
+        except Exception as exc:
+            state, err = None, f"failed: {type(exc).__name__}: {exc}"[:200]
+        return pd.DataFrame({key: [pdf[key].iloc[0]], "_state": [state], "_err": [err],
+                             "_fit0": [time.perf_counter() - t0]})
+
+    states = (marked.where(F.col("step").isNull()).select(key, ts, value)
+              .repartition(n, key).groupBy(key)
+              .applyInPandas(first_fit, f"{key} {key_type}, _state array<double>, _err string, "
+                             "_fit0 double"))
+    last_blk = F.floor((F.col("_nt") - 1) / block).cast("int")
+    blocks = marked.groupBy(key).agg(F.max(last_blk).alias("_last"))
+    states = states.join(blocks, key).select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("_last"))).alias("_blk")).drop("_last")
     # A row is needed by its own block and every later one; train rows by all blocks.
     first = F.when(F.col("step").isNull(), 0).otherwise(F.floor((F.col("step") - 1) / block))
-    last = F.floor((F.col("_nt") - 1) / block)
-    exploded = (marked.where(F.col("_nt") > 0)
-                .select("*", F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("_blk")))
+    rows = marked.select("*", F.explode(F.sequence(first.cast("int"), last_blk)).alias("_blk"))
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(pdf: pd.DataFrame, st: pd.DataFrame) -> pd.DataFrame:
+        cols = [key, "model", "protocol", ts, "step", "yhat", "status", "fit_s", "predict_s"]
+        if pdf.empty:
+            return pd.DataFrame(columns=cols)
         pdf = pdf.sort_values(ts)
         blk = int(pdf["_blk"].iloc[0])
         y = pdf[value].to_numpy(float)
         steps = pdf["step"].to_numpy(float)
         mine = np.where((steps > blk * block) & (steps <= (blk + 1) * block))[0]
-        rows, state = [], None
+        state, err0 = None, "failed: no first fit"
+        if not st.empty:
+            err0 = st["_err"].iloc[0]
+            if st["_state"].iloc[0] is not None:
+                state = np.asarray(st["_state"].iloc[0], float)
+        out = []
         for i in mine:
             timer = Timer()
-            try:
-                yhat, state = one_step(y[:i], state, timer)
-                status = "ok" if np.isfinite(yhat) else "failed: non-finite forecast"
-            except Exception as exc:
-                yhat, state = np.nan, None
-                status = f"failed: {type(exc).__name__}: {exc}"[:200]
-            rows.append((pdf[key].iloc[0], model, protocol, pdf[ts].iloc[i], int(steps[i]),
-                         float(yhat) if np.isfinite(yhat) else np.nan, status,
-                         timer.fit_s, timer.predict_s))
-        return pd.DataFrame(rows, columns=[key, "model", "protocol", ts, "step", "yhat",
-                                           "status", "fit_s", "predict_s"])
-
-    n = partitions or model_partitions(series)
-    out = exploded.repartition(n, key, "_blk").groupBy(key, "_blk").applyInPandas(run, schema)
+            if state is None and err0:
+                yhat, status = np.nan, err0
+            else:
+                try:
+                    yhat, state = one_step(y[:i], state, timer)
+                    status = "ok" if np.isfinite(yhat) else "failed: non-finite forecast"
+                except Exception as exc:
+                    yhat, status = np.nan, f"failed: {type(exc).__name__}: {exc}"[:200]
+            out.append((pdf[key].iloc[0], model, protocol, pdf[ts].iloc[i], int(steps[i]),
+                        float(yhat) if np.isfinite(yhat) else np.nan, status,
+                        timer.fit_s, timer.predict_s))
+        return pd.DataFrame(out, columns=cols)
+
+    g_rows = rows.repartition(n, key, "_blk").groupBy(key, "_blk")
+    g_states = states.repartition(n, key, "_blk").groupBy(key, "_blk")
+    out = g_rows.cogroup(g_states).applyInPandas(run, schema)
     return out.withColumn("yhat", F.when(~F.isnan("yhat"), F.col("yhat")))
 
 

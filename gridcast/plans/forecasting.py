@@ -87,11 +87,28 @@ def gbt_model(n_trees: int = 100, depth: int = 5, lr: float = 0.1, lags: int = W
     return fn
 
 
-def walk_forward_step(order):
+def _pack(fit: arima.ArimaFit) -> np.ndarray:
+    return np.r_[fit.free, fit.hess_inv.ravel()]
+
+
+def _unpack_state(state: np.ndarray):
+    k = int(round((np.sqrt(1 + 4 * len(state)) - 1) / 2))
+    return state[:k], state[k:].reshape(k, k)
+
+
+def walk_forward_first_fit(order):
+    def first(y_train: np.ndarray):
+        return _pack(arima.fit_arima(y_train, order))
+    return first
+
+
+def walk_forward_step(order, refit_steps: int = 5):
+    """Refit on the history before the origin, warm-started from the last fit."""
     def one_step(hist: np.ndarray, state, timer: runner.Timer):
-        fit = timer.fit(arima.fit_arima, hist, order, None if state is None else state)
+        free, H = _unpack_state(np.asarray(state, float))
+        fit = timer.fit(arima.fit_arima, hist, order, free, refit_steps, H)
         yhat = timer.predict(arima.forecast_arima, hist, fit, 1)[0]
-        return yhat, fit.free
+        return yhat, _pack(fit)
     return one_step
 
 
@@ -131,7 +148,8 @@ def forecast_mlp_deep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_arma(spark: SparkSession, data_dir: str) -> DataFrame:
     return runner.run_walk_forward(hourly(spark, data_dir), "walk_forward_arma_5_0_5", "one_step",
-                                   walk_forward_step((5, 0, 5)), TEST_START, TEST_END)
+                                   walk_forward_first_fit((5, 0, 5)), walk_forward_step((5, 0, 5)),
+                                   TEST_START, TEST_END)
 
 
 def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,8 +303,8 @@ def _benchmark(spark: SparkSession, data_dir: str, job: str, fixed: dict,
     parts = []
     if fixed:
         parts.append(runner.run_forecasts(s, fixed, TEST_START, TEST_END))
-    for name, (protocol, step) in (walk_forward or {}).items():
-        parts.append(runner.run_walk_forward(s, name, protocol, step, TEST_START, TEST_END))
+    for name, (protocol, first, step) in (walk_forward or {}).items():
+        parts.append(runner.run_walk_forward(s, name, protocol, first, step, TEST_START, TEST_END))
     forecasts = parts[0]
     for p in parts[1:]:
         forecasts = forecasts.unionByName(p)
