@@ -95,6 +95,8 @@ def merge_by_day(spark: SparkSession, table: str, updates: DataFrame, key: list[
     job cannot overwrite the partitions it reads. Returns inserted and
     updated key counts.
     """
+    if updates.isEmpty():
+        return {"inserted": 0, "updated": 0}
     updates = updates.withColumn("day", F.to_date("ts"))
     current = _read_or_none(spark, table)
     if current is None:
@@ -125,7 +127,7 @@ def _precedence_dedup(rows: DataFrame, key: list[str]) -> DataFrame:
 
 def ingest_run(spark: SparkSession, catalog: DataFrame, rows_a: DataFrame, rows_b: DataFrame,
                state: str, landed_before: dt.datetime | None = None,
-               require_loaded: bool = True) -> dict:
+               require_loaded: bool = True, record: str | None = None) -> dict:
     """One ingest run into ``state``: new files only, merged by precedence.
 
     Files already in ``state/log`` are skipped; with ``landed_before`` only
@@ -144,7 +146,7 @@ def ingest_run(spark: SparkSession, catalog: DataFrame, rows_a: DataFrame, rows_
     a = rows_a.join(names, "source_file", "left_semi")
     b = rows_b.join(names, "source_file", "left_semi")
     profile, na, nb = normalized(todo, a, b)
-    report = landing.file_report(profile, a, b, na, nb).withColumn("run_id", F.lit(run_id))
+    report = landing.file_report(profile, a, b, na, nb).withColumn("run_id", F.lit(record or run_id))
     report = report.persist()
     n_loaded = report.where("status = 'loaded'").count()
     if n_loaded == 0 and require_loaded and report.count() > 0:
