@@ -112,8 +112,8 @@ def run_forecasts(series: DataFrame, models: dict[str, tuple[str, ModelFn]], sta
                 if yhat.shape != (len(ts_test),):
                     raise ValueError(f"model returned {yhat.shape}, wanted {len(ts_test)}")
                 status = "ok"
-                if not np.all(np.isfinite(yhat)):
-                    status, yhat = "failed: non-finite forecast", np.full(len(ts_test), np.nan)
+                if len(yhat) and not np.any(np.isfinite(yhat)):
+                    status, yhat = "failed: no finite forecast", np.full(len(ts_test), np.nan)
             except Exception as exc:
                 yhat = np.full(len(ts_test), np.nan)
                 status = f"failed: {type(exc).__name__}: {exc}"[:200]

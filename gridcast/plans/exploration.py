@@ -334,3 +334,45 @@ SELECT square_id, ts, internet,
   CASE WHEN count(*) OVER w = 24 THEN avg(internet) OVER w END AS rolling_mean,
   CASE WHEN count(*) OVER w = 24 THEN stddev_samp(internet) OVER w END AS rolling_std
 FROM hourly WINDOW w AS (PARTITION BY square_id ORDER BY ts ROWS BETWEEN 23 PRECEDING AND CURRENT ROW)"""
+
+
+# --- the whole exploration job ----------------------------------------------------------
+def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exploration table written under one folder; returns the index of tables.
+
+    The hourly series and the totals are materialised once and reused by the
+    tables built on them, so the raw history is scanned twice in all.
+    """
+    from gridcast.operators import stats
+
+    folder = run_dir(spark, "exploration_report")
+    facts = history(spark, data_dir)
+    totals = write_parquet(series.series_totals(facts), f"{folder}/totals")
+    hourly_df = write_series_by_day(series.hourly_series(facts), f"{folder}/hourly_series")
+    hs = hourly_df.select("square_id", "ts", "internet")
+    busiest = series.top_series(facts, 1).select("square_id")
+    one = hs.join(F.broadcast(busiest), "square_id", "left_semi")
+    tables = {
+        "top_squares": series.top_series(facts, 10),
+        "density_histogram": explore.density_histogram(totals, "total", 50),
+        "log_density_histogram": explore.density_histogram(totals, "total", 50, log=True),
+        "totals_summary": explore.distribution_summary(totals, "total"),
+        "spatial_grid": explore.spatial_grid(totals),
+        "first_days": explore.first_n_days(facts.join(F.broadcast(busiest), "square_id",
+                                                      "left_semi"), 14),
+        "busiest_rolling": rolling_stats(one, 24),
+        "busiest_adf": stats.adf_test(one),
+        "busiest_acf": stats.acf(one, 72),
+        "busiest_pacf": stats.pacf(one, 72),
+        "busiest_decompose": stats.seasonal_decompose(
+            stats.first_rows(stats.clean_rows(facts.join(F.broadcast(busiest), "square_id",
+                                                         "left_semi")), 432), 144),
+        "anomalies": anomalies.iqr_anomalies(hs),
+        "anomaly_summary": anomalies.anomaly_summary(hs),
+        "hourly_profile": explore.hourly_profile(facts),
+        "weekend_profile": explore.weekend_profile(facts),
+        "top5_daily": series.top_series_daily(facts, 5),
+    }
+    for name, df in tables.items():
+        df.write.parquet(f"{folder}/{name}")
+    return spark.createDataFrame([(k, f"{folder}/{k}") for k in tables], "table string, path string")

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.models import arima, holt_winters, linear, mlp, runner, trees
+from gridcast.models import arima, holt_winters, linear, mlp, recurrent, runner, trees
 from gridcast.operators import anomalies, evaluate, features, series
 from gridcast.plans.exploration import history, hourly
 from gridcast.plans.features import TEST_END, TEST_START
@@ -102,6 +102,27 @@ def walk_forward_first_fit(order):
     return first
 
 
+def recurrent_model(cell: str, window: int = 144, units=(64, 32), epochs: int = 50):
+    """One step ahead on windows of scaled actual values (train tail, then test rows).
+
+    Test rows with fewer than ``window`` earlier rows get no forecast.
+    """
+    def fn(task, timer):
+        lo, div = _scaler(task.y_train)
+        s = (np.r_[task.y_train, task.y_test] - lo) / div
+        n_tr = len(task.y_train)
+        runner.require(n_tr > window + 10, f"too few train rows for {window}-row windows: {n_tr}")
+        X = np.stack([s[i - window:i] for i in range(window, n_tr)])
+        net = timer.fit(recurrent.fit_recurrent, X, s[window:n_tr], cell, units, 0.2, epochs)
+        out = np.full(len(task.y_test), np.nan)
+        rows = [i for i in range(n_tr, len(s)) if i >= window]
+        if rows:
+            Xt = np.stack([s[i - window:i] for i in rows])
+            out[np.array(rows) - n_tr] = timer.predict(net.predict, Xt)
+        return out * div + lo
+    return fn
+
+
 def walk_forward_step(order, refit_steps: int = 5):
     """Refit on the history before the origin, warm-started from the last fit."""
     def one_step(hist: np.ndarray, state, timer: runner.Timer):
@@ -146,6 +167,14 @@ def forecast_mlp_deep(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fixed(spark, data_dir, "mlp_deep", "recursive", mlp_model((64, 32, 16)))
 
 
+def forecast_lstm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _fixed(spark, data_dir, "lstm", "one_step", recurrent_model("lstm"))
+
+
+def forecast_gru(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _fixed(spark, data_dir, "gru", "one_step", recurrent_model("gru"))
+
+
 def walk_forward_arma(spark: SparkSession, data_dir: str) -> DataFrame:
     return runner.run_walk_forward(hourly(spark, data_dir), "walk_forward_arma_5_0_5", "one_step",
                                    walk_forward_first_fit((5, 0, 5)), walk_forward_step((5, 0, 5)),
@@ -335,3 +364,11 @@ def forecast_benchmark_classic(spark: SparkSession, data_dir: str) -> DataFrame:
         "holt_winters": ("fixed_origin", holt_winters_model(24)),
         "gbt": ("recursive", gbt_model()),
     })
+
+
+def forecast_benchmark_recurrent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _benchmark(spark, data_dir, "forecast_benchmark_recurrent", {
+        "lstm": ("one_step", recurrent_model("lstm")),
+        "gru": ("one_step", recurrent_model("gru")),
+    }, walk_forward={"walk_forward_arma_5_0_5": ("one_step", walk_forward_first_fit((5, 0, 5)),
+                                                 walk_forward_step((5, 0, 5)))})

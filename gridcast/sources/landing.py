@@ -254,3 +254,41 @@ def read_landed_csv(spark: SparkSession, paths: list[str], header: str) -> DataF
     if "timestamp" in names:
         df = df.withColumnRenamed("timestamp", "epoch_ms")
     return df
+
+
+def read_landing_folder(spark: SparkSession, paths: list[str] | str):
+    """Catalog and landed rows of both layouts from raw CSV files.
+
+    Headers are read first (one row per file), files are grouped by cleaned
+    header, and each group is read with a declared schema in its own column
+    order. The per-group header list is file metadata (bounded by the number
+    of distinct headers), so it is the one thing brought to the driver.
+    Returns ``(catalog, rows_a, rows_b)`` in the shapes the ingest expects.
+    """
+    catalog = read_headers(spark, paths).persist()
+    groups = (catalog.where(F.col("header").isNotNull())
+              .groupBy(clean_header("header").alias("h"))
+              .agg(F.collect_list("path").alias("paths")).collect())
+    a_cols = ["source_file", "line_no", "datetime", "cellid", "countrycode", "smsin", "smsout",
+              "callin", "callout", "internet"]
+    b_cols = ["source_file", "line_no", "squareid", "epoch_ms", "internettraffic"]
+    empty_a = spark.createDataFrame([], "source_file string, line_no bigint, datetime string, "
+                                        "cellid bigint, countrycode bigint, smsin double, "
+                                        "smsout double, callin double, callout double, "
+                                        "internet double")
+    empty_b = spark.createDataFrame([], "source_file string, line_no bigint, squareid bigint, "
+                                        "epoch_ms bigint, internettraffic double")
+    rows_a, rows_b = empty_a, empty_b
+    for g in groups:
+        names = g["h"].split(",")
+        df = read_landed_csv(spark, g["paths"], g["h"])
+        if set(LAYOUT_A_KEYS) <= set(names):
+            typed = df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c)
+                                for c, t in zip(a_cols, empty_a.schema.fields)])
+            rows_a = rows_a.unionByName(typed.select(
+                *[F.col(f.name).cast(f.dataType) for f in empty_a.schema.fields]))
+        elif set(LAYOUT_B_KEYS) <= set(names):
+            typed = df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in b_cols])
+            rows_b = rows_b.unionByName(typed.select(
+                *[F.col(f.name).cast(f.dataType) for f in empty_b.schema.fields]))
+    return catalog.select("file_name", "header", "landed_at"), rows_a, rows_b
