@@ -165,7 +165,11 @@ def ingest_run(spark: SparkSession, catalog: DataFrame, rows_a: DataFrame, rows_
 
 
 def ingested_facts(spark: SparkSession, state: str) -> DataFrame:
-    return spark.read.parquet(f"{state}/facts").select(*FACT_COLUMNS)
+    """The fact table of an ingest state; empty when no loaded file carried rows."""
+    facts = _read_or_none(spark, f"{state}/facts")
+    if facts is None:
+        return spark.createDataFrame([], "square_id bigint, ts timestamp_ntz, internet float")
+    return facts.select(*FACT_COLUMNS)
 
 
 def ingest_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -269,9 +269,6 @@ def read_landing_folder(spark: SparkSession, paths: list[str] | str):
     groups = (catalog.where(F.col("header").isNotNull())
               .groupBy(clean_header("header").alias("h"))
               .agg(F.collect_list("path").alias("paths")).collect())
-    a_cols = ["source_file", "line_no", "datetime", "cellid", "countrycode", "smsin", "smsout",
-              "callin", "callout", "internet"]
-    b_cols = ["source_file", "line_no", "squareid", "epoch_ms", "internettraffic"]
     empty_a = spark.createDataFrame([], "source_file string, line_no bigint, datetime string, "
                                         "cellid bigint, countrycode bigint, smsin double, "
                                         "smsout double, callin double, callout double, "
@@ -283,12 +280,13 @@ def read_landing_folder(spark: SparkSession, paths: list[str] | str):
         names = g["h"].split(",")
         df = read_landed_csv(spark, g["paths"], g["h"])
         if set(LAYOUT_A_KEYS) <= set(names):
-            typed = df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c)
-                                for c, t in zip(a_cols, empty_a.schema.fields)])
-            rows_a = rows_a.unionByName(typed.select(
-                *[F.col(f.name).cast(f.dataType) for f in empty_a.schema.fields]))
+            rows_a = rows_a.unionByName(_conform(df, empty_a))
         elif set(LAYOUT_B_KEYS) <= set(names):
-            typed = df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in b_cols])
-            rows_b = rows_b.unionByName(typed.select(
-                *[F.col(f.name).cast(f.dataType) for f in empty_b.schema.fields]))
+            rows_b = rows_b.unionByName(_conform(df, empty_b))
     return catalog.select("file_name", "header", "landed_at"), rows_a, rows_b
+
+
+def _conform(df: DataFrame, like: DataFrame) -> DataFrame:
+    """``df`` with exactly the columns and types of ``like``; absent columns are NULL."""
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None))
+                       .cast(f.dataType).alias(f.name) for f in like.schema.fields])
