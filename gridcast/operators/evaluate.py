@@ -71,7 +71,7 @@ def performance_table(actual: DataFrame, forecasts: DataFrame, key: str = KEY, t
         F.max("fit_s").alias("fit_s"), F.max("predict_s").alias("predict_s"))
     scores = forecast_metrics(actual, forecasts, key, ts, value)
     t = models.join(scores, [key, "model"], "left")
-    w = Window.partitionBy(key, "protocol").orderBy("mae")
+    w = Window.partitionBy(key, "protocol").orderBy(F.asc_nulls_last("mae"))
     rank = F.when(F.col("mae").isNotNull(), F.rank().over(w)).cast("int")
     return t.select(key, "model", "protocol", "mae", "rmse", "mape", "fit_s", "predict_s",
                     rank.alias("rank"))
