@@ -190,18 +190,28 @@ def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- pooled boosted trees on Spark ML -------------------------------------------------
 def score_gbt_pooled_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One Spark ML GBT over all squares' scaled lags; scored one step ahead on test rows."""
+    """One Spark ML GBT over all squares' scaled lags; scored one step ahead on test rows.
+
+    Training is distributed by Spark ML over the train rows of every square.
+    Test rows of a square without train rows have no scaler: they are kept
+    with status 'failed' and a NULL forecast.
+    """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
     s = features.time_split(hourly(spark, data_dir), TEST_START, TEST_END)
     sc = features.minmax_scalers(s, TEST_START)
-    scaled = features.minmax_scale(s, sc).withColumn(
+    scaled = s.join(sc.select("square_id", "lo", "hi"), "square_id", "left").withColumn(
         "_x", features.scaled(F.col("internet"), F.col("lo"), F.col("hi")))
-    lagged = features.lag_features(scaled, WINDOW, value="_x")
+    lagged = features.lag_features(scaled.withColumn("_v", F.col("internet")), WINDOW, value="_v")
+    lagged = lagged.select("square_id", "ts", "split", "lo", "hi", "_x", "hour", "dayofweek", "day",
+                           "month", *[features.scaled(F.col(f"lag_{k}"), F.col("lo"), F.col("hi"))
+                                      .alias(f"lag_{k}") for k in range(1, WINDOW + 1)])
     cols = [f"lag_{k}" for k in range(1, WINDOW + 1)] + ["hour", "dayofweek", "day", "month"]
-    data = VectorAssembler(inputCols=cols, outputCol="features").transform(lagged)
-    train = data.where("split = 'train'").select("features", F.col("_x").alias("label"))
+    data = VectorAssembler(inputCols=cols, outputCol="features",
+                           handleInvalid="keep").transform(lagged)
+    train = data.where("split = 'train' AND lo IS NOT NULL").select(
+        "features", F.col("_x").alias("label"))
     t0 = time.perf_counter()
     model = GBTRegressor(maxIter=100, maxDepth=5, stepSize=0.1, seed=42,
                          lossType="squared").fit(train)
@@ -209,10 +219,12 @@ def score_gbt_pooled_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
     test = data.where("split = 'test'")
     w = F.row_number().over(Window.partitionBy("square_id").orderBy("ts"))
     pred = model.transform(test)
-    yhat = features.unscaled(F.col("prediction"), F.col("lo"), F.col("hi"))
+    ok = F.col("lo").isNotNull()
+    yhat = F.when(ok, features.unscaled(F.col("prediction"), F.col("lo"), F.col("hi")))
     return pred.select("square_id", F.lit("gbt_pooled").alias("model"),
                        F.lit("one_step").alias("protocol"), "ts", w.cast("int").alias("step"),
-                       yhat.alias("yhat"), F.lit("ok").alias("status"),
+                       yhat.alias("yhat"),
+                       F.when(ok, F.lit("ok")).otherwise(F.lit("failed: no train rows")).alias("status"),
                        F.lit(fit_s).alias("fit_s"), F.lit(None).cast("double").alias("predict_s"))
 
 
