@@ -22,8 +22,16 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "square_traffic").select("square_id", "ts", "internet")
 
 
-def hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.series_values(history(spark, data_dir))
+def hourly(spark: SparkSession, data_dir: str, before: str | None = None) -> DataFrame:
+    """Hourly series; with ``before`` (an hour boundary) only hours before it.
+
+    The bound is applied to the raw timestamps, so the scan pushes it down; for
+    an hour-aligned bound this keeps exactly the hours before it.
+    """
+    facts = history(spark, data_dir)
+    if before is not None:
+        facts = facts.where(F.col("ts") < F.lit(before).cast("timestamp_ntz"))
+    return series.series_values(facts)
 
 
 # --- shared SQL fragments -------------------------------------------------------------

@@ -17,7 +17,7 @@ TEST_END = "2031-11-09 00:00:00"
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.time_split(hourly(spark, data_dir), TEST_START, TEST_END)
+    return features.time_split(hourly(spark, data_dir, TEST_END), TEST_START, TEST_END)
 
 
 TIME_SPLIT_SQL = f"""WITH {HOURLY_CTE}
@@ -30,14 +30,14 @@ SCALERS_CTE = f"""scalers AS (
 
 
 def minmax_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.minmax_scalers(hourly(spark, data_dir), TEST_START)
+    return features.minmax_scalers(hourly(spark, data_dir, TEST_START), TEST_START)
 
 
 MINMAX_SCALERS_SQL = f"WITH {HOURLY_CTE}, {SCALERS_CTE} SELECT * FROM scalers"
 
 
 def minmax_scale_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = features.time_split(hourly(spark, data_dir), TEST_START, TEST_END)
+    s = features.time_split(hourly(spark, data_dir, TEST_END), TEST_START, TEST_END)
     sc = features.minmax_scalers(s, TEST_START)
     out = features.minmax_scale(s, sc)
     return out.select("square_id", "ts", "split", "internet", "scaled",
@@ -75,7 +75,7 @@ WHERE len(features) = 24"""
 
 
 def test_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = hourly(spark, data_dir)
+    s = hourly(spark, data_dir, TEST_END)
     sc = features.minmax_scalers(s, TEST_START)
     return features.test_windows(s, sc, TEST_START, TEST_END, 144).select(
         "square_id", "ts", "features", "label")
@@ -91,7 +91,8 @@ WHERE len(features) = 144 AND ts >= TIMESTAMP '{TEST_START}' AND ts < TIMESTAMP
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = features.time_split(hourly(spark, data_dir), TEST_START, TEST_END).where("split = 'train'")
+    train = features.time_split(hourly(spark, data_dir, TEST_START), TEST_START, TEST_END) \
+        .where("split = 'train'")
     wins = features.sliding_windows(train, 24)
     return features.holdout_split(wins, 0.8).select("square_id", "ts", "position", "role")
 

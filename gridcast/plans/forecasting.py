@@ -135,7 +135,7 @@ def walk_forward_step(order, refit_steps: int = 5):
 
 # --- single-model jobs ----------------------------------------------------------------
 def _fixed(spark, data_dir, name, protocol, fn) -> DataFrame:
-    return runner.run_forecasts(hourly(spark, data_dir), {name: (protocol, fn)},
+    return runner.run_forecasts(hourly(spark, data_dir, TEST_END), {name: (protocol, fn)},
                                 TEST_START, TEST_END)
 
 
@@ -176,7 +176,7 @@ def forecast_gru(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def walk_forward_arma(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runner.run_walk_forward(hourly(spark, data_dir), "walk_forward_arma_5_0_5", "one_step",
+    return runner.run_walk_forward(hourly(spark, data_dir, TEST_END), "walk_forward_arma_5_0_5", "one_step",
                                    walk_forward_first_fit((5, 0, 5)), walk_forward_step((5, 0, 5)),
                                    TEST_START, TEST_END)
 
@@ -199,7 +199,7 @@ def score_gbt_pooled_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
-    s = features.time_split(hourly(spark, data_dir), TEST_START, TEST_END)
+    s = features.time_split(hourly(spark, data_dir, TEST_END), TEST_START, TEST_END)
     sc = features.minmax_scalers(s, TEST_START)
     scaled = s.join(sc.select("square_id", "lo", "hi"), "square_id", "left").withColumn(
         "_x", features.scaled(F.col("internet"), F.col("lo"), F.col("hi")))
@@ -283,7 +283,7 @@ def _best_flag(trials: DataFrame) -> DataFrame:
 
 
 def tune_arima(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = tune_arima_trials(hourly(spark, data_dir))
+    t = tune_arima_trials(hourly(spark, data_dir, TEST_START))
     logged = _best_flag(t.withColumn("val_mae", F.lit(None).cast("double")))
     return (logged.join(t.select("square_id", "params", "d"), ["square_id", "params"])
             .select("square_id", "model", "params", "d", "aic", "fit_s", "status", "is_best"))
@@ -305,7 +305,7 @@ def tune_mlp_trials(hourly_df: DataFrame) -> DataFrame:
 
 
 def tune_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = tune_mlp_trials(hourly(spark, data_dir)).withColumn("aic", F.lit(None).cast("double"))
+    t = tune_mlp_trials(hourly(spark, data_dir, TEST_START)).withColumn("aic", F.lit(None).cast("double"))
     return _best_flag(t).select("square_id", "model", "params", "val_mae", "fit_s", "status",
                                 "is_best")
 
@@ -318,7 +318,7 @@ def _experiment_log(hourly_df: DataFrame) -> DataFrame:
 
 def experiment_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ARIMA and network trial in one table with the best trials flagged; saved as CSV."""
-    log = write_parquet(_experiment_log(hourly(spark, data_dir)),
+    log = write_parquet(_experiment_log(hourly(spark, data_dir, TEST_START)),
                         run_dir(spark, "experiment_log") + "/table")
     write_report(log, run_dir(spark, "experiment_log") + "/report_csv",
                  ["square_id", "model", "params"])

@@ -141,16 +141,25 @@ def precedence(layout: str = "layout", source_file: str = "source_file",
                     F.col(line_no).alias("n"))
 
 
-def dedup(unioned: DataFrame, key: list[str] | None = None) -> DataFrame:
+def dedup(unioned: DataFrame, key: list[str] | None = None, combine: str = "first") -> DataFrame:
     """One row per ``(square_id, ts)``: the first by :func:`precedence`.
 
     ``min_by`` is a partial aggregate, so a key repeated in many files or lines
     is reduced map-side before the shuffle. ``n_dropped`` counts the others.
+    With ``combine="sum"`` the kept row's measure is instead the sum of the
+    non-missing measures of all rows of the key (for feeds that split one
+    interval over several lines); source columns still name the first row.
     """
     key = key or ["square_id", "ts"]
     best = F.min_by(F.struct("internet", "source_file", "layout", "line_no"), precedence())
-    agg = unioned.groupBy(*key).agg(best.alias("_b"), F.count(F.lit(1)).alias("_n"))
-    return agg.select(*key, F.col("_b.internet").alias("internet"),
+    aggs = [best.alias("_b"), F.count(F.lit(1)).alias("_n")]
+    if combine == "sum":
+        aggs.append(F.sum(F.col("internet").cast("double")).cast("float").alias("_sum"))
+    elif combine != "first":
+        raise ValueError(f"combine must be 'first' or 'sum', not {combine!r}")
+    agg = unioned.groupBy(*key).agg(*aggs)
+    value = F.col("_sum") if combine == "sum" else F.col("_b.internet")
+    return agg.select(*key, value.alias("internet"),
                       F.col("_b.source_file").alias("source_file"),
                       F.col("_b.layout").alias("layout"), F.col("_b.line_no").alias("line_no"),
                       (F.col("_n") - 1).alias("n_dropped"))
