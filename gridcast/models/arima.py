@@ -91,32 +91,37 @@ def kalman(y: np.ndarray, phi: np.ndarray, theta: np.ndarray, tol: float = 1e-10
     R[:, 1:] = theta
     Q = np.einsum("bi,bj->bij", R, R)
     P = _initial_cov(phi, R)
-    a = np.zeros((B, r))
-    ssq = np.zeros(B)
-    slog = np.zeros(B)
+    T = np.zeros((B, r, r))
+    T[:, :, 0] = phi
+    idx = np.arange(r - 1)
+    T[:, idx, idx + 1] = 1.0
+    Tt = np.transpose(T, (0, 2, 1))
+    a = np.zeros((B, r, 1))
     n = y.shape[-1]
+    yy = np.broadcast_to(y, (B, n)) if y.ndim == 1 else y
+    V = np.empty((B, n))
+    Fs = np.empty((B, n))
     t = 0
     while t < n:
+        TP = T @ P
         F = P[:, 0, 0].copy()
-        TP0 = _shift_mul(P[:, :, 0:1], phi)[:, :, 0]
-        K = TP0 / F[:, None]
-        v = y[..., t] - a[:, 0]
-        ssq += v * v / F
-        slog += np.log(F)
-        a_new = phi * a[:, 0:1]
-        a_new[:, :-1] += a[:, 1:]
-        a = a_new + K * v[:, None]
+        K = TP[:, :, 0:1] / F[:, None, None]
+        v = yy[:, t] - a[:, 0, 0]
+        V[:, t] = v
+        Fs[:, t] = F
+        a = T @ a + K * v[:, None, None]
+        P_new = TP @ Tt + Q - (K * F[:, None, None]) @ np.transpose(K, (0, 2, 1))
         t += 1
-        TP = _shift_mul(P, phi)
-        TPT = np.transpose(_shift_mul(np.transpose(TP, (0, 2, 1)), phi), (0, 2, 1))
-        P_new = TPT + Q - np.einsum("bi,bj->bij", K, K) * F[:, None, None]
-        done = np.max(np.abs(P_new - P)) < tol
-        P = P_new
-        if done:
+        if t % 8 == 0 and np.max(np.abs(P_new - P)) < tol:
+            P = P_new
             break
+        P = P_new
+    ssq = np.sum(V[:, :t] ** 2 / Fs[:, :t], axis=1)
+    slog = np.sum(np.log(Fs[:, :t]), axis=1)
+    a = a[:, :, 0]
     if t < n:
         F = P[:, 0, 0].copy()
-        K = _shift_mul(P[:, :, 0:1], phi)[:, :, 0] / F[:, None]
+        K = (T @ P)[:, :, 0] / F[:, None]
         ssq_b, a = _steady_blocks(y[..., t:], phi, K, a, block)
         ssq += ssq_b / F
         slog += (n - t) * np.log(F)
