@@ -181,8 +181,3 @@ def check_required(facts: DataFrame, ids: DataFrame, key: str = KEY,
     found = series_totals(facts.join(wanted, key, "left_semi"), key, value)
     return (wanted.join(found, key, "left")
             .select(key, F.col("total").isNotNull().alias("present"), "total"))
-
-
-def totals_for(facts: DataFrame, key: str = KEY, value: str = VALUE) -> DataFrame:
-    """Alias of :func:`series_totals` for exploration jobs."""
-    return series_totals(facts, key, value)

@@ -101,9 +101,8 @@ def merge_by_day(spark: SparkSession, table: str, updates: DataFrame, key: list[
     current = _read_or_none(spark, table)
     if current is None:
         merged = updates if prefer_updates else _precedence_dedup(updates, key)
-        counts = {"inserted": merged.count(), "updated": 0}
         merged.repartition("day").write.partitionBy("day").parquet(table)
-        return counts
+        return {"inserted": spark.read.parquet(table).count(), "updated": 0}
     days = updates.select("day").distinct()
     old = current.join(days, "day", "left_semi")
     existing_keys = old.select(*key)
@@ -155,8 +154,10 @@ def ingest_run(spark: SparkSession, catalog: DataFrame, rows_a: DataFrame, rows_
     rows = landing.union_sources(na, nb).select(*STATE_COLUMNS)
     counts = {"files": report.count(), "loaded": n_loaded}
     if n_loaded:
+        rows = rows.persist()
         counts.update(merge_by_day(spark, f"{state}/facts", rows, ["square_id", "ts"],
                                    prefer_updates=False, staging=f"{state}/staging/{run_id}"))
+        rows.unpersist()
     # The log is appended last: a stop before this point repeats the run, which the
     # precedence merge absorbs without duplicates.
     report.write.mode("append").parquet(f"{state}/log")

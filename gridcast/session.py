@@ -12,7 +12,8 @@ WORK_DIR_CONF = "spark.gridcast.workDir"
 
 
 def build_session(master: str | None = None, app_name: str = "gridcast",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """A session configured the way the operators expect.
 
     Zone-less timestamps are used throughout; UTC keeps the few zoned Spark
@@ -33,6 +34,9 @@ def build_session(master: str | None = None, app_name: str = "gridcast",
                .config("spark.executorEnv.OPENBLAS_NUM_THREADS", "1"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        # Only takes effect when this call starts the JVM (local mode: the only heap).
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 
