@@ -21,7 +21,7 @@ from gridcast.operators.explore import quality_report
 from gridcast.plans.exploration import _quality_sql
 from gridcast.session import run_dir
 from gridcast.sources import landing
-from gridcast.sources.history import read_table, write_report
+from gridcast.sources.history import cluster_by_day, read_table, write_report
 
 FACT_COLUMNS = ["square_id", "ts", "internet"]
 STATE_COLUMNS = FACT_COLUMNS + ["layout", "source_file", "line_no"]
@@ -101,7 +101,7 @@ def merge_by_day(spark: SparkSession, table: str, updates: DataFrame, key: list[
     current = _read_or_none(spark, table)
     if current is None:
         merged = updates if prefer_updates else _precedence_dedup(updates, key)
-        merged.repartition("day").write.partitionBy("day").parquet(table)
+        cluster_by_day(merged, key[0], key[1]).write.partitionBy("day").parquet(table)
         return {"inserted": spark.read.parquet(table).count(), "updated": 0}
     days = updates.select("day").distinct()
     old = current.join(days, "day", "left_semi")
@@ -113,8 +113,8 @@ def merge_by_day(spark: SparkSession, table: str, updates: DataFrame, key: list[
         merged = old.join(updates.select(*key), key, "left_anti").unionByName(updates)
     else:
         merged = _precedence_dedup(old.unionByName(updates), key)
-    merged.repartition("day").write.partitionBy("day").parquet(staging)
-    (spark.read.parquet(staging).repartition("day").write.mode("overwrite")
+    cluster_by_day(merged, key[0], key[1]).write.partitionBy("day").parquet(staging)
+    (cluster_by_day(spark.read.parquet(staging), key[0], key[1]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
     return counts
 
@@ -206,7 +206,7 @@ def merge_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = run_dir(spark, "merge_into_history")
     hist = read_table(spark, data_dir, "square_traffic").select(*FACT_COLUMNS)
-    hist.withColumn("day", F.to_date("ts")).repartition("day").write.partitionBy("day") \
+    cluster_by_day(hist.withColumn("day", F.to_date("ts"))).write.partitionBy("day") \
         .parquet(f"{folder}/history")
     new = ingest_landing(spark, data_dir)
     counts = merge_by_day(spark, f"{folder}/history", new, ["square_id", "ts"],

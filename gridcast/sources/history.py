@@ -17,16 +17,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def cluster_by_day(df: DataFrame, key: str = KEY, ts: str = TS) -> DataFrame:
+    """Range-partition by (day, key, ts) and sort, ready for a day-partitioned write.
+
+    Hash-partitioning by day alone would send a whole day to one task; range
+    partitioning splits a large day over several tasks while each task still
+    writes into one or two day folders, with files sorted for row-group skipping.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    n = max(n, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", str(n))))
+    return df.repartitionByRange(n, "day", key, ts).sortWithinPartitions("day", key, ts)
+
+
 def write_series_by_day(facts: DataFrame, path: str, ts: str = TS, key: str = KEY,
                         mode: str = "errorifexists") -> DataFrame:
     """Snappy Parquet partitioned by calendar day; returns the table read back.
 
-    Rows are clustered by day and sorted by key and time inside each file, so
-    scans filtering on day prune folders and scans filtering on the key can skip
-    row groups by their min/max statistics.
+    Scans filtering on day prune folders, and scans filtering on the key can
+    skip row groups by their min/max statistics.
     """
     out = facts.withColumn("day", F.to_date(ts))
-    (out.repartition("day").sortWithinPartitions("day", key, ts)
+    (cluster_by_day(out, key, ts)
      .write.mode(mode).option("compression", "snappy").partitionBy("day").parquet(path))
     spark = facts.sparkSession
     return spark.read.parquet(path).select(*facts.columns, "day")
