@@ -21,11 +21,25 @@ class Boosted:
 
     def predict(self, X: np.ndarray) -> np.ndarray:
         X = np.asarray(X, float)
+        if len(X) == 1:
+            return np.array([self.predict_row(X[0].tolist())])
         out = np.full(len(X), self.base)
         for nodes in self.trees:
             out += self.lr * _tree_predict(nodes, X)
         return out
 
+    def predict_row(self, x: list) -> float:
+        """One row by a plain walk down each tree (recursive forecasts call this per step)."""
+        total = 0.0
+        for nodes in self.trees:
+            i = 0
+            feat, thr, left, right, value = nodes[0]
+            while feat >= 0:
+                i = left if x[feat] < thr else right
+                feat, thr, left, right, value = nodes[i]
+            total += value
+        return self.base + self.lr * total
+
 
 def _tree_predict(nodes, X):
     res = np.empty(len(X))
