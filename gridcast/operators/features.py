@@ -16,9 +16,10 @@ from gridcast.operators.series import KEY, TS, VALUE
 
 
 def _ts(v) -> F.Column:
+    """A zone-less timestamp literal, built from text so no session or local zone applies."""
     if isinstance(v, str):
         v = dt.datetime.fromisoformat(v)
-    return F.lit(v).cast("timestamp_ntz")
+    return F.lit(v.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def time_split(series: DataFrame, start, end=None, ts: str = TS) -> DataFrame:

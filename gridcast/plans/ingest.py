@@ -138,7 +138,8 @@ def ingest_run(spark: SparkSession, catalog: DataFrame, rows_a: DataFrame, rows_
     log = _read_or_none(spark, f"{state}/log")
     todo = catalog
     if landed_before is not None:
-        todo = todo.where(F.col("landed_at") < F.lit(landed_before).cast("timestamp_ntz"))
+        todo = todo.where(F.col("landed_at") < F.lit(landed_before.isoformat(sep=" "))
+                          .cast("timestamp_ntz"))
     if log is not None:
         todo = todo.join(log.select("file_name"), "file_name", "left_anti")
     names = todo.select(F.col("file_name").alias("source_file"))

@@ -129,3 +129,16 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     ra = sorted(series.ranked_totals(facts).collect())
     rb = sorted(series.ranked_totals(facts.repartition(3)).collect())
     assert ra == rb
+
+
+def test_results_do_not_depend_on_session_zone(spark, sf001):
+    from gridcast.plans import features as fe
+    jobs = [fe.time_split, ingest.read_layout_b, ingest.ingest_landing_incremental]
+    base = [sorted(_nan_free(j(spark, sf001).collect())) for j in jobs]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = [sorted(_nan_free(j(spark, sf001).collect())) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert base == other
