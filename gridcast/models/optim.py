@@ -44,21 +44,26 @@ def minimize(fb, x0: np.ndarray, max_iter: int = 50, gtol: float = 1e-6,
         if g @ d >= 0:
             H = eye.copy()
             d = -g
-        cand = x[None, :] + STEPS[:, None] * d[None, :]
-        vals = fb(cand)
-        ok = np.isfinite(vals) & (vals <= f + 1e-4 * STEPS * (g @ d))
-        if ok.any():
-            # Of the steps passing the Armijo test, take the lowest value.
-            j = int(np.argmin(np.where(ok, vals, np.inf)))
-        elif np.isfinite(vals).any() and np.nanmin(vals) < f:
-            j = int(np.nanargmin(vals))
-        elif not np.allclose(H, eye):
-            H = eye.copy()
-            continue
+        # The full quasi-Newton step usually passes the Armijo test: then one batched
+        # pass gives both its value and its gradient. Otherwise search a batch of steps.
+        f_new, g_new = value_grad(x + d)
+        if np.isfinite(f_new) and f_new <= f + 1e-4 * (g @ d):
+            x_new = x + d
         else:
-            break
-        x_new = cand[j]
-        f_new, g_new = value_grad(x_new)
+            cand = x[None, :] + STEPS[:, None] * d[None, :]
+            vals = fb(cand)
+            ok = np.isfinite(vals) & (vals <= f + 1e-4 * STEPS * (g @ d))
+            if ok.any():
+                j = int(np.argmin(np.where(ok, vals, np.inf)))
+            elif np.isfinite(vals).any() and np.nanmin(vals) < f:
+                j = int(np.nanargmin(vals))
+            elif not np.allclose(H, eye):
+                H = eye.copy()
+                continue
+            else:
+                break
+            x_new = cand[j]
+            f_new, g_new = value_grad(x_new)
         s, yv = x_new - x, g_new - g
         done = abs(f - f_new) <= ftol * max(1.0, abs(f))
         x, f, g = x_new, f_new, g_new
