@@ -1,6 +1,8 @@
 """Column expressions shared by the operators."""
 
 from gridcast.functions.columns import (
-    clean_value, floor_time, epoch_ms_to_wall_time, weekday_monday0, bin_index,
-    hash_fraction,
+    bin_index, clean_value, epoch_ms_to_wall_time, floor_time, hash_fraction, weekday_monday0,
 )
+
+__all__ = ["bin_index", "clean_value", "epoch_ms_to_wall_time", "floor_time", "hash_fraction",
+           "weekday_monday0"]

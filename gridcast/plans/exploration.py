@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.operators import anomalies, explore, series
+from gridcast.operators import anomalies, explore, series, stats
 from gridcast.operators.stats import rolling_stats
 from gridcast.session import run_dir
 from gridcast.sources.history import read_table, write_parquet, write_report, write_series_by_day
@@ -351,8 +351,6 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     The hourly series and the totals are materialised once and reused by the
     tables built on them, so the raw history is scanned twice in all.
     """
-    from gridcast.operators import stats
-
     folder = run_dir(spark, "exploration_report")
     facts = history(spark, data_dir)
     totals = write_parquet(series.series_totals(facts), f"{folder}/totals")

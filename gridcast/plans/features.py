@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from gridcast.operators import anomalies, evaluate, features
 from gridcast.plans.exploration import FENCES_CTE, HOURLY_CTE, hourly
+from gridcast.session import run_dir
+from gridcast.sources.history import write_parquet, write_report
 
 TEST_START = "2031-11-02 00:00:00"
 TEST_END = "2031-11-09 00:00:00"
@@ -141,8 +143,7 @@ FORECAST_METRICS_SQL = (f"WITH {HOURLY_CTE}, {STAND_INS_CTE}, {METRICS_CTE} "
 
 
 def performance_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    from gridcast.session import run_dir
-    from gridcast.sources.history import write_parquet, write_report
+    """Stand-in models scored and ranked per square; also saved as a CSV report."""
     _, actual, fc = _actual_and_stand_ins(spark, data_dir)
     table = write_parquet(evaluate.performance_table(actual, fc),
                           run_dir(spark, "performance_table") + "/table")
