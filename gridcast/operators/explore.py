@@ -181,3 +181,28 @@ def check_required(facts: DataFrame, ids: DataFrame, key: str = KEY,
     found = series_totals(facts.join(wanted, key, "left_semi"), key, value)
     return (wanted.join(found, key, "left")
             .select(key, F.col("total").isNotNull().alias("present"), "total"))
+
+
+def neighbourhood_totals(grid: DataFrame, radius: int = 1) -> DataFrame:
+    """Each grid cell's total summed over the (2r+1) x (2r+1) cells around it.
+
+    Every cell is sent to each neighbour position by exploding a fixed list of
+    offsets (so the work is (2r+1)^2 rows per cell, never a join of the grid
+    with itself), then summed per target cell; cells at the edge have fewer
+    neighbours. Input columns: grid_row, grid_col, square_id, total.
+    """
+    offsets = F.array(*[F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc"))
+                        for dr in range(-radius, radius + 1) for dc in range(-radius, radius + 1)])
+    size_r = grid.select(F.max("grid_row")).scalar() + 1
+    size_c = grid.select(F.max("grid_col")).scalar() + 1
+    spread = grid.select("total", "grid_row", "grid_col", F.explode(offsets).alias("o")).select(
+        (F.col("grid_row") + F.col("o.dr")).alias("grid_row"),
+        (F.col("grid_col") + F.col("o.dc")).alias("grid_col"), "total")
+    inside = spread.where((F.col("grid_row") >= 0) & (F.col("grid_row") < size_r)
+                          & (F.col("grid_col") >= 0) & (F.col("grid_col") < size_c))
+    agg = inside.groupBy("grid_row", "grid_col").agg(
+        F.sum("total").alias("neighbourhood_total"), F.count(F.lit(1)).alias("n_cells"))
+    return (grid.join(agg, ["grid_row", "grid_col"])
+            .select("grid_row", "grid_col", "square_id", "total", "neighbourhood_total",
+                    "n_cells", (F.col("neighbourhood_total") / F.col("n_cells"))
+                    .alias("neighbourhood_mean")))

@@ -165,6 +165,22 @@ SELECT (c.id // 100)::INT AS grid_row, (c.id % 100)::INT AS grid_col, c.id AS sq
 FROM (SELECT range AS id FROM range(10000)) c LEFT JOIN totals t ON t.square_id = c.id"""
 
 
+def grid_neighbourhood_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals smoothed over each cell's 3 x 3 neighbourhood: hotspot maps less driven by one cell."""
+    grid = explore.spatial_grid(series.series_totals(history(spark, data_dir)))
+    return explore.neighbourhood_totals(grid, 1)
+
+
+GRID_NEIGHBOURHOOD_TOTALS_SQL = f"""WITH {TOTALS_CTE},
+g AS (SELECT (c.id // 100)::INT AS grid_row, (c.id % 100)::INT AS grid_col, c.id AS square_id,
+        coalesce(t.total, 0)::DOUBLE AS total
+      FROM (SELECT range AS id FROM range(10000)) c LEFT JOIN totals t ON t.square_id = c.id)
+SELECT a.grid_row, a.grid_col, a.square_id, a.total, sum(b.total) AS neighbourhood_total,
+  count(*) AS n_cells, sum(b.total) / count(*) AS neighbourhood_mean
+FROM g a JOIN g b ON abs(a.grid_row - b.grid_row) <= 1 AND abs(a.grid_col - b.grid_col) <= 1
+GROUP BY a.grid_row, a.grid_col, a.square_id, a.total"""
+
+
 # --- distribution of totals -----------------------------------------------------------
 def traffic_density_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.density_histogram(series.series_totals(history(spark, data_dir)), "total", 50)

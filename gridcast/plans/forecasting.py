@@ -383,3 +383,26 @@ def forecast_benchmark_recurrent(spark: SparkSession, data_dir: str) -> DataFram
         "gru": ("one_step", recurrent_model("gru")),
     }, walk_forward={"walk_forward_arma_5_0_5": ("one_step", walk_forward_first_fit((5, 0, 5)),
                                                  walk_forward_step((5, 0, 5)))})
+
+
+def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which model to use by default: the inexpensive models and the two stand-ins run on
+    every square over the test week, ranked by median MAE across squares within protocol."""
+    s = hourly(spark, data_dir, TEST_END)
+    fixed = runner.run_forecasts(s, {
+        "holt_winters": ("fixed_origin", holt_winters_model(24)),
+        "linear_ar24": ("recursive", linear_ar_model(24)),
+        "mlp_shallow": ("recursive", mlp_model((64,))),
+        "gbt": ("recursive", gbt_model()),
+    }, TEST_START, TEST_END)
+    forecasts = fixed.unionByName(evaluate.stand_in_forecasts(s, TEST_START, TEST_END))
+    t = F.col("ts")
+    actual = s.where((t >= features._ts(TEST_START)) & (t < features._ts(TEST_END)))
+    perf = evaluate.performance_table(actual, forecasts).where(F.col("mae").isNotNull())
+    board = perf.groupBy("model", "protocol").agg(
+        F.count(F.lit(1)).alias("n_squares"),
+        F.percentile("mae", 0.5).alias("median_mae"), F.avg("mae").alias("mean_mae"),
+        F.percentile("mape", 0.5).alias("median_mape"),
+        F.avg((F.col("rank") == 1).cast("double")).alias("share_best"))
+    w = Window.partitionBy("protocol").orderBy(F.asc_nulls_last("median_mae"))
+    return board.withColumn("rank", F.rank().over(w).cast("int"))

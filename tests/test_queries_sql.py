@@ -22,6 +22,7 @@ CASES = [
     (ex.hourly_profile, ex.HOURLY_PROFILE_SQL),
     (ex.weekend_profile, ex.WEEKEND_PROFILE_SQL),
     (ex.spatial_grid, ex.SPATIAL_GRID_SQL),
+    (ex.grid_neighbourhood_totals, ex.GRID_NEIGHBOURHOOD_TOTALS_SQL),
     (ex.traffic_density_histogram, ex.TRAFFIC_DENSITY_HISTOGRAM_SQL),
     (ex.traffic_log_density_histogram, ex.TRAFFIC_LOG_DENSITY_HISTOGRAM_SQL),
     (ex.totals_distribution_summary, ex.TOTALS_DISTRIBUTION_SUMMARY_SQL),
