@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcast.operators.features import _ts
 from gridcast.operators.series import KEY, TS, VALUE, hourly_series, top_series
 
 
@@ -93,3 +94,22 @@ def busiest_anomaly_hours(facts: DataFrame, mult: float = 1.5, key: str = KEY, t
     series = hourly_series(picked, key, ts, value).select(key, ts, value)
     flagged = flag_anomalies(series, iqr_fences(series, mult, key, value), key, value)
     return flagged.select(key, ts, value, "lower_fence", "upper_fence", "is_anomaly")
+
+
+def residual_anomalies(series: DataFrame, start, end=None, season: int = 24, mult: float = 1.5,
+                       key: str = KEY, ts: str = TS, value: str = VALUE) -> DataFrame:
+    """Rows from ``start`` whose seasonal one-step error is outside fences learned before it.
+
+    The error is the value minus the value ``season`` rows earlier (the
+    seasonal-naive forecast). Fences are the IQR fences of each key's errors
+    on rows before ``start``; a daily peak that repeats yesterday's has a small
+    error and is not flagged, a sudden event is.
+    """
+    w = Window.partitionBy(key).orderBy(ts)
+    err = series.select(key, ts, value, (F.col(value) - F.lag(value, season).over(w)).alias("error"))
+    err = err.where(F.col("error").isNotNull())
+    t = F.col(ts)
+    fences = iqr_fences(err.where(t < _ts(start)), mult, key, "error")
+    test = err.where(t >= _ts(start)) if end is None else err.where((t >= _ts(start)) & (t < _ts(end)))
+    flagged = flag_anomalies(test, fences, key, "error")
+    return flagged.where("is_anomaly").select(key, ts, value, "error", "lower_fence", "upper_fence")

@@ -181,3 +181,20 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 FORECAST_VS_ACTUAL_SQL = f"""WITH {HOURLY_CTE}, {STAND_INS_CTE}
 SELECT square_id, ts, internet AS actual, CASE WHEN n24 IS NOT NULL THEN n24 END AS naive_24, lv AS last_value
 FROM test"""
+
+
+def forecast_residual_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-week hours whose seasonal one-step error is outside the square's training fences."""
+    return anomalies.residual_anomalies(hourly(spark, data_dir, TEST_END), TEST_START, TEST_END)
+
+
+FORECAST_RESIDUAL_ANOMALIES_SQL = f"""WITH {HOURLY_CTE},
+e AS (SELECT square_id, ts, internet,
+        internet - lag(internet, 24) OVER (PARTITION BY square_id ORDER BY ts) AS error
+      FROM hourly WHERE ts < TIMESTAMP '{TEST_END}'),
+f AS (SELECT square_id, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence
+      FROM (SELECT square_id, quantile_cont(error, 0.25) AS q1, quantile_cont(error, 0.75) AS q3
+            FROM e WHERE error IS NOT NULL AND ts < TIMESTAMP '{TEST_START}' GROUP BY 1))
+SELECT e.square_id, e.ts, e.internet, e.error, f.lower_fence, f.upper_fence
+FROM e JOIN f USING (square_id)
+WHERE e.ts >= TIMESTAMP '{TEST_START}' AND (e.error < f.lower_fence OR e.error > f.upper_fence)"""

@@ -46,6 +46,7 @@ CASES = [
     (fe.performance_table, fe.PERFORMANCE_TABLE_SQL),
     (fe.failure_analysis, fe.FAILURE_ANALYSIS_SQL),
     (fe.forecast_vs_actual, fe.FORECAST_VS_ACTUAL_SQL),
+    (fe.forecast_residual_anomalies, fe.FORECAST_RESIDUAL_ANOMALIES_SQL),
     (ig.read_layout_a, ig.READ_LAYOUT_A_SQL),
     (ig.read_layout_b, ig.READ_LAYOUT_B_SQL),
     (ig.union_landing_sources, ig.UNION_LANDING_SOURCES_SQL),
