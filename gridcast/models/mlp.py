@@ -46,19 +46,30 @@ def fit_mlp(X: np.ndarray, y: np.ndarray, hidden=(64,), alpha: float = 1e-4, lr:
         n_val = max(1, int(round(val_frac * len(X))))
         Xv, yv, X, y = X[perm[:n_val]], y[perm[:n_val]], X[perm[n_val:]], y[perm[n_val:]]
     sizes = [X.shape[1], *hidden, 1]
-    Ws, bs = [], []
-    for fi, fo in zip(sizes[:-1], sizes[1:]):
+    shapes = [(fi, fo) for fi, fo in zip(sizes[:-1], sizes[1:])]
+    # All weights and biases live in one flat buffer (the layer arrays are views into
+    # it), so each Adam step is a handful of vector operations.
+    n_par = sum(fi * fo + fo for fi, fo in shapes)
+    theta = np.empty(n_par)
+    grad = np.empty(n_par)
+    Ws, bs, gWs, gbs = [], [], [], []
+    off = 0
+    for fi, fo in shapes:
         bound = np.sqrt(6.0 / (fi + fo))
-        Ws.append(rng.uniform(-bound, bound, (fi, fo)))
-        bs.append(rng.uniform(-bound, bound, fo))
-    params = Ws + bs
-    m = [np.zeros_like(p) for p in params]
-    v = [np.zeros_like(p) for p in params]
+        for arr, garr, shape in ((Ws, gWs, (fi, fo)), (bs, gbs, (fo,))):
+            size = int(np.prod(shape))
+            view = theta[off:off + size].reshape(shape)
+            view[...] = rng.uniform(-bound, bound, shape)
+            arr.append(view)
+            garr.append(grad[off:off + size].reshape(shape))
+            off += size
+    m = np.zeros(n_par)
+    v = np.zeros(n_par)
     b1, b2, eps = 0.9, 0.999, 1e-8
     n = len(X)
     batch = min(200, n)
     step = 0
-    best, best_params, stall = -np.inf, None, 0
+    best, best_theta, stall = -np.inf, None, 0
     L = len(Ws)
     for _ in range(max_epochs):
         order = rng.permutation(n)
@@ -71,27 +82,27 @@ def fit_mlp(X: np.ndarray, y: np.ndarray, hidden=(64,), alpha: float = 1e-4, lr:
                 acts.append(np.maximum(z, 0.0) if i < L - 1 else z)
             k = len(idx)
             delta = (acts[-1][:, 0] - yb)[:, None] / k
-            grads_W, grads_b = [None] * L, [None] * L
             for i in range(L - 1, -1, -1):
-                grads_W[i] = acts[i].T @ delta + alpha * Ws[i] / k
-                grads_b[i] = delta.sum(axis=0)
+                np.matmul(acts[i].T, delta, out=gWs[i])
+                gWs[i] += (alpha / k) * Ws[i]
+                np.sum(delta, axis=0, out=gbs[i])
                 if i:
                     delta = (delta @ Ws[i].T) * (acts[i] > 0)
-            grads = grads_W + grads_b
             step += 1
-            c1, c2 = 1 - b1 ** step, 1 - b2 ** step
-            for j, (p, g) in enumerate(zip(params, grads)):
-                m[j] = b1 * m[j] + (1 - b1) * g
-                v[j] = b2 * v[j] + (1 - b2) * g * g
-                p -= lr * (m[j] / c1) / (np.sqrt(v[j] / c2) + eps)
+            m *= b1
+            m += (1 - b1) * grad
+            v *= b2
+            v += (1 - b2) * grad * grad
+            theta -= (lr * np.sqrt(1 - b2 ** step) / (1 - b1 ** step)) * m / (
+                np.sqrt(v) + eps * np.sqrt(1 - b2 ** step))
         if early_stopping:
             score = _r2(yv, MLP(Ws, bs).predict(Xv))
             stall = stall + 1 if score < best + tol else 0
             if score > best:
                 best = score
-                best_params = [p.copy() for p in params]
+                best_theta = theta.copy()
             if stall > patience:
                 break
-    if early_stopping and best_params is not None:
-        Ws, bs = best_params[:L], best_params[L:]
-    return MLP(Ws, bs)
+    if early_stopping and best_theta is not None:
+        theta[...] = best_theta
+    return MLP([w.copy() for w in Ws], [b.copy() for b in bs])
