@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcast.operators.series import KEY, TS, VALUE
+from gridcast.session import ship_package
 
 Z95 = 1.96
 
@@ -106,6 +107,7 @@ def pacf(series: DataFrame, lags: int = 72, key: str = KEY, ts: str = TS,
     Uses the unadjusted r_k of :func:`acf`; the Durbin-Levinson recursion is a
     pandas UDF over the per-key array of lag sums. Band 1.96 / sqrt(n).
     """
+    ship_package(series.sparkSession)
     prods = _lag_products(series, lags, key, ts, value)
     out = prods.select(key, "n", F.posexplode(_pacf_udf("_s", "n")).alias("_i", "pacf"))
     return out.select(key, (F.col("_i") + 1).cast("int").alias("lag"), "pacf",
@@ -197,6 +199,7 @@ def adf_test(series: DataFrame, key: str = KEY, ts: str = TS, value: str = VALUE
     usable at the largest lag, then refitted on all rows usable at p. Series
     under 10 rows or constant give nulls.
     """
+    ship_package(series.sparkSession)
     key_type = series.schema[key].dataType.simpleString()
     schema = (f"{key} {key_type}, statistic double, p_value double, used_lag int, nobs int, "
               "crit_1 double, crit_5 double, crit_10 double")
