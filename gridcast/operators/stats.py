@@ -214,14 +214,14 @@ def adf_test(series: DataFrame, key: str = KEY, ts: str = TS, value: str = VALUE
 
 # --- seasonal decomposition -----------------------------------------------------------
 def seasonal_decompose(series: DataFrame, period: int, key: str = KEY, ts: str = TS,
-                       value: str = VALUE) -> DataFrame:
+                       value: str = VALUE, min_rows: int | None = None) -> DataFrame:
     """Additive decomposition of each key's rows (moving-average method).
 
     Trend is a centred moving average over ``period`` rows (``period + 1``
     with half-weight ends when even), null for ``period div 2`` rows at each
     end. Seasonal is the mean detrended value per position mod ``period``,
     centred to sum to zero; residual = observed - trend - seasonal. Keys with
-    fewer than two full periods are left out.
+    fewer than ``min_rows`` rows (default: two full periods) are left out.
     """
     w = Window.partitionBy(key).orderBy(ts)
     h = period // 2
@@ -229,7 +229,7 @@ def seasonal_decompose(series: DataFrame, period: int, key: str = KEY, ts: str =
     pos = series.select(key, ts, x.alias("observed"),
                         (F.row_number().over(w) - 1).cast("int").alias("position"),
                         F.count(x).over(Window.partitionBy(key)).alias("_n"))
-    pos = pos.where(F.col("_n") >= 2 * period)
+    pos = pos.where(F.col("_n") >= (min_rows or 2 * period))
     wp = Window.partitionBy(key).orderBy("position")
     o = F.col("observed")
     total = F.sum(o).over(wp.rowsBetween(-h, h))

@@ -388,7 +388,7 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "busiest_pacf": stats.pacf(one, 72),
         "busiest_decompose": stats.seasonal_decompose(
             stats.first_rows(stats.clean_rows(facts.join(F.broadcast(busiest), "square_id",
-                                                         "left_semi")), 432), 144),
+                                                         "left_semi")), 432), 144, min_rows=432),
         "anomalies": anomalies.iqr_anomalies(hs),
         "anomaly_summary": anomalies.anomaly_summary(hs),
         "hourly_profile": explore.hourly_profile(facts),

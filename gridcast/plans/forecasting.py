@@ -199,11 +199,17 @@ def score_gbt_pooled_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
     with status 'failed' and a NULL forecast.
     """
     s = features.time_split(hourly(spark, data_dir, TEST_END), TEST_START, TEST_END)
+    # Step = position among all of the square's test rows, numbered before rows without
+    # 24 earlier rows drop out.
+    test_pos = F.sum((F.col("split") == "test").cast("int")).over(
+        Window.partitionBy("square_id").orderBy("ts"))
+    s = s.withColumn("_step", F.when(F.col("split") == "test", test_pos))
     sc = features.minmax_scalers(s, TEST_START)
     scaled = s.join(sc.select("square_id", "lo", "hi"), "square_id", "left").withColumn(
         "_x", features.scaled(F.col("internet"), F.col("lo"), F.col("hi")))
     lagged = features.lag_features(scaled.withColumn("_v", F.col("internet")), WINDOW, value="_v")
-    lagged = lagged.select("square_id", "ts", "split", "lo", "hi", "_x", "hour", "dayofweek", "day",
+    lagged = lagged.select("square_id", "ts", "split", "_step", "lo", "hi", "_x", "hour", "dayofweek",
+                           "day",
                            "month", *[features.scaled(F.col(f"lag_{k}"), F.col("lo"), F.col("hi"))
                                       .alias(f"lag_{k}") for k in range(1, WINDOW + 1)])
     cols = [f"lag_{k}" for k in range(1, WINDOW + 1)] + ["hour", "dayofweek", "day", "month"]
@@ -216,12 +222,11 @@ def score_gbt_pooled_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
                          lossType="squared").fit(train)
     fit_s = time.perf_counter() - t0
     test = data.where("split = 'test'")
-    w = F.row_number().over(Window.partitionBy("square_id").orderBy("ts"))
     pred = model.transform(test)
     ok = F.col("lo").isNotNull()
     yhat = F.when(ok, features.unscaled(F.col("prediction"), F.col("lo"), F.col("hi")))
     return pred.select("square_id", F.lit("gbt_pooled").alias("model"),
-                       F.lit("one_step").alias("protocol"), "ts", w.cast("int").alias("step"),
+                       F.lit("one_step").alias("protocol"), "ts", F.col("_step").cast("int").alias("step"),
                        yhat.alias("yhat"),
                        F.when(ok, F.lit("ok")).otherwise(F.lit("failed: no train rows")).alias("status"),
                        F.lit(fit_s).alias("fit_s"), F.lit(None).cast("double").alias("predict_s"))

@@ -43,10 +43,10 @@ def seasonal_decompose_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_decompose_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """First three days (432 present 10-minute rows) per square, daily period 144."""
     raw = stats.first_rows(stats.clean_rows(history(spark, data_dir)), 432)
-    return stats.seasonal_decompose(raw, 144).where("position < 432")
+    return stats.seasonal_decompose(raw, 144, min_rows=432)
 
 
-def _decompose_sql(source: str, period: int) -> str:
+def _decompose_sql(source: str, period: int, min_rows: int | None = None) -> str:
     h = period // 2
     return f"""p AS (SELECT square_id, ts, internet AS observed,
         (row_number() OVER (PARTITION BY square_id ORDER BY ts) - 1)::INT AS position,
@@ -54,7 +54,7 @@ def _decompose_sql(source: str, period: int) -> str:
 t AS (SELECT *, CASE WHEN position >= {h} AND position <= n - 1 - {h} THEN
         (sum(observed) OVER w - 0.5 * lag(observed, {h}) OVER w0 - 0.5 * lead(observed, {h}) OVER w0) / {period}
         END AS trend
-      FROM p WHERE n >= {2 * period}
+      FROM p WHERE n >= {min_rows or 2 * period}
       WINDOW w AS (PARTITION BY square_id ORDER BY position ROWS BETWEEN {h} PRECEDING AND {h} FOLLOWING),
              w0 AS (PARTITION BY square_id ORDER BY position)),
 pm AS (SELECT square_id, position % {period} AS ph, avg(observed - trend) AS m FROM t GROUP BY 1, 2),
@@ -70,4 +70,4 @@ SEASONAL_DECOMPOSE_RAW_SQL = f"""WITH raw AS (
     SELECT square_id, ts, internet::DOUBLE AS internet,
       row_number() OVER (PARTITION BY square_id ORDER BY ts) AS rn
     FROM square_traffic WHERE internet IS NOT NULL AND NOT ({NAN_SQL})) WHERE rn <= 432),
-{_decompose_sql('raw', 144)}"""
+{_decompose_sql('raw', 144, 432)}"""

@@ -191,3 +191,9 @@ def test_series_completeness_gap(spark):
     df = spark.createDataFrame(rows, "square_id bigint, ts timestamp_ntz, internet double")
     c = explore.series_completeness(df).first()
     assert (c["expected"], c["n_rows"], c["missing_slots"], c["longest_gap"]) == (7, 4, 3, 3)
+
+
+def test_decompose_minimum_rows(spark):
+    vals = [13, 10, 9, 14, 17, 14, 13, 18, 21, 18]
+    assert stats.seasonal_decompose(frame(spark, vals), 4).count() == 10
+    assert stats.seasonal_decompose(frame(spark, vals), 4, min_rows=12).count() == 0
