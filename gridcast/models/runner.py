@@ -69,6 +69,16 @@ def model_partitions(df: DataFrame, per_core: int = 2) -> int:
     return max(1, df.sparkSession.sparkContext.defaultParallelism * per_core)
 
 
+def few_keys(df: DataFrame, key: str = KEY, per_core: int = 2) -> bool:
+    """Whether the keys are too few to keep every core busy with one group per key.
+
+    Only then is it worth copying a key's rows into several groups (trials,
+    origin blocks); with many keys per core one group per key is enough.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.select(key).distinct().count() < per_core * cores
+
+
 def run_forecasts(series: DataFrame, models: dict[str, tuple[str, ModelFn]], start, end=None,
                   key: str = KEY, ts: str = TS, value: str = VALUE,
                   future: tuple[int, str] | None = None,
@@ -140,8 +150,8 @@ def require(cond: bool, msg: str) -> None:
 
 
 def run_walk_forward(series: DataFrame, model: str, protocol: str, fit_state, one_step, start,
-                     end=None, block: int = 12, key: str = KEY, ts: str = TS, value: str = VALUE,
-                     partitions: int | None = None) -> DataFrame:
+                     end=None, block: int | None = None, key: str = KEY, ts: str = TS,
+                     value: str = VALUE, partitions: int | None = None) -> DataFrame:
     """One-step forecasts refitted on all actual history before each test row.
 
     Stage one fits each key once on its train rows (``fit_state(y_train)``
@@ -150,7 +160,9 @@ def run_walk_forward(series: DataFrame, model: str, protocol: str, fit_state, on
     its last origin and is cogrouped with the stage-one state, so the refits
     of one key spread over many tasks without repeating the first fit.
     ``one_step(history, state, timer)`` returns ``(yhat, state)``; each refit
-    warm-starts from the state of the previous origin.
+    warm-starts from the state of the previous origin. By default blocks hold 12
+    origins when keys are few (see :func:`few_keys`), and all of a key's test
+    rows otherwise, so no history is copied.
     """
     spark = series.sparkSession
     ship_package(spark)
@@ -166,6 +178,8 @@ def run_walk_forward(series: DataFrame, model: str, protocol: str, fit_state, on
                         F.sum(is_test.cast("int")).over(Window.partitionBy(key)).alias("_nt"))
     marked = marked.where(F.col("_nt") > 0)
     n = partitions or model_partitions(series)
+    if block is None:
+        block = 12 if few_keys(inp, key) else 1 << 30
 
     def first_fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(ts)
@@ -226,27 +240,44 @@ def run_walk_forward(series: DataFrame, model: str, protocol: str, fit_state, on
     return out.withColumn("yhat", F.when(~F.isnan("yhat"), F.col("yhat")))
 
 
-def run_trials(series: DataFrame, trials: list[dict], trial_fn, schema: str,
+def run_trials(series: DataFrame, trials: list, trial_fn, schema: str,
                key: str = KEY, ts: str = TS, value: str = VALUE,
-               partitions: int | None = None) -> DataFrame:
-    """Evaluate every trial in ``trials`` on every key, one group per (key, trial).
-
-    Each row is repeated once per trial by exploding a literal array of trial
-    numbers (the trial list is fixed in size), so the fits of one key spread
-    over tasks. ``trial_fn(pdf_sorted, trial, key_value)`` returns one dict.
+               partitions: int | None = None, spread: bool | None = None) -> DataFrame:
+    """Evaluate every trial in ``trials`` on every key.
+
+    With ``spread`` each row is repeated once per trial (exploding a literal
+    array of trial numbers; the trial list is fixed in size) and every (key,
+    trial) is its own group, so the fits of one key spread over tasks. Without
+    it each key is one group that runs its trials in turn. By default trials
+    are spread only when keys are few (see :func:`few_keys`).
+    ``trial_fn(pdf_sorted, trial, key_value)`` returns one dict.
     """
     spark = series.sparkSession
     ship_package(spark)
-    ids = F.array(*[F.lit(i) for i in range(len(trials))])
-    inp = series.select(key, ts, value, F.explode(ids).alias("trial"))
+    if spread is None:
+        spread = few_keys(series, key)
+    key_type = series.schema[key].dataType.simpleString()
+    out_schema = f"{key} {key_type}, trial int, " + schema
+    n = partitions or model_partitions(series)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    if spread:
+        ids = F.array(*[F.lit(i) for i in range(len(trials))])
+        inp = series.select(key, ts, value, F.explode(ids).alias("trial"))
+
+        def run(pdf: pd.DataFrame) -> pd.DataFrame:
+            pdf = pdf.sort_values(ts)
+            trial = int(pdf["trial"].iloc[0])
+            out = trial_fn(pdf, trials[trial], pdf[key].iloc[0])
+            return pd.DataFrame([{key: pdf[key].iloc[0], "trial": trial, **out}])
+
+        return (inp.repartition(n, key, "trial").groupBy(key, "trial")
+                .applyInPandas(run, out_schema))
+
+    def run_all(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(ts)
-        trial = int(pdf["trial"].iloc[0])
-        out = trial_fn(pdf, trials[trial], pdf[key].iloc[0])
-        return pd.DataFrame([{key: pdf[key].iloc[0], "trial": trial, **out}])
+        k = pdf[key].iloc[0]
+        return pd.DataFrame([{key: k, "trial": i, **trial_fn(pdf, t, k)}
+                             for i, t in enumerate(trials)])
 
-    key_type = series.schema[key].dataType.simpleString()
-    n = partitions or model_partitions(series)
-    return (inp.repartition(n, key, "trial").groupBy(key, "trial")
-            .applyInPandas(run, f"{key} {key_type}, trial int, " + schema))
+    return (series.select(key, ts, value).repartition(n, key).groupBy(key)
+            .applyInPandas(run_all, out_schema))

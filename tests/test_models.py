@@ -181,3 +181,31 @@ def test_fixed_origin_forecast_ignores_test_values(spark):
     changed = x.copy()
     changed[150:] += 1000
     assert run(x) == run(changed)
+
+
+def test_trials_give_the_same_rows_spread_or_not(spark):
+    from gridcast.plans.forecasting import _mlp_trial
+    t0 = dt.datetime(2031, 10, 1)
+    rows = [(k, t0 + dt.timedelta(hours=i), float(v)) for k in (1, 2)
+            for i, v in enumerate(seasonal(200, seed=k))]
+    df = spark.createDataFrame(rows, "square_id bigint, ts timestamp_ntz, internet double")
+    grid = [("mlp_shallow", (8,), 1e-3), ("mlp_shallow", (16,), 1e-3)]
+    schema = "val_mae double, fit_s double, status string"
+    a = runner.run_trials(df, grid, _mlp_trial, schema, spread=True).drop("fit_s").collect()
+    b = runner.run_trials(df, grid, _mlp_trial, schema, spread=False).drop("fit_s").collect()
+    assert sorted(a) == sorted(b) and len(a) == 4
+
+
+def test_walk_forward_blocks_do_not_change_forecasts(spark):
+    from gridcast.plans.forecasting import walk_forward_first_fit, walk_forward_step
+    t0 = dt.datetime(2031, 10, 1)
+    rows = [(1, t0 + dt.timedelta(hours=i), float(v)) for i, v in enumerate(ar1(230, 0.6) + 10)]
+    df = spark.createDataFrame(rows, "square_id bigint, ts timestamp_ntz, internet double")
+    start = t0 + dt.timedelta(hours=200)
+    first, step = walk_forward_first_fit((1, 0, 0)), walk_forward_step((1, 0, 0), refit_steps=50)
+    small = runner.run_walk_forward(df, "wf", "one_step", first, step, start, block=4).collect()
+    whole = runner.run_walk_forward(df, "wf", "one_step", first, step, start, block=1000).collect()
+    ys = {r["step"]: r["yhat"] for r in small}
+    yw = {r["step"]: r["yhat"] for r in whole}
+    assert sorted(ys) == list(range(1, 31)) == sorted(yw)
+    assert all(abs(ys[k] - yw[k]) < 1e-3 * max(1.0, abs(yw[k])) for k in ys)
