@@ -49,20 +49,21 @@ def density_histogram(df: DataFrame, col: str = "total", bins: int = 50,
                       log: bool = False) -> DataFrame:
     """Equal-width density histogram of ``col``, empty bins included.
 
-    ``log`` bins ``ln(1 + x)``. The range comes from one scalar subquery (a single
-    aggregate), a constant column spans +/- 0.5, the last bin is closed,
-    and density = count / (N * width).
+    ``log`` bins ``ln(1 + x)``. The range comes from one aggregate (minimum,
+    maximum and count, combined map-side) whose three numbers become literals
+    of the binning plan; a constant column spans +/- 0.5, the last bin is
+    closed, and density = count / (N * width).
     """
     spark = df.sparkSession
     x = F.log1p(F.col(col)) if log else F.col(col)
     xs = df.select(x.alias("x"))
-    stats = xs.select(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"),
-                               F.count("x").alias("n")).alias("s")).scalar()
-    lo0, hi0, n_all = stats["lo"], stats["hi"], stats["n"]
-    same = lo0 == hi0
-    lo = F.when(same, lo0 - 0.5).otherwise(lo0)
-    hi = F.when(same, hi0 + 0.5).otherwise(hi0)
-    width = (hi - lo) / F.lit(bins)
+    lo0, hi0, n_all = xs.agg(F.min("x"), F.max("x"), F.count("x")).first()
+    if n_all == 0:
+        return spark.createDataFrame([], "bin int, bin_lo double, bin_hi double, n bigint, "
+                                         "density double")
+    if lo0 == hi0:
+        lo0, hi0 = lo0 - 0.5, hi0 + 0.5
+    lo, width = F.lit(float(lo0)), F.lit((float(hi0) - float(lo0)) / bins)
     counts = (xs.where(F.col("x").isNotNull())
               .groupBy(bin_index(F.col("x"), lo, width, bins).alias("bin"))
               .agg(F.count(F.lit(1)).alias("n")))
@@ -183,18 +184,18 @@ def check_required(facts: DataFrame, ids: DataFrame, key: str = KEY,
             .select(key, F.col("total").isNotNull().alias("present"), "total"))
 
 
-def neighbourhood_totals(grid: DataFrame, radius: int = 1) -> DataFrame:
+def neighbourhood_totals(grid: DataFrame, radius: int = 1, size: int = 100) -> DataFrame:
     """Each grid cell's total summed over the (2r+1) x (2r+1) cells around it.
 
     Every cell is sent to each neighbour position by exploding a fixed list of
     offsets (so the work is (2r+1)^2 rows per cell, never a join of the grid
     with itself), then summed per target cell; cells at the edge have fewer
-    neighbours. Input columns: grid_row, grid_col, square_id, total.
+    neighbours. Input columns: grid_row, grid_col, square_id, total, on a
+    ``size`` x ``size`` grid.
     """
     offsets = F.array(*[F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc"))
                         for dr in range(-radius, radius + 1) for dc in range(-radius, radius + 1)])
-    size_r = grid.select(F.max("grid_row")).scalar() + 1
-    size_c = grid.select(F.max("grid_col")).scalar() + 1
+    size_r = size_c = size
     spread = grid.select("total", "grid_row", "grid_col", F.explode(offsets).alias("o")).select(
         (F.col("grid_row") + F.col("o.dr")).alias("grid_row"),
         (F.col("grid_col") + F.col("o.dc")).alias("grid_col"), "total")

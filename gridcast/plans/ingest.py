@@ -66,8 +66,7 @@ def dedup_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog, a, b = landing_tables(spark, data_dir)
-    profile, na, nb = normalized(catalog, a, b)
-    return landing.file_report(profile, a, b, na, nb)
+    return landing.file_report(landing.profile_catalog(catalog), a, b)
 
 
 def profile_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +145,7 @@ def ingest_run(spark: SparkSession, catalog: DataFrame, rows_a: DataFrame, rows_
     a = rows_a.join(names, "source_file", "left_semi")
     b = rows_b.join(names, "source_file", "left_semi")
     profile, na, nb = normalized(todo, a, b)
-    report = landing.file_report(profile, a, b, na, nb).withColumn("run_id", F.lit(record or run_id))
+    report = landing.file_report(profile, a, b).withColumn("run_id", F.lit(record or run_id))
     report = report.persist()
     n_loaded = report.where("status = 'loaded'").count()
     if n_loaded == 0 and require_loaded and report.count() > 0:

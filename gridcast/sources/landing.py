@@ -165,21 +165,33 @@ def dedup(unioned: DataFrame, key: list[str] | None = None, combine: str = "firs
                       (F.col("_n") - 1).alias("n_dropped"))
 
 
-def file_report(profile: DataFrame, rows_a: DataFrame, rows_b: DataFrame, norm_a: DataFrame,
-                norm_b: DataFrame) -> DataFrame:
+def file_report(profile: DataFrame, rows_a: DataFrame, rows_b: DataFrame) -> DataFrame:
     """Per catalogued file: layout, status ('loaded', 'skipped', 'excluded'), reason, counts.
 
-    rows_read counts the file's landed rows; rows_kept the rows that reached
-    the fact schema (after the country filter), 0 unless loaded.
+    rows_read counts the file's landed rows; rows_kept the rows that reach the
+    fact schema (after the country filter), 0 unless loaded. Every count comes
+    from one conditional aggregate per landing table, so each table is
+    scanned once.
     """
-    read = (rows_a.select("source_file").unionByName(rows_b.select("source_file"))
-            .groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_read")))
-    kept = (norm_a.select("source_file").unionByName(norm_b.select("source_file"))
-            .groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_kept")))
-    bad_rows = _bad_row_files(rows_a, rows_b, profile)
-    p = (profile.join(read.withColumnRenamed("source_file", "file_name"), "file_name", "left")
-         .join(kept.withColumnRenamed("source_file", "file_name"), "file_name", "left")
-         .join(bad_rows, "file_name", "left"))
+    kept_a = F.col("countrycode") == HOME_COUNTRY
+    per_a = rows_a.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows_read"), F.count_if(kept_a).alias("rows_kept"),
+        F.count_if(kept_a & F.col("cellid").isNull()).alias("_nk"),
+        F.count_if(kept_a & parse_datetime_text("datetime").isNull()).alias("_nt"))
+    per_b = rows_b.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows_read"), F.count(F.lit(1)).alias("rows_kept"),
+        F.count_if(F.col("squareid").isNull()).alias("_nk"),
+        F.count_if(F.col("epoch_ms").isNull()).alias("_nt"))
+    per = (per_a.unionByName(per_b).groupBy("source_file")
+           .agg(*[F.sum(c).alias(c) for c in ["rows_read", "rows_kept", "_nk", "_nt"]])
+           .withColumnRenamed("source_file", "file_name"))
+    msg = F.concat_ws("; ",
+                      F.when(F.col("_nk") > 0, F.format_string("%d kept rows without square id",
+                                                               F.col("_nk"))),
+                      F.when(F.col("_nt") > 0, F.format_string("%d kept rows with unparseable time",
+                                                               F.col("_nt"))))
+    p = profile.join(per, "file_name", "left").withColumn(
+        "row_error", F.when((F.coalesce("_nk", F.lit(0)) + F.coalesce("_nt", F.lit(0))) > 0, msg))
     status = (F.when(~F.col("name_ok"), F.lit("excluded"))
               .when(F.col("header_error").isNotNull() | F.col("row_error").isNotNull(),
                     F.lit("skipped"))
@@ -194,23 +206,6 @@ def file_report(profile: DataFrame, rows_a: DataFrame, rows_b: DataFrame, norm_a
                     .otherwise(F.lit(0)).cast("bigint").alias("rows_kept"))
 
 
-def _bad_row_files(rows_a: DataFrame, rows_b: DataFrame, profile: DataFrame) -> DataFrame:
-    """Files with a kept row lacking a square id or a parseable time, with the reason."""
-    a = rows_a.where(F.col("countrycode") == HOME_COUNTRY).select(
-        "source_file",
-        F.col("cellid").isNull().alias("_k"), parse_datetime_text("datetime").isNull().alias("_t"))
-    b = rows_b.select("source_file", F.col("squareid").isNull().alias("_k"),
-                      F.col("epoch_ms").isNull().alias("_t"))
-    bad = (a.unionByName(b).where("_k OR _t").groupBy("source_file")
-           .agg(F.count_if("_k").alias("_nk"), F.count_if("_t").alias("_nt")))
-    msg = F.concat_ws("; ",
-                      F.when(F.col("_nk") > 0, F.format_string("%d kept rows without square id",
-                                                               F.col("_nk"))),
-                      F.when(F.col("_nt") > 0, F.format_string("%d kept rows with unparseable time",
-                                                               F.col("_nt"))))
-    return bad.select(F.col("source_file").alias("file_name"), msg.alias("row_error"))
-
-
 def profile_report(profile: DataFrame, rows_a: DataFrame, rows_b: DataFrame) -> DataFrame:
     """Schema-drift audit: columns, layout, first landed line and header error per file."""
     first = (rows_a.select("source_file", "line_no").unionByName(rows_b.select("source_file", "line_no"))
