@@ -23,24 +23,26 @@ def stand_in_forecasts(series: DataFrame, start, end, key: str = KEY, ts: str =
 
     'naive_24' (one step): the actual value 24 rows earlier, absent when there
     is none. 'last_value' (fixed origin): the key's last value before ``start``.
+    Both come from one pass of one window (a lag, and a running last value of
+    the train rows), then one explode emits a row per model.
     """
     w = Window.partitionBy(key).orderBy(ts)
     t = F.col(ts)
-    marked = series.select(key, ts, value, F.lag(value, 24).over(w).alias("_n24"))
-    test = marked.where((t >= _ts(start)) & (t < _ts(end)))
-    step = F.row_number().over(w).cast("int")
-    last = (series.where(t < _ts(start)).groupBy(key)
-            .agg(F.max_by(value, ts).alias("_last")))
-    test = test.withColumn("step", step).join(last, key, "left")
-    common = [key, "ts", "step"]
-    naive = test.where(F.col("_n24").isNotNull()).select(
-        *common, F.lit("naive_24").alias("model"), F.lit("one_step").alias("protocol"),
-        F.col("_n24").alias("yhat"))
-    lastv = test.where(F.col("_last").isNotNull()).select(
-        *common, F.lit("last_value").alias("model"), F.lit("fixed_origin").alias("protocol"),
-        F.col("_last").alias("yhat"))
-    return naive.unionByName(lastv).select(
-        key, "model", "protocol", "ts", "step", "yhat", F.lit("ok").alias("status"),
+    is_train = t < _ts(start)
+    last_train = F.last(F.when(is_train, F.col(value)), ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, 0))
+    test_pos = F.sum((~is_train).cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    marked = series.select(key, ts, F.lag(value, 24).over(w).alias("_n24"),
+                           last_train.alias("_last"), test_pos.cast("int").alias("step"))
+    test = marked.where(~is_train & (t < _ts(end)))
+    models = F.array(
+        F.struct(F.lit("naive_24").alias("model"), F.lit("one_step").alias("protocol"),
+                 F.col("_n24").alias("yhat")),
+        F.struct(F.lit("last_value").alias("model"), F.lit("fixed_origin").alias("protocol"),
+                 F.col("_last").alias("yhat")))
+    out = test.select(key, ts, "step", F.explode(models).alias("_m")).where(F.col("_m.yhat").isNotNull())
+    return out.select(
+        key, "_m.model", "_m.protocol", ts, "step", "_m.yhat", F.lit("ok").alias("status"),
         F.lit(None).cast("double").alias("fit_s"), F.lit(None).cast("double").alias("predict_s"))
 
 
