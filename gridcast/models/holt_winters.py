@@ -75,13 +75,13 @@ def fit_holt_winters(y: np.ndarray, m: int = 24) -> HoltWintersFit:
 
     grid = np.array(np.meshgrid(GRID, GRID, GRID, indexing="ij")).reshape(3, -1).T
     start = grid[int(np.argmin(sse(grid)))]
-    logit = lambda p: np.log(p / (1 - p))
     n = len(y)
 
     def objective(u):
         return sse(1 / (1 + np.exp(-u))) / n
 
-    u, _, _ = minimize(objective, logit(np.clip(start, 1e-3, 1 - 1e-3)), max_iter=50)
+    p0 = np.clip(start, 1e-3, 1 - 1e-3)
+    u, _, _ = minimize(objective, np.log(p0 / (1 - p0)), max_iter=50)
     w = 1 / (1 + np.exp(-u))
     E, lvl, tr, S = _errors(ys, w[None, :], m)
     x0, sse_min = _best_state(E)
