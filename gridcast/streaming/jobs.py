@@ -115,11 +115,11 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     def sink(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         changed = batch.where((F.col("ts") >= features._ts(TEST_START)) & (F.col("n_values") > 0))
-        judged = (changed.join(fences, "square_id")
+        checked = (changed.join(fences, "square_id")
                   .withColumn("is_alert", (F.col("internet") < F.col("lower_fence"))
                               | (F.col("internet") > F.col("upper_fence"))))
         prev = ingest._read_or_none(s, f"{alerts_table}/v{batch_id - 1}") if batch_id else None
-        fresh = judged.where("is_alert").select("square_id", "ts", "internet", "lower_fence",
+        fresh = checked.where("is_alert").select("square_id", "ts", "internet", "lower_fence",
                                                 "upper_fence")
         cur = fresh if prev is None else prev.join(
             batch.select("square_id", "ts"), ["square_id", "ts"], "left_anti").unionByName(fresh)

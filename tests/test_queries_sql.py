@@ -77,6 +77,6 @@ ODD = [ex.square_totals, ex.hourly_resample, ex.daily_totals, ex.anomaly_summary
 
 @pytest.mark.parametrize("job", ODD, ids=[j.__name__ for j in ODD])
 def test_odd_tables(spark, odd, job):
-    """Nulls, repeated rows and repeated keys still give the reference rows."""
+    """Nulls, repeated rows and repeated keys still give the rows the SQL statement gives."""
     sql = dict((c[0], c[1]) for c in CASES)[job]
     assert_same(job(spark, odd).toPandas(), duck(odd).execute(sql).df())
