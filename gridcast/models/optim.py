@@ -28,7 +28,10 @@ def minimize(fb, x0: np.ndarray, max_iter: int = 50, gtol: float = 1e-6,
         hs = h * np.maximum(1.0, np.abs(x))
         pts = np.vstack([x[None, :], x + eye * hs, x - eye * hs])
         vals = fb(pts)
-        g = (vals[1:k + 1] - vals[k + 1:]) / (2 * hs)
+        # A difference point outside the objective's domain gives inf, and so a
+        # non-finite gradient that the step logic rejects.
+        with np.errstate(invalid="ignore"):
+            g = (vals[1:k + 1] - vals[k + 1:]) / (2 * hs)
         return vals[0], g
 
     f, g = value_grad(x)

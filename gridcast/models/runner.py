@@ -82,14 +82,16 @@ def few_keys(df: DataFrame, key: str = KEY, per_core: int = 2) -> bool:
 def run_forecasts(series: DataFrame, models: dict[str, tuple[str, ModelFn]], start, end=None,
                   key: str = KEY, ts: str = TS, value: str = VALUE,
                   future: tuple[int, str] | None = None,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, spread: bool | None = None) -> DataFrame:
     """Forecast every key's test rows with each model in ``models``.
 
     ``models`` maps a model name to ``(protocol, fn)``. Train rows are those
     before ``start``; test rows are in ``[start, end)``. With ``future=(h,
     every)`` there are no test rows: all rows train and the forecast covers
     ``h`` steps of ``every`` after the last row. Output: one row per key,
-    model and test row.
+    model and test row. With several models and few keys (see
+    :func:`few_keys`), each (key, model) is its own group so the models of one
+    key fit in parallel; otherwise one group per key runs its models in turn.
     """
     spark = series.sparkSession
     ship_package(spark)
@@ -101,7 +103,10 @@ def run_forecasts(series: DataFrame, models: dict[str, tuple[str, ModelFn]], sta
         h_future, every = future
         step_ns = pd.Timedelta(every).value
 
+    names = list(models)
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        chosen = ([names[int(pdf["_model"].iloc[0])]] if "_model" in pdf.columns else names)
         pdf = pdf.sort_values(ts)
         t = pdf[ts].to_numpy(dtype="datetime64[ns]")
         y = pdf[value].to_numpy(dtype=float)
@@ -115,7 +120,8 @@ def run_forecasts(series: DataFrame, models: dict[str, tuple[str, ModelFn]], sta
             ts_test, y_test = t[te], y[te]
         task = SeriesTask(pdf[key].iloc[0], y[tr], t[tr], y_test, ts_test)
         frames = []
-        for name, (protocol, fn) in models.items():
+        for name in chosen:
+            protocol, fn = models[name]
             timer = Timer()
             try:
                 yhat = np.asarray(fn(task, timer), dtype=float)
@@ -139,7 +145,14 @@ def run_forecasts(series: DataFrame, models: dict[str, tuple[str, ModelFn]], sta
     if end is not None and future is None:
         inp = inp.where(F.col(ts) < _ts(end))
     n = partitions or model_partitions(series)
-    out = inp.repartition(n, key).groupBy(key).applyInPandas(run, schema)
+    if spread is None:
+        spread = len(models) > 1 and few_keys(inp, key)
+    if spread:
+        ids = F.array(*[F.lit(i) for i in range(len(models))])
+        inp = inp.select("*", F.explode(ids).alias("_model"))
+        out = inp.repartition(n, key, "_model").groupBy(key, "_model").applyInPandas(run, schema)
+    else:
+        out = inp.repartition(n, key).groupBy(key).applyInPandas(run, schema)
     # NaN from a failed fit becomes NULL, as Spark aggregates do not skip NaN.
     return out.withColumn("yhat", F.when(~F.isnan("yhat"), F.col("yhat")))
 

@@ -209,3 +209,22 @@ def test_walk_forward_blocks_do_not_change_forecasts(spark):
     yw = {r["step"]: r["yhat"] for r in whole}
     assert sorted(ys) == list(range(1, 31)) == sorted(yw)
     assert all(abs(ys[k] - yw[k]) < 1e-3 * max(1.0, abs(yw[k])) for k in ys)
+
+
+def test_models_give_the_same_forecasts_spread_or_not(spark):
+    from gridcast.plans.forecasting import holt_winters_model, linear_ar_model
+    t0 = dt.datetime(2031, 10, 1)
+    rows = [(k, t0 + dt.timedelta(hours=i), float(v)) for k in (1, 2)
+            for i, v in enumerate(seasonal(200, seed=k))]
+    df = spark.createDataFrame(rows, "square_id bigint, ts timestamp_ntz, internet double")
+    models = {"hw": ("fixed_origin", holt_winters_model(24)),
+              "lin": ("recursive", linear_ar_model(24))}
+    start = t0 + dt.timedelta(hours=170)
+
+    def run(spread):
+        out = runner.run_forecasts(df, models, start, spread=spread)
+        return sorted((r["square_id"], r["model"], r["step"], round(r["yhat"], 9), r["status"])
+                      for r in out.collect())
+
+    a, b = run(True), run(False)
+    assert a == b and len(a) == 2 * 2 * 30
