@@ -28,11 +28,13 @@ def minimize(fb, x0: np.ndarray, max_iter: int = 50, gtol: float = 1e-6,
         hs = h * np.maximum(1.0, np.abs(x))
         pts = np.vstack([x[None, :], x + eye * hs, x - eye * hs])
         vals = fb(pts)
-        # A difference point outside the objective's domain gives inf, and so a
-        # non-finite gradient that the step logic rejects.
+        f0, fwd, bwd = vals[0], vals[1:k + 1], vals[k + 1:]
+        # Central differences; where one side leaves the objective's domain (inf),
+        # a one-sided difference from the other side.
         with np.errstate(invalid="ignore"):
-            g = (vals[1:k + 1] - vals[k + 1:]) / (2 * hs)
-        return vals[0], g
+            g = np.where(np.isfinite(fwd) & np.isfinite(bwd), (fwd - bwd) / (2 * hs),
+                         np.where(np.isfinite(fwd), (fwd - f0) / hs, (f0 - bwd) / hs))
+        return f0, g
 
     f, g = value_grad(x)
     if not np.isfinite(f):
