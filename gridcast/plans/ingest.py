@@ -185,11 +185,19 @@ def ingest_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_landing_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two runs split by landing time, as after a stop; ends equal to one full run."""
+    """Two runs split by landing time, as after a stop; ends equal to one full run.
+
+    A single run may find nothing loadable (a restart with no new usable file);
+    as in one full run, the ingest stops with an error only when no file loaded
+    in any run.
+    """
     catalog, a, b = landing_tables(spark, data_dir)
     state = run_dir(spark, "ingest_landing_incremental")
-    ingest_run(spark, catalog, a, b, state, landed_before=dt.datetime(2031, 11, 15))
+    ingest_run(spark, catalog, a, b, state, landed_before=dt.datetime(2031, 11, 15),
+               require_loaded=False)
     ingest_run(spark, catalog, a, b, state, require_loaded=False)
+    if spark.read.parquet(f"{state}/log").where("status = 'loaded'").isEmpty():
+        raise NoUsableFiles("no landed file could be loaded")
     return ingested_facts(spark, state)
 
 

@@ -72,7 +72,8 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 
 ODD = [ex.square_totals, ex.hourly_resample, ex.daily_totals, ex.anomaly_summary,
        ex.series_completeness, ig.ingest_landing, ig.dedup_intervals, fe.forecast_metrics,
-       ex.check_required_squares]
+       ex.check_required_squares, ig.ingest_landing_incremental, sj.stream_ingest_landing,
+       ig.merge_into_history]
 
 
 @pytest.mark.parametrize("job", ODD, ids=[j.__name__ for j in ODD])
