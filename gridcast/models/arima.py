@@ -50,13 +50,6 @@ def _stationary(phi: np.ndarray) -> bool:
     return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
 
 
-def _shift_mul(M: np.ndarray, phi: np.ndarray) -> np.ndarray:
-    """T @ M for the companion transition with first column ``phi`` (batched)."""
-    out = phi[:, :, None] * M[:, 0:1, :]
-    out[:, :-1, :] += M[:, 1:, :]
-    return out
-
-
 def _initial_cov(phi: np.ndarray, R: np.ndarray) -> np.ndarray:
     """Stationary state covariance: solves P = T P T' + R R' per batch element."""
     B, r = R.shape

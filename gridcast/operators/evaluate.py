@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from gridcast.operators.features import _ts
 from gridcast.operators.series import KEY, TS, VALUE
 
-FORECAST_COLUMNS = ["model", "protocol", "ts", "step", "yhat", "status", "fit_s", "predict_s"]
 MAPE_EPS = 1e-6
 
 

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from gridcast.operators import anomalies, explore, series, stats
 from gridcast.operators.stats import rolling_stats
 from gridcast.session import run_dir
-from gridcast.sources.history import read_table, write_parquet, write_report, write_series_by_day
+from gridcast.sources.history import (read_table, table_path, write_parquet, write_report,
+                                      write_series_by_day)
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "square_traffic").select("square_id", "ts", "internet")
+    return series.read_history(spark, table_path(data_dir, "square_traffic"))
 
 
 def hourly(spark: SparkSession, data_dir: str, before: str | None = None) -> DataFrame:

@@ -65,14 +65,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/gridcast/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable: keep the cluster's folder if named."""
-    if spark.sparkContext.getCheckpointDir():
-        return
-    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or work_dir(spark)
-    spark.sparkContext.setCheckpointDir(os.path.join(base, "checkpoints"))
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -35,8 +35,6 @@ HOME_COUNTRY = 0
 # Interval start as written in layout A: date, then a space or 'T', then time with seconds.
 DATETIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
 
-FACT_SCHEMA = "source_file string, line_no bigint, square_id bigint, ts timestamp_ntz, internet float"
-
 
 def clean_header(h: str | Column) -> Column:
     """Header without a leading byte-order mark and trailing CR or spaces."""

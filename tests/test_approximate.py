@@ -63,3 +63,11 @@ def test_file_reports_cover_every_catalogued_file(spark, sf001):
     assert rep[rep.status == "loaded"].reason.isna().all()
     assert rep[rep.status != "loaded"].reason.notna().all()
     assert (rep[rep.status != "loaded"].rows_kept == 0).all()
+
+
+def test_file_reports_match_sql_apart_from_free_text(spark, sf001):
+    from tests.helpers import assert_same
+    rep = ingest.landing_file_report(spark, sf001).drop("reason").toPandas()
+    assert_same(rep, duck(sf001).execute(ingest.LANDING_FILE_REPORT_SQL).df())
+    prof = ingest.profile_landing_files(spark, sf001).drop("error").toPandas()
+    assert_same(prof, duck(sf001).execute(ingest.PROFILE_LANDING_FILES_SQL).df())
