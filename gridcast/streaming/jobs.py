@@ -88,24 +88,29 @@ def _day_upsert(table: str):
     return sink
 
 
-def stream_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly means per square kept current as the history streams in."""
-    folder = run_dir(spark, "stream_hourly_means")
+def stream_hourly_means(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Hourly means per square kept current as the history streams in.
+
+    ``folder`` holds the checkpoint and the result; reusing it resumes the stream.
+    """
+    folder = folder or run_dir(spark, "stream_hourly_means")
     _run(_hourly_stream(spark, data_dir).writeStream.outputMode("update")
          .foreachBatch(_day_upsert(f"{folder}/hourly")), folder)
     return (spark.read.parquet(f"{folder}/hourly").where(F.col("n_values") > 0)
             .select("square_id", "ts", "internet", "n_values"))
 
 
-def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_anomaly_alerts(spark: SparkSession, data_dir: str,
+                          folder: str | None = None) -> DataFrame:
     """Hourly values after the forecast origin outside fences learned on training hours.
 
     Fences come from a batch pass over the training hours. Each micro-batch
     upserts the hourly means it changed, then re-derives the alerts of exactly
     those hours; the alert table is keyed by (square_id, ts), so a replay
     repeats no alert and an hour whose mean moves back inside loses its alert.
+    ``folder`` holds the checkpoint and the result; reusing it resumes the stream.
     """
-    folder = run_dir(spark, "stream_anomaly_alerts")
+    folder = folder or run_dir(spark, "stream_anomaly_alerts")
     hist = read_table(spark, data_dir, "square_traffic")
     train = series.series_values(hist).where(F.col("ts") < features._ts(TEST_START))
     fences = anomalies.iqr_fences(train).select("square_id", "lower_fence", "upper_fence")

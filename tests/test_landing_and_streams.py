@@ -142,3 +142,15 @@ def test_results_do_not_depend_on_session_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert base == other
+
+
+def test_alert_stream_restart_repeats_no_alert(spark, sf001):
+    from gridcast.streaming import jobs
+    folder = tempfile.mkdtemp(prefix="run-")
+    first = sorted(_nan_free(jobs.stream_anomaly_alerts(spark, sf001, folder).collect()))
+    again = sorted(_nan_free(jobs.stream_anomaly_alerts(spark, sf001, folder).collect()))
+    assert first == again
+    keys = [(r[0], r[1]) for r in again]
+    assert len(keys) == len(set(keys))
+    means = sorted(_nan_free(jobs.stream_hourly_means(spark, sf001, folder + "/m").collect()))
+    assert sorted(_nan_free(jobs.stream_hourly_means(spark, sf001, folder + "/m").collect())) == means
