@@ -228,3 +228,19 @@ def test_models_give_the_same_forecasts_spread_or_not(spark):
 
     a, b = run(True), run(False)
     assert a == b and len(a) == 2 * 2 * 30
+
+
+def test_acf_peaks_at_the_daily_lag_and_pacf_cuts_off_for_ar1(spark):
+    from gridcast.operators import stats
+    t0 = dt.datetime(2031, 10, 1)
+    x = seasonal(1080, seed=3)
+    rows = [(1, t0 + dt.timedelta(hours=i), float(v)) for i, v in enumerate(x)]
+    a = {r["lag"]: r["acf"] for r in stats.acf(
+        spark.createDataFrame(rows, "square_id bigint, ts timestamp_ntz, internet double"), 72).collect()}
+    assert max(range(12, 37), key=lambda k: a[k]) == 24
+    y = ar1(2000, 0.7, seed=4)
+    rows = [(1, t0 + dt.timedelta(hours=i), float(v)) for i, v in enumerate(y)]
+    p = {r["lag"]: (r["pacf"], r["half_width"]) for r in stats.pacf(
+        spark.createDataFrame(rows, "square_id bigint, ts timestamp_ntz, internet double"), 10).collect()}
+    assert p[1][0] == pytest.approx(0.7, abs=0.05)
+    assert sum(abs(p[k][0]) > p[k][1] for k in range(2, 11)) <= 1
