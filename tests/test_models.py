@@ -244,3 +244,24 @@ def test_acf_peaks_at_the_daily_lag_and_pacf_cuts_off_for_ar1(spark):
         spark.createDataFrame(rows, "square_id bigint, ts timestamp_ntz, internet double"), 10).collect()}
     assert p[1][0] == pytest.approx(0.7, abs=0.05)
     assert sum(abs(p[k][0]) > p[k][1] for k in range(2, 11)) <= 1
+
+
+def test_spike_is_found_and_the_miss_reported(spark):
+    from gridcast.operators import anomalies, evaluate
+    t0 = dt.datetime(2031, 10, 1)
+    x = seasonal(400, seed=6)
+    x[350] = x[350] * 6          # one made-up spike inside the test part
+    rows = [(1, t0 + dt.timedelta(hours=i), float(v)) for i, v in enumerate(x)]
+    s = spark.createDataFrame(rows, "square_id bigint, ts timestamp_ntz, internet double")
+    summ = anomalies.anomaly_summary(s).first()
+    spike_ts = t0 + dt.timedelta(hours=350)
+    assert summ["max_anomaly_ts"] == spike_ts and summ["max_anomaly"] == pytest.approx(x[350])
+    start, end = t0 + dt.timedelta(hours=300), t0 + dt.timedelta(hours=400)
+    fc = evaluate.stand_in_forecasts(s, start, end)
+    actual = s.where(s.ts >= start)
+    at = anomalies.anomaly_summary(s).selectExpr("square_id", "max_anomaly_ts AS ts")
+    miss = {r["model"]: r for r in evaluate.failure_analysis(actual, fc, at).collect()}
+    assert set(miss) == {"naive_24", "last_value"}
+    n24 = miss["naive_24"]
+    assert n24["yhat"] == pytest.approx(x[326]) and n24["actual"] == pytest.approx(x[350])
+    assert n24["pct_error"] == pytest.approx(100 * abs(x[350] - x[326]) / x[350])
