@@ -265,3 +265,24 @@ def test_spike_is_found_and_the_miss_reported(spark):
     n24 = miss["naive_24"]
     assert n24["yhat"] == pytest.approx(x[326]) and n24["actual"] == pytest.approx(x[350])
     assert n24["pct_error"] == pytest.approx(100 * abs(x[350] - x[326]) / x[350])
+
+
+def test_fleet_results_do_not_depend_on_partitioning(spark):
+    from gridcast.plans.forecasting import linear_ar_model
+    t0 = dt.datetime(2031, 10, 1)
+    rng = np.random.default_rng(9)
+    rows = []
+    for k in range(400):       # a made-up fleet of seasonal series
+        level = rng.uniform(10, 1000)
+        x = level * (1 + 0.3 * np.sin(2 * np.pi * (np.arange(150) + k) / 24)) + rng.normal(size=150)
+        rows += [(k, t0 + dt.timedelta(hours=i), float(v)) for i, v in enumerate(x)]
+    df = spark.createDataFrame(rows, "square_id bigint, ts timestamp_ntz, internet double")
+    models = {"lin": ("recursive", linear_ar_model(24))}
+    start = t0 + dt.timedelta(hours=126)
+
+    def run(n):
+        out = runner.run_forecasts(df.repartition(n), models, start, partitions=n)
+        return sorted((r["square_id"], r["step"], round(r["yhat"], 9)) for r in out.collect())
+
+    a, b = run(2), run(16)
+    assert a == b and len(a) == 400 * 24
