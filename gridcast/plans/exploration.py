@@ -20,6 +20,7 @@ from gridcast.sources.history import (read_table, table_path, write_parquet, wri
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated 10-minute history (square_id, ts, internet) of a table folder."""
     return series.read_history(spark, table_path(data_dir, "square_traffic"))
 
 
@@ -140,6 +141,7 @@ LEFT JOIN (SELECT square_id, date_trunc('hour', ts) AS ts, avg({CLEAN_SQL}) AS i
 
 # --- calendar profiles and grid -------------------------------------------------------
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean 10-minute traffic by hour of day over all squares."""
     return explore.hourly_profile(history(spark, data_dir))
 
 
@@ -148,6 +150,7 @@ HOURLY_PROFILE_SQL = f"""SELECT hour(ts)::INT AS hour, avg({CLEAN_SQL}) AS mean_
 
 
 def weekend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean 10-minute traffic by hour of day, weekdays against weekends."""
     return explore.weekend_profile(history(spark, data_dir))
 
 
@@ -157,6 +160,7 @@ FROM square_traffic GROUP BY 1, 2 HAVING count({CLEAN_SQL}) > 0"""
 
 
 def spatial_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-square totals on the 100 x 100 grid, every cell present."""
     return explore.spatial_grid(series.series_totals(history(spark, data_dir)))
 
 
@@ -184,10 +188,12 @@ GROUP BY a.grid_row, a.grid_col, a.square_id, a.total"""
 
 # --- distribution of totals -----------------------------------------------------------
 def traffic_density_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density histogram of per-square totals in 50 equal-width bins."""
     return explore.density_histogram(series.series_totals(history(spark, data_dir)), "total", 50)
 
 
 def traffic_log_density_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density histogram of ln(1 + total) per square in 50 bins."""
     return explore.density_histogram(series.series_totals(history(spark, data_dir)), "total", 50,
                                      log=True)
 
@@ -210,6 +216,7 @@ TRAFFIC_LOG_DENSITY_HISTOGRAM_SQL = _histogram_sql("ln(1 + total)")
 
 
 def totals_distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample deviation and skewness of per-square totals."""
     return explore.distribution_summary(series.series_totals(history(spark, data_dir)), "total")
 
 
@@ -223,6 +230,7 @@ FROM totals, m GROUP BY m.n, m.mean"""
 
 # --- quality, previews and samples ----------------------------------------------------
 def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row quality summary of the history: size, range, days, missing counts."""
     return explore.quality_report(history(spark, data_dir))
 
 
@@ -238,6 +246,7 @@ HISTORY_QUALITY_REPORT_SQL = _quality_sql("square_traffic")
 
 
 def series_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per square: expected 10-minute slots, rows, missing values and longest gap."""
     return explore.series_completeness(history(spark, data_dir))
 
 
@@ -252,6 +261,7 @@ FROM (SELECT *, epoch(ts - lag(ts) OVER (PARTITION BY square_id ORDER BY ts)) /
 
 
 def series_head_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten earliest rows of every square."""
     return explore.series_head(history(spark, data_dir), 10).select(
         "square_id", F.col("row_num").cast("int").alias("row_num"), "ts", "internet")
 
@@ -262,6 +272,7 @@ WHERE row_num <= 10"""
 
 
 def first_days_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per square, its first fourteen dates with data: rows and peak value."""
     return explore.first_n_days(history(spark, data_dir), 14).select(
         "square_id", F.col("day_num").cast("int").alias("day_num"), "day", "n_rows", "max_internet")
 
@@ -288,10 +299,12 @@ WRITE_HISTORY_BY_DAY_SQL = "SELECT square_id, ts, internet, ts::DATE AS day FROM
 
 
 def approx_distinct_squares_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate count of squares reporting each day (HyperLogLog++)."""
     return explore.approx_distinct_daily(history(spark, data_dir))
 
 
 def approx_traffic_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of all 10-minute values."""
     return explore.approx_quantiles(history(spark, data_dir))
 
 
@@ -309,6 +322,7 @@ FROM hourly h JOIN busiest USING (square_id) JOIN fences f USING (square_id)"""
 
 
 def iqr_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly values outside each square's interquartile fences."""
     return anomalies.iqr_anomalies(hourly(spark, data_dir))
 
 
@@ -319,6 +333,7 @@ WHERE h.internet < f.lower_fence OR h.internet > f.upper_fence"""
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per square: fences, anomaly count and the largest anomaly with its hour."""
     return anomalies.anomaly_summary(hourly(spark, data_dir))
 
 
@@ -334,6 +349,7 @@ ANOMALY_SUMMARY_SQL = f"WITH {HOURLY_CTE}, {FENCES_CTE}, {ANOMALY_SUMMARY_CTE} S
 
 
 def citywide_anomaly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours where squares were anomalous together, with the share of squares."""
     return anomalies.citywide_anomaly_hours(hourly(spark, data_dir))
 
 
@@ -346,11 +362,13 @@ HAVING count(*) FILTER (WHERE h.internet < f.lower_fence OR h.internet > f.upper
 
 
 def approx_anomaly_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interquartile fences from approximate quartiles, with the rows outside them."""
     return anomalies.approx_anomaly_fences(hourly(spark, data_dir))
 
 
 # --- rolling statistics ---------------------------------------------------------------
 def rolling_stats_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 24-row mean and sample deviation of every hourly series."""
     return rolling_stats(hourly(spark, data_dir), 24)
 
 

@@ -19,6 +19,7 @@ TEST_END = "2031-11-09 00:00:00"
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly rows labelled train or test around the forecast origin."""
     return features.time_split(hourly(spark, data_dir, TEST_END), TEST_START, TEST_END)
 
 
@@ -32,6 +33,7 @@ SCALERS_CTE = f"""scalers AS (
 
 
 def minmax_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-square min-max scaler fitted on training hours only."""
     return features.minmax_scalers(hourly(spark, data_dir, TEST_START), TEST_START)
 
 
@@ -39,6 +41,7 @@ MINMAX_SCALERS_SQL = f"WITH {HOURLY_CTE}, {SCALERS_CTE} SELECT * FROM scalers"
 
 
 def minmax_scale_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test hours scaled with the training scaler, and scaled back."""
     s = features.time_split(hourly(spark, data_dir, TEST_END), TEST_START, TEST_END)
     sc = features.minmax_scalers(s, TEST_START)
     out = features.minmax_scale(s, sc)
@@ -55,6 +58,7 @@ FROM hourly JOIN scalers USING (square_id) WHERE ts < TIMESTAMP '{TEST_END}'"""
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """24 lagged hourly values plus calendar fields of each hour."""
     return features.lag_features(hourly(spark, data_dir), 24)
 
 
@@ -66,6 +70,7 @@ SELECT * FROM (SELECT square_id, ts, internet,
 
 
 def sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows of the previous 24 hourly values, oldest first, with the current value."""
     return features.sliding_windows(hourly(spark, data_dir), 24)
 
 
@@ -77,6 +82,7 @@ WHERE len(features) = 24"""
 
 
 def test_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """144-value windows of scaled actual values for each test hour."""
     s = hourly(spark, data_dir, TEST_END)
     sc = features.minmax_scalers(s, TEST_START)
     return features.test_windows(s, sc, TEST_START, TEST_END, 144).select(
@@ -93,6 +99,7 @@ WHERE len(features) = 144 AND ts >= TIMESTAMP '{TEST_START}' AND ts < TIMESTAMP
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training windows split in time order into training and validation parts."""
     train = features.time_split(hourly(spark, data_dir, TEST_START), TEST_START, TEST_END) \
         .where("split = 'train'")
     wins = features.sliding_windows(train, 24)
@@ -118,6 +125,7 @@ def _actual_and_stand_ins(spark: SparkSession, data_dir: str):
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE, RMSE and MAPE of the stand-in forecasts per square and model."""
     _, actual, fc = _actual_and_stand_ins(spark, data_dir)
     return evaluate.forecast_metrics(actual, fc)
 
@@ -158,6 +166,7 @@ SELECT square_id, model, protocol, mae, rmse, mape, NULL::DOUBLE AS fit_s, NULL:
 
 
 def failure_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stand-in model at each square's largest anomaly hour in the test week."""
     s, actual, fc = _actual_and_stand_ins(spark, data_dir)
     at = anomalies.anomaly_summary(s).select("square_id", F.col("max_anomaly_ts").alias("ts"))
     return evaluate.failure_analysis(actual, fc, at)
@@ -174,6 +183,7 @@ FROM fc JOIN top USING (square_id, ts)"""
 
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-week actuals beside each stand-in model's prediction."""
     _, actual, fc = _actual_and_stand_ins(spark, data_dir)
     return evaluate.forecast_vs_actual(actual, fc, ["naive_24", "last_value"])
 

@@ -35,6 +35,7 @@ def _scaler(y_train: np.ndarray):
 
 
 def arima_model(order):
+    """Per-series ARIMA fit on training values, forecasting every test row."""
     def fn(task: runner.SeriesTask, timer: runner.Timer):
         fit = timer.fit(arima.fit_arima, task.y_train, order)
         return timer.predict(arima.forecast_arima, task.y_train, fit, len(task.ts_test))
@@ -42,6 +43,7 @@ def arima_model(order):
 
 
 def holt_winters_model(period: int = 24):
+    """Per-series additive Holt-Winters fit with the given season length."""
     def fn(task, timer):
         fit = timer.fit(holt_winters.fit_holt_winters, task.y_train, period)
         return timer.predict(holt_winters.forecast_holt_winters, fit, len(task.ts_test))
@@ -49,6 +51,7 @@ def holt_winters_model(period: int = 24):
 
 
 def linear_ar_model(lags: int = 24):
+    """Per-series linear autoregression on lags, forecast recursively."""
     def fn(task, timer):
         coef = timer.fit(linear.fit_linear_ar, task.y_train, lags)
         return timer.predict(linear.forecast_linear_ar, coef, task.y_train, len(task.ts_test))
@@ -56,6 +59,7 @@ def linear_ar_model(lags: int = 24):
 
 
 def mlp_model(hidden, alpha: float = 1e-3, window: int = WINDOW):
+    """Per-series network on scaled windows, forecast recursively and unscaled."""
     def fn(task, timer):
         lo, div = _scaler(task.y_train)
         s = (task.y_train - lo) / div
@@ -74,6 +78,7 @@ def _calendar(ts: np.ndarray) -> np.ndarray:
 
 
 def gbt_model(n_trees: int = 100, depth: int = 5, lr: float = 0.1, lags: int = WINDOW):
+    """Per-series boosted trees on scaled lags and target-hour calendar fields, recursive."""
     def fn(task, timer):
         lo, div = _scaler(task.y_train)
         s = (task.y_train - lo) / div
@@ -99,6 +104,7 @@ def _unpack_state(state: np.ndarray):
 
 
 def walk_forward_first_fit(order):
+    """The first fit of a walk-forward run, on the training rows only."""
     def first(y_train: np.ndarray):
         return _pack(arima.fit_arima(y_train, order))
     return first
@@ -142,42 +148,52 @@ def _fixed(spark, data_dir, name, protocol, fn) -> DataFrame:
 
 
 def forecast_arima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed-origin ARIMA(5,1,3) forecast of the test week per square."""
     return _fixed(spark, data_dir, "arima_5_1_3", "fixed_origin", arima_model((5, 1, 3)))
 
 
 def forecast_arima_515(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed-origin ARIMA(5,1,5) forecast of the test week per square."""
     return _fixed(spark, data_dir, "arima_5_1_5", "fixed_origin", arima_model((5, 1, 5)))
 
 
 def forecast_holt_winters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed-origin Holt-Winters forecast of the test week per square."""
     return _fixed(spark, data_dir, "holt_winters", "fixed_origin", holt_winters_model(24))
 
 
 def recursive_forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recursive forecast from a 24-lag linear autoregression per square."""
     return _fixed(spark, data_dir, "linear_ar24", "recursive", linear_ar_model(24))
 
 
 def forecast_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recursive boosted-tree forecast of the test week per square."""
     return _fixed(spark, data_dir, "gbt", "recursive", gbt_model())
 
 
 def forecast_mlp_shallow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recursive one-hidden-layer network forecast per square."""
     return _fixed(spark, data_dir, "mlp_shallow", "recursive", mlp_model((64,)))
 
 
 def forecast_mlp_deep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recursive three-hidden-layer network forecast per square."""
     return _fixed(spark, data_dir, "mlp_deep", "recursive", mlp_model((64, 32, 16)))
 
 
 def forecast_lstm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-step LSTM forecasts through the test week per square."""
     return _fixed(spark, data_dir, "lstm", "one_step", recurrent_model("lstm"))
 
 
 def forecast_gru(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-step GRU forecasts through the test week per square."""
     return _fixed(spark, data_dir, "gru", "one_step", recurrent_model("gru"))
 
 
 def walk_forward_arma(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-step ARMA(5,5) forecasts, refitted on all history before each test hour."""
     return runner.run_walk_forward(hourly(spark, data_dir, TEST_END), "walk_forward_arma_5_0_5", "one_step",
                                    walk_forward_first_fit((5, 0, 5)), walk_forward_step((5, 0, 5)),
                                    TEST_START, TEST_END)
@@ -272,6 +288,7 @@ def _mlp_trial(pdf, trial, _key):
 
 
 def tune_arima_trials(hourly_df: DataFrame) -> DataFrame:
+    """AIC and fit time of 18 ARIMA orders per square on training hours."""
     s = hourly_df.where(F.col("ts") < features._ts(TEST_START))
     out = runner.run_trials(s, ARIMA_GRID, _arima_trial, "aic double, fit_s double, status string")
     grid = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(d).alias("d"), F.lit(q).alias("q"))
@@ -287,6 +304,7 @@ def _best_flag(trials: DataFrame) -> DataFrame:
 
 
 def tune_arima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ARIMA order search per square with the best order per d flagged."""
     t = tune_arima_trials(hourly(spark, data_dir, TEST_START))
     logged = _best_flag(t.withColumn("val_mae", F.lit(None).cast("double")))
     return (logged.join(t.select("square_id", "params", "d"), ["square_id", "params"])
@@ -298,6 +316,7 @@ def _mlp_params(hidden, alpha) -> str:
 
 
 def tune_mlp_trials(hourly_df: DataFrame) -> DataFrame:
+    """Validation MAE of 10 network settings per square on training windows."""
     s = hourly_df.where(F.col("ts") < features._ts(TEST_START))
     out = runner.run_trials(s, MLP_GRID, _mlp_trial, "val_mae double, fit_s double, status string")
     names = F.array(*[F.lit(m) for m, _, _ in MLP_GRID])
@@ -309,6 +328,7 @@ def tune_mlp_trials(hourly_df: DataFrame) -> DataFrame:
 
 
 def tune_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network search per square with the best setting per model flagged."""
     t = tune_mlp_trials(hourly(spark, data_dir, TEST_START)).withColumn("aic", F.lit(None).cast("double"))
     return _best_flag(t).select("square_id", "model", "params", "val_mae", "fit_s", "status",
                                 "is_best")
@@ -367,6 +387,7 @@ def _benchmark(spark: SparkSession, data_dir: str, job: str, fixed: dict,
 
 
 def forecast_benchmark_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search, forecast, score and report ARIMA and the two networks."""
     return _benchmark(spark, data_dir, "forecast_benchmark_mlp", {
         "arima_5_1_3": ("fixed_origin", arima_model((5, 1, 3))),
         "mlp_shallow": ("recursive", mlp_model((64,))),
@@ -375,6 +396,7 @@ def forecast_benchmark_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_benchmark_classic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast, score and report ARIMA(5,1,5), Holt-Winters and boosted trees."""
     return _benchmark(spark, data_dir, "forecast_benchmark_classic", {
         "arima_5_1_5": ("fixed_origin", arima_model((5, 1, 5))),
         "holt_winters": ("fixed_origin", holt_winters_model(24)),
@@ -383,6 +405,7 @@ def forecast_benchmark_classic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_benchmark_recurrent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast, score and report walk-forward ARMA, LSTM and GRU."""
     return _benchmark(spark, data_dir, "forecast_benchmark_recurrent", {
         "lstm": ("one_step", recurrent_model("lstm")),
         "gru": ("one_step", recurrent_model("gru")),

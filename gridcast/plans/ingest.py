@@ -32,11 +32,13 @@ class NoUsableFiles(RuntimeError):
 
 
 def landing_tables(spark: SparkSession, data_dir: str):
+    """The landing catalog and the landed rows of both layouts."""
     return (read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "landing_a"),
             read_table(spark, data_dir, "landing_b"))
 
 
 def normalized(catalog: DataFrame, rows_a: DataFrame, rows_b: DataFrame):
+    """Catalog profile and both layouts' rows in the fact schema."""
     profile = landing.profile_catalog(catalog)
     return (profile, landing.normalize_layout_a(rows_a, profile),
             landing.normalize_layout_b(rows_b, profile))
@@ -44,32 +46,38 @@ def normalized(catalog: DataFrame, rows_a: DataFrame, rows_b: DataFrame):
 
 # --- step queries ---------------------------------------------------------------------
 def read_layout_a(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Layout A rows of usable files in the fact schema, repeats kept."""
     catalog, a, b = landing_tables(spark, data_dir)
     return normalized(catalog, a, b)[1]
 
 
 def read_layout_b(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Layout B rows of usable files in the fact schema, repeats kept."""
     catalog, a, b = landing_tables(spark, data_dir)
     return normalized(catalog, a, b)[2]
 
 
 def union_landing_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both layouts' normalised rows in one table, nothing removed."""
     catalog, a, b = landing_tables(spark, data_dir)
     _, na, nb = normalized(catalog, a, b)
     return landing.union_sources(na, nb)
 
 
 def dedup_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per square and interval by the landing precedence."""
     return landing.dedup(union_landing_sources(spark, data_dir)).select(
         "square_id", "ts", "internet", "source_file", "n_dropped")
 
 
 def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogued file: loaded, skipped or excluded, with reason and counts."""
     catalog, a, b = landing_tables(spark, data_dir)
     return landing.file_report(landing.profile_catalog(catalog), a, b)
 
 
 def profile_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schema-drift audit: each file's columns, layout and first line."""
     catalog, a, b = landing_tables(spark, data_dir)
     return landing.profile_report(landing.profile_catalog(catalog), a, b)
 
@@ -202,6 +210,7 @@ def ingest_landing_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row quality summary of the ingested fact table."""
     return quality_report(ingest_landing(spark, data_dir))
 
 

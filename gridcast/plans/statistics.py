@@ -9,6 +9,7 @@ from gridcast.plans.exploration import HOURLY_CTE, NAN_SQL, history, hourly
 
 
 def acf_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Autocorrelation at lags 0 to 72 with a 95% band per hourly series."""
     return stats.acf(hourly(spark, data_dir), 72)
 
 
@@ -29,14 +30,17 @@ FROM r"""
 
 
 def pacf_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yule-Walker partial autocorrelation at lags 1 to 72 per hourly series."""
     return stats.pacf(hourly(spark, data_dir), 72)
 
 
 def adf_test_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Augmented Dickey-Fuller test per hourly series."""
     return stats.adf_test(hourly(spark, data_dir))
 
 
 def seasonal_decompose_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Additive decomposition of every hourly series with a 24-row season."""
     return stats.seasonal_decompose(hourly(spark, data_dir), 24)
 
 
