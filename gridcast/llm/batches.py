@@ -49,3 +49,13 @@ def strings(column: pa.Array) -> list[str]:
 def utf8(column: pa.Array) -> list[bytes]:
     """The values as UTF-8 bytes, null as empty bytes."""
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet and read it again.
+
+    Its work is then done once, and a join can split a key that has very many rows: Spark
+    does that only where nothing but a shuffle lies between a table and the join.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.llm.batches import stored
 from gridcast.session import run_dir
 
 UNIT_ROWS = 384
@@ -24,6 +25,7 @@ def compare_units(rows: DataFrame, key: str, row_id: str, most: int = UNIT_ROWS)
     """
     large = (rows.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") > most)
              .select(key, F.ceil(F.col("_n") / most).cast("int").alias("_blocks")))
+    large = stored(large, f"{run_dir(rows.sparkSession, 'units')}/large")
     own = F.pmod(F.xxhash64(row_id), F.col("_blocks")).cast("int")
     dealt = (rows.join(large, key, "left").withColumn("_own", F.coalesce(own, F.lit(0)))
              .withColumn("_other", F.explode(
@@ -87,19 +89,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     folder, steps = run_dir(spark, "components"), 0
-    links.where("a != b").distinct().write.parquet(f"{folder}/links0")
-    while not (now := spark.read.parquet(f"{folder}/links{steps}")).isEmpty():
+    now = stored(links.where("a != b").distinct(), f"{folder}/links0")
+    while not now.isEmpty():
         rank = ((lambda c: F.xxhash64(c, F.lit(steps))) if steps % 2 else F.col)
         both = now.select("a", "b").union(now.select("b", "a"))
         first = F.least(F.min(F.struct(rank("b").alias("r"), F.col("b").alias("v"))),
                         F.struct(rank("a").alias("r"), F.col("a").alias("v")))
-        both.groupBy("a").agg(first["v"].alias("to")).write.parquet(f"{folder}/joined{steps}")
-        joined = spark.read.parquet(f"{folder}/joined{steps}")
-        (now.join(joined.toDF("a", "to_a"), "a").join(joined.toDF("b", "to_b"), "b")
-         .where("to_a != to_b")
-         .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
-         .distinct().write.parquet(f"{folder}/links{steps + 1}"))
+        joined = stored(both.groupBy("a").agg(first["v"].alias("to")), f"{folder}/joined{steps}")
+        left = (now.join(joined.toDF("a", "to_a"), "a").join(joined.toDF("b", "to_b"), "b")
+                .where("to_a != to_b").select(F.least("to_a", "to_b").alias("a"),
+                                              F.greatest("to_a", "to_b").alias("b")))
         steps += 1
+        now = stored(left.distinct(), f"{folder}/links{steps}")
     if not steps:
         return now.select(F.col("a").alias("node"), F.col("b").alias("component"))
     ends = spark.read.parquet(f"{folder}/joined{steps - 1}").toDF("node", "end")
@@ -108,4 +109,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = (joined.join(ends.toDF("to", "end"), "to", "left")
                 .select("node", F.coalesce("end", "to").alias("end")))
     least = ends.groupBy("end").agg(F.min("node").alias("component"))
-    return ends.join(least, "end").select("node", "component")
+    return ends.join(stored(least, f"{folder}/least"), "end").select("node", "component")

@@ -22,8 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.batches import ROWS, add_columns, strings
-from gridcast.session import ship_package
+from gridcast.llm.batches import ROWS, add_columns, stored, strings
+from gridcast.session import run_dir, ship_package
 
 WINDOW = 12
 MIN_WORDS = 24
@@ -117,6 +117,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, doc_id
     place = F.struct("doc_id", "at")
     first = (found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
              .where("first != last").select("digest", "first"))
+    first = stored(first, f"{run_dir(docs.sparkSession, 'passages')}/first")
     later = (found.join(first, "digest").where(place > F.col("first"))
              .groupBy("doc_id").agg(F.collect_list(F.struct("at", "digest")).alias("__later"))
              .withColumnRenamed("doc_id", "__doc_id"))

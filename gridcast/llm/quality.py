@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.batches import add_columns, strings
+from gridcast.llm.batches import add_columns, stored, strings
 from gridcast.llm.language import held_out
 from gridcast.session import run_dir
 
@@ -172,8 +172,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from the labels of two thirds of them."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     path = f"{run_dir(spark, 'quality')}/statistics"
-    add_statistics(docs).write.parquet(path)
-    described = spark.read.parquet(path).withColumn("held_out", held_out("doc_id", 3, 1))
+    described = stored(add_statistics(docs), path).withColumn("held_out", held_out("doc_id", 3, 1))
     labels = (spark.read.parquet(f"{data_dir}/labels.parquet")
               .select("doc_id", F.col("quality").cast("double").alias("label")).dropna())
     labelled = (described.where("not held_out").join(labels, "doc_id")

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.batches import add_columns, utf8
+from gridcast.llm.batches import add_columns, stored, utf8
 from gridcast.llm.groups import by_unit, compare_units, connected_components, stars
 from gridcast.session import run_dir
 
@@ -184,17 +184,15 @@ def near_duplicates(docs: DataFrame, words: int = 4, most: int = 4, doc_id: str
 
     Equal fingerprints are joined into one class before the search, so copies cost nothing.
     """
-    spark = docs.sparkSession
-    folder = run_dir(spark, "simhash")
+    folder = run_dir(docs.sparkSession, "simhash")
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    add_fingerprints(source, words).write.parquet(f"{folder}/fingerprints")
-    found = spark.read.parquet(f"{folder}/fingerprints")
-    (found.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-     .where("first is not null").write.parquet(f"{folder}/classes"))
-    classes = spark.read.parquet(f"{folder}/classes")
+    found = stored(add_fingerprints(source, words), f"{folder}/fingerprints")
+    classes = stored(found.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+                     .where("first is not null"), f"{folder}/classes")
     components = connected_components(link_fingerprints(classes, most))
     reached = classes.join(components.withColumnRenamed("node", "first"), "first", "left").select(
         "fingerprint", F.coalesce("component", "first").alias("component_id"))
+    reached = stored(reached, f"{folder}/reached")
     return found.join(reached, "fingerprint", "left").select(
         "doc_id", "fingerprint", "component_id")
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.batches import add_columns
+from gridcast.llm.batches import add_columns, stored
 from gridcast.llm.groups import by_unit, compare_units, connected_components, stars
 from gridcast.session import run_dir
 
@@ -102,26 +102,24 @@ def near_duplicate_vectors(table: DataFrame, least: float = LEAST_COSINE, vec_id
 
     Equal vectors form one class, which is compared once however many copies it has.
     """
-    spark = table.sparkSession
-    folder = run_dir(spark, "vectors")
+    folder = run_dir(table.sparkSession, "vectors")
     rows = table.select(F.col(vec_id).cast("long").alias("vec_id"),
                         F.when(F.col(vec_id).isNotNull(), usable(embedding)).alias("vector"))
     # Two hashes tell vectors apart that one might confuse.
-    rows = rows.withColumns({name: F.when(F.col("vector").isNotNull(), F.xxhash64(F.lit(k), "vector"))
-                             for k, name in enumerate(("h", "g"))})
-    (rows.where("vector is not null").groupBy("h", "g")
-     .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"),
-          F.any_value("vector").alias("vector")).write.parquet(f"{folder}/classes"))
-    classes = spark.read.parquet(f"{folder}/classes")
-    link_vectors(classes.select("vec_id", "copies", "vector"), classes.count(),
-                 least).write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
+    hashed = lambda k: F.when(F.col("vector").isNotNull(), F.xxhash64(F.lit(k), "vector"))
+    rows = rows.withColumns({"h": hashed(0), "g": hashed(1)})
+    classes = stored(rows.where("vector is not null").groupBy("h", "g").agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"),
+        F.any_value("vector").alias("vector")), f"{folder}/classes")
+    links = stored(link_vectors(classes.select("vec_id", "copies", "vector"), classes.count(),
+                                least), f"{folder}/links")
     components = connected_components(links.where("a is not null").select("a", "b"))
     counts = links.where("a is null").groupBy(F.col("b").alias("vec_id")).agg(F.sum("n").alias("n"))
     reached = (classes.drop("vector").join(counts, "vec_id", "left")
                .join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left")
                .select("h", "g", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"),
                        F.coalesce("component", "vec_id").alias("component_id")))
+    reached = stored(reached, f"{folder}/reached")
     found = rows.drop("vector").join(reached, ["h", "g"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"))
