@@ -46,8 +46,11 @@ def weekday_monday0(c: str | Column) -> Column:
 
 
 def bin_index(x: Column, lo: Column, width: Column, bins: int) -> Column:
-    """Equal-width bin of ``x``; the last bin is closed on the right."""
-    return F.least(F.floor((x - lo) / width).cast("int"), F.lit(bins - 1))
+    """Equal-width bin of ``x``; the last bin is closed on the right.
+
+    A value that rounding puts just outside the range counts in the bin at that end.
+    """
+    return F.greatest(F.lit(0), F.least(F.floor((x - lo) / width).cast("int"), F.lit(bins - 1)))
 
 
 def hash_fraction(seed: int, *cols: str | Column) -> Column:

@@ -204,14 +204,24 @@ def _hannan_rissanen(z: np.ndarray, p: int, q: int):
     return ar, ma
 
 
+def _within(fit: ArimaFit, order: tuple) -> np.ndarray:
+    """Free values of ``order`` that state the same process as the smaller ``fit``."""
+    (p, _, q), (p0, _, q0) = order, fit.order
+    return np.r_[fit.free[:p0], np.zeros(p - p0), fit.free[p0:p0 + q0], np.zeros(q - q0),
+                 fit.free[p0 + q0:]]
+
+
 def fit_arima(x: np.ndarray, order: tuple, start: np.ndarray | None = None,
-              max_iter: int = 50, hess_inv: np.ndarray | None = None) -> ArimaFit:
-    """Exact-likelihood ARIMA fit.
+              max_iter: int = 1000, hess_inv: np.ndarray | None = None,
+              known: dict | None = None) -> ArimaFit:
+    """Exact-likelihood ARIMA fit, run until the likelihood no longer rises.
 
     ``start`` (and ``hess_inv``) warm-start from an earlier fit's free vector
     (and inverse-Hessian estimate), as when refitting on a slightly longer
-    history. Up to ``max_iter`` quasi-Newton steps, the default budget of
-    common ARIMA fitting routines.
+    history. Otherwise the search starts from regressions and from the fits of
+    the next smaller orders, so a larger order is never less likely than one
+    that it contains. ``known`` keeps the fits of one series by order, for
+    calls with several orders. Raises ArithmeticError without convergence.
     """
     p, d, q = order
     x = np.asarray(x, float)
@@ -237,19 +247,32 @@ def fit_arima(x: np.ndarray, order: tuple, start: np.ndarray | None = None,
         return np.where(np.isfinite(out), out, np.inf)
 
     if start is None:
+        known = {} if known is None else known
+        if order in known:
+            return known[order]
         ar0, ma0 = _hannan_rissanen(z, p, q)
-        start = np.r_[coef_to_pacf(ar0) if p else [], coef_to_pacf(-ma0) if q else [],
-                      [0.0] if const else []]
-    free, _, it, H = minimize(nll, np.asarray(start, float), max_iter=max_iter, H0=hess_inv,
-                              return_hess=True)
+        starts = [np.r_[coef_to_pacf(ar0) if p else [], coef_to_pacf(-ma0) if q else [],
+                        [0.0] if const else []]]
+        starts += [_within(fit_arima(x, smaller, max_iter=max_iter, known=known), order)
+                   for smaller in ((p - 2, d, q), (p, d, q - 2)) if min(smaller) >= 0
+                   and smaller[0] + smaller[2] > 0]
+    else:
+        starts = [np.asarray(start, float)]
+    found = [minimize(nll, s, max_iter=max_iter, H0=hess_inv, return_hess=True) for s in starts]
+    free, _, it, H = min(found, key=lambda f: f[1])
+    if it >= max_iter:
+        raise ArithmeticError(f"no convergence in {max_iter} steps")
     ar, ma, mu = _unpack(free[None, :], p, q, const)
     phi, theta = _padded(ar, ma, r)
     zz = z - mu[0] if const else z
     ssq, slog, _, _ = kalman(zz, phi, theta)
     sigma2_z = ssq[0] / n
     llf = -0.5 * n * (math.log(2 * math.pi * sigma2_z) + 1) - 0.5 * slog[0] - n * math.log(sd)
-    return ArimaFit(order, ar[0], ma[0], m0 + sd * float(mu[0]), sigma2_z * sd * sd, llf,
-                    -2 * llf + 2 * (k + 1), free, it, H)
+    fit = ArimaFit(order, ar[0], ma[0], m0 + sd * float(mu[0]), sigma2_z * sd * sd, llf,
+                   -2 * llf + 2 * (k + 1), free, it, H)
+    if known is not None:
+        known[order] = fit
+    return fit
 
 
 def forecast_arima(x: np.ndarray, fit: ArimaFit, h: int) -> np.ndarray:

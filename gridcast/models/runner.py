@@ -127,9 +127,7 @@ def run_forecasts(series: DataFrame, models: dict[str, tuple[str, ModelFn]], sta
                 yhat = np.asarray(fn(task, timer), dtype=float)
                 if yhat.shape != (len(ts_test),):
                     raise ValueError(f"model returned {yhat.shape}, wanted {len(ts_test)}")
-                status = "ok"
-                if len(yhat) and not np.any(np.isfinite(yhat)):
-                    status, yhat = "failed: no finite forecast", np.full(len(ts_test), np.nan)
+                status = np.where(np.isfinite(yhat), "ok", "failed: no finite forecast")
             except Exception as exc:
                 yhat = np.full(len(ts_test), np.nan)
                 status = f"failed: {type(exc).__name__}: {exc}"[:200]
@@ -163,7 +161,7 @@ def require(cond: bool, msg: str) -> None:
 
 
 def run_walk_forward(series: DataFrame, model: str, protocol: str, fit_state, one_step, start,
-                     end=None, block: int | None = None, key: str = KEY, ts: str = TS,
+                     end=None, block: int = 24, key: str = KEY, ts: str = TS,
                      value: str = VALUE, partitions: int | None = None) -> DataFrame:
     """One-step forecasts refitted on all actual history before each test row.
 
@@ -172,10 +170,10 @@ def run_walk_forward(series: DataFrame, model: str, protocol: str, fit_state, on
     ``block`` consecutive origins; a block's group holds the key's rows up to
     its last origin and is cogrouped with the stage-one state, so the refits
     of one key spread over many tasks without repeating the first fit.
-    ``one_step(history, state, timer)`` returns ``(yhat, state)``; each refit
-    warm-starts from the state of the previous origin. By default blocks hold 12
-    origins when keys are few (see :func:`few_keys`), and all of a key's test
-    rows otherwise, so no history is copied.
+    ``one_step(history, state, timer)`` returns the forecast. Every refit starts
+    from the stage-one state, or from None if that fit failed, so forecasts do not
+    depend on how origins are dealt into blocks. The first fit's time counts for
+    the first step.
     """
     spark = series.sparkSession
     ship_package(spark)
@@ -191,23 +189,21 @@ def run_walk_forward(series: DataFrame, model: str, protocol: str, fit_state, on
                         F.sum(is_test.cast("int")).over(Window.partitionBy(key)).alias("_nt"))
     marked = marked.where(F.col("_nt") > 0)
     n = partitions or model_partitions(series)
-    if block is None:
-        block = 12 if few_keys(inp, key) else 1 << 30
 
     def first_fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(ts)
         y = pdf[value].to_numpy(float)
         t0 = time.perf_counter()
         try:
-            state, err = list(map(float, fit_state(y))), None
-        except Exception as exc:
-            state, err = None, f"failed: {type(exc).__name__}: {exc}"[:200]
-        return pd.DataFrame({key: [pdf[key].iloc[0]], "_state": [state], "_err": [err],
+            state = list(map(float, fit_state(y)))
+        except Exception:
+            state = None  # each step then fits from scratch and reports its own failure
+        return pd.DataFrame({key: [pdf[key].iloc[0]], "_state": [state],
                              "_fit0": [time.perf_counter() - t0]})
 
     states = (marked.where(F.col("step").isNull()).select(key, ts, value)
               .repartition(n, key).groupBy(key)
-              .applyInPandas(first_fit, f"{key} {key_type}, _state array<double>, _err string, "
+              .applyInPandas(first_fit, f"{key} {key_type}, _state array<double>, "
                              "_fit0 double"))
     last_blk = F.floor((F.col("_nt") - 1) / block).cast("int")
     blocks = marked.groupBy(key).agg(F.max(last_blk).alias("_last"))
@@ -226,22 +222,19 @@ def run_walk_forward(series: DataFrame, model: str, protocol: str, fit_state, on
         y = pdf[value].to_numpy(float)
         steps = pdf["step"].to_numpy(float)
         mine = np.where((steps > blk * block) & (steps <= (blk + 1) * block))[0]
-        state, err0 = None, "failed: no first fit"
-        if not st.empty:
-            err0 = st["_err"].iloc[0]
-            if st["_state"].iloc[0] is not None:
-                state = np.asarray(st["_state"].iloc[0], float)
+        state = None
+        if not st.empty and st["_state"].iloc[0] is not None:
+            state = np.asarray(st["_state"].iloc[0], float)
         out = []
         for i in mine:
             timer = Timer()
-            if state is None and err0:
-                yhat, status = np.nan, err0
-            else:
-                try:
-                    yhat, state = one_step(y[:i], state, timer)
-                    status = "ok" if np.isfinite(yhat) else "failed: non-finite forecast"
-                except Exception as exc:
-                    yhat, status = np.nan, f"failed: {type(exc).__name__}: {exc}"[:200]
+            if steps[i] == 1 and not st.empty:
+                timer.fit_s = float(st["_fit0"].iloc[0])
+            try:
+                yhat = one_step(y[:i], state, timer)
+                status = "ok" if np.isfinite(yhat) else "failed: non-finite forecast"
+            except Exception as exc:
+                yhat, status = np.nan, f"failed: {type(exc).__name__}: {exc}"[:200]
             out.append((pdf[key].iloc[0], model, protocol, pdf[ts].iloc[i], int(steps[i]),
                         float(yhat) if np.isfinite(yhat) else np.nan, status,
                         timer.fit_s, timer.predict_s))
@@ -263,7 +256,7 @@ def run_trials(series: DataFrame, trials: list, trial_fn, schema: str,
     trial) is its own group, so the fits of one key spread over tasks. Without
     it each key is one group that runs its trials in turn. By default trials
     are spread only when keys are few (see :func:`few_keys`).
-    ``trial_fn(pdf_sorted, trial, key_value)`` returns one dict.
+    ``trial_fn(pdf_sorted, trial, key_value)`` returns a list of dicts, one for each row.
     """
     spark = series.sparkSession
     ship_package(spark)
@@ -281,7 +274,7 @@ def run_trials(series: DataFrame, trials: list, trial_fn, schema: str,
             pdf = pdf.sort_values(ts)
             trial = int(pdf["trial"].iloc[0])
             out = trial_fn(pdf, trials[trial], pdf[key].iloc[0])
-            return pd.DataFrame([{key: pdf[key].iloc[0], "trial": trial, **out}])
+            return pd.DataFrame([{key: pdf[key].iloc[0], "trial": trial, **row} for row in out])
 
         return (inp.repartition(n, key, "trial").groupBy(key, "trial")
                 .applyInPandas(run, out_schema))
@@ -289,8 +282,8 @@ def run_trials(series: DataFrame, trials: list, trial_fn, schema: str,
     def run_all(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(ts)
         k = pdf[key].iloc[0]
-        return pd.DataFrame([{key: k, "trial": i, **trial_fn(pdf, t, k)}
-                             for i, t in enumerate(trials)])
+        return pd.DataFrame([{key: k, "trial": i, **row}
+                             for i, t in enumerate(trials) for row in trial_fn(pdf, t, k)])
 
     return (series.select(key, ts, value).repartition(n, key).groupBy(key)
             .applyInPandas(run_all, out_schema))

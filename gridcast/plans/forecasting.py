@@ -131,13 +131,12 @@ def recurrent_model(cell: str, window: int = 144, units=(64, 32), epochs: int =
     return fn
 
 
-def walk_forward_step(order, refit_steps: int = 5):
-    """Refit on the history before the origin, warm-started from the last fit."""
+def walk_forward_step(order):
+    """Refit on the history before the origin, starting from the fit on training rows."""
     def one_step(hist: np.ndarray, state, timer: runner.Timer):
-        free, H = _unpack_state(np.asarray(state, float))
-        fit = timer.fit(arima.fit_arima, hist, order, free, refit_steps, H)
-        yhat = timer.predict(arima.forecast_arima, hist, fit, 1)[0]
-        return yhat, _pack(fit)
+        free, H = (None, None) if state is None else _unpack_state(state)
+        fit = timer.fit(arima.fit_arima, hist, order, free, hess_inv=H)
+        return timer.predict(arima.forecast_arima, hist, fit, 1)[0]
     return one_step
 
 
@@ -249,7 +248,8 @@ def score_gbt_pooled_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --- tuning -----------------------------------------------------------------------------
-ARIMA_GRID = [(p, d, q) for p in (1, 3, 5) for d in (0, 1) for q in (1, 3, 5)]
+# By d, as orders with the same d start from each other's fits.
+ARIMA_GRID = [[(p, d, q) for p in (1, 3, 5) for q in (1, 3, 5)] for d in (0, 1)]
 MLP_GRID = ([("mlp_shallow", (h,), a) for h in (32, 64, 128) for a in (1e-4, 1e-3)]
             + [("mlp_deep", h, a) for h in ((64, 32, 16), (128, 64, 32)) for a in (1e-4, 1e-3)])
 
@@ -259,15 +259,17 @@ def _train_values(pdf: pd.DataFrame) -> np.ndarray:
     return pdf["internet"].to_numpy(float)[t < np.datetime64(pd.Timestamp(TEST_START))]
 
 
-def _arima_trial(pdf, order, _key):
-    y = _train_values(pdf)
-    t0 = time.perf_counter()
-    try:
-        fit = arima.fit_arima(y, order)
-        aic, status = fit.aic, "ok"
-    except Exception as exc:
-        aic, status = None, f"failed: {type(exc).__name__}: {exc}"[:200]
-    return {"aic": aic, "fit_s": time.perf_counter() - t0, "status": status}
+def _arima_trial(pdf, orders, _key):
+    y, known, out = _train_values(pdf), {}, []
+    for p, d, q in orders:
+        t0 = time.perf_counter()
+        try:
+            aic, status = arima.fit_arima(y, (p, d, q), known=known).aic, "ok"
+        except Exception as exc:
+            aic, status = None, f"failed: {type(exc).__name__}: {exc}"[:200]
+        out.append({"p": p, "d": d, "q": q, "aic": aic, "fit_s": time.perf_counter() - t0,
+                    "status": status})
+    return out
 
 
 def _mlp_trial(pdf, trial, _key):
@@ -284,19 +286,17 @@ def _mlp_trial(pdf, trial, _key):
         status = "ok"
     except Exception as exc:
         val, status = None, f"failed: {type(exc).__name__}: {exc}"[:200]
-    return {"val_mae": val, "fit_s": time.perf_counter() - t0, "status": status}
+    return [{"val_mae": val, "fit_s": time.perf_counter() - t0, "status": status}]
 
 
 def tune_arima_trials(hourly_df: DataFrame) -> DataFrame:
     """AIC and fit time of 18 ARIMA orders per square on training hours."""
     s = hourly_df.where(F.col("ts") < features._ts(TEST_START))
-    out = runner.run_trials(s, ARIMA_GRID, _arima_trial, "aic double, fit_s double, status string")
-    grid = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(d).alias("d"), F.lit(q).alias("q"))
-                     for p, d, q in ARIMA_GRID])
-    o = F.element_at(grid, F.col("trial") + 1)
+    out = runner.run_trials(s, ARIMA_GRID, _arima_trial, "p int, d int, q int, aic double, "
+                            "fit_s double, status string")
     return out.select("square_id", F.lit("arima").alias("model"),
-                      F.format_string("%d,%d,%d", o.p, o.d, o.q).alias("params"),
-                      o.d.alias("d"), o.p.alias("p"), o.q.alias("q"), "trial", "aic", "fit_s", "status")
+                      F.format_string("%d,%d,%d", "p", "d", "q").alias("params"),
+                      "d", "p", "q", "trial", "aic", "fit_s", "status")
 
 
 def _best_flag(trials: DataFrame) -> DataFrame:
@@ -305,7 +305,9 @@ def _best_flag(trials: DataFrame) -> DataFrame:
 
 def tune_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ARIMA order search per square with the best order per d flagged."""
-    t = tune_arima_trials(hourly(spark, data_dir, TEST_START))
+    # Stored, as flagging the best reads the trials more than once.
+    t = write_parquet(tune_arima_trials(hourly(spark, data_dir, TEST_START)),
+                      run_dir(spark, "tune_arima") + "/trials")
     logged = _best_flag(t.withColumn("val_mae", F.lit(None).cast("double")))
     return (logged.join(t.select("square_id", "params", "d"), ["square_id", "params"])
             .select("square_id", "model", "params", "d", "aic", "fit_s", "status", "is_best"))
@@ -423,6 +425,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         "mlp_shallow": ("recursive", mlp_model((64,))),
         "gbt": ("recursive", gbt_model()),
     }, TEST_START, TEST_END)
+    fixed = write_parquet(fixed, run_dir(spark, "model_leaderboard") + "/forecasts")
     forecasts = fixed.unionByName(evaluate.stand_in_forecasts(s, TEST_START, TEST_END))
     t = F.col("ts")
     actual = s.where((t >= features._ts(TEST_START)) & (t < features._ts(TEST_END)))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from gridcast.functions.columns import clean_value
 from gridcast.operators.explore import quality_report
 from gridcast.plans.exploration import _quality_sql
 from gridcast.session import run_dir
@@ -84,9 +85,12 @@ def profile_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- runs with state ------------------------------------------------------------------
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if there is none yet; other errors are raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -95,8 +99,8 @@ def merge_by_day(spark: SparkSession, table: str, updates: DataFrame, key: list[
     """Upsert ``updates`` into the day-partitioned Parquet ``table``.
 
     Only the days present in ``updates`` are rewritten (dynamic partition
-    overwrite); their old rows are read through a semi join on the partition
-    column, which prunes the other days. With ``prefer_updates`` an update
+    overwrite) and read: the days, one value per calendar day, become a filter on
+    the partition column. With ``prefer_updates`` an update
     replaces the stored row of its key; otherwise both compete by
     :func:`landing.precedence`. The merged days are staged first because a
     job cannot overwrite the partitions it reads. Returns inserted and
@@ -110,8 +114,8 @@ def merge_by_day(spark: SparkSession, table: str, updates: DataFrame, key: list[
         merged = updates if prefer_updates else _precedence_dedup(updates, key)
         cluster_by_day(merged, key[0], key[1]).write.partitionBy("day").parquet(table)
         return {"inserted": spark.read.parquet(table).count(), "updated": 0}
-    days = updates.select("day").distinct()
-    old = current.join(days, "day", "left_semi")
+    days = [r["day"] for r in updates.select("day").distinct().collect()]
+    old = current.where(F.col("day").isin(days))
     existing_keys = old.select(*key)
     new_keys = updates.select(*key).distinct()
     counts = {"inserted": new_keys.join(existing_keys, key, "left_anti").count(),
@@ -214,22 +218,49 @@ def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_report(ingest_landing(spark, data_dir))
 
 
-def merge_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert ingested rows into a day-partitioned copy of the history table.
+def merge_into_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Upsert ingested rows into the day-partitioned history ``table`` in place.
 
-    The history copy is the table upserted in place; ingested rows replace
-    stored rows of the same (square_id, ts). Inserted and updated counts are
-    written beside it.
+    Ingested rows replace stored rows of the same (square_id, ts). Without ``table``
+    the history of ``data_dir`` is first copied into such a table. Inserted and
+    updated counts are written to the run's folder.
     """
     folder = run_dir(spark, "merge_into_history")
-    hist = read_table(spark, data_dir, "square_traffic").select(*FACT_COLUMNS)
-    cluster_by_day(hist.withColumn("day", F.to_date("ts"))).write.partitionBy("day") \
-        .parquet(f"{folder}/history")
+    if table is None:
+        table = f"{folder}/history"
+        hist = read_table(spark, data_dir, "square_traffic").select(*FACT_COLUMNS)
+        cluster_by_day(hist.withColumn("day", F.to_date("ts"))).write.partitionBy("day") \
+            .parquet(table)
     new = ingest_landing(spark, data_dir)
-    counts = merge_by_day(spark, f"{folder}/history", new, ["square_id", "ts"],
+    counts = merge_by_day(spark, table, new, ["square_id", "ts"],
                           prefer_updates=True, staging=f"{folder}/staging")
     spark.createDataFrame([counts]).write.parquet(f"{folder}/merge_report")
-    return spark.read.parquet(f"{folder}/history").select(*FACT_COLUMNS)
+    return spark.read.parquet(table).select(*FACT_COLUMNS)
+
+
+def reconcile_landing_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a merge of the landed data would change in the history, day by day.
+
+    Counts keys on either side and on both, values gained, lost and overwritten with zero,
+    and totals over the keys that have a value on both sides.
+    """
+    def side(facts: DataFrame, name: str) -> DataFrame:
+        return facts.select("square_id", "ts", clean_value("internet").alias(name),
+                            F.lit(True).alias(f"in_{name}"))
+
+    old = side(read_table(spark, data_dir, "square_traffic"), "history")
+    new = side(ingest_landing(spark, data_dir), "landed")
+    h, n = F.col("history"), F.col("landed")
+    both = F.col("in_history") & F.col("in_landed")
+    valued = h.isNotNull() & n.isNotNull()
+    total = lambda c: F.coalesce(F.sum(F.when(valued, c.cast("double"))), F.lit(0.0))
+    return (old.join(new, ["square_id", "ts"], "full").groupBy(F.to_date("ts").alias("day"))
+            .agg(F.count("in_history").alias("n_history"), F.count("in_landed").alias("n_landed"),
+                 F.count_if(both).alias("n_both"),
+                 F.count_if(both & h.isNull() & n.isNotNull()).alias("n_gained"),
+                 F.count_if(both & h.isNotNull() & n.isNull()).alias("n_lost"),
+                 F.count_if(both & (h > 0) & (n == 0)).alias("n_zeroed"),
+                 total(h).alias("total_history"), total(n).alias("total_landed")))
 
 
 # --- reference SQL --------------------------------------------------------------------
@@ -277,6 +308,19 @@ SELECT square_id, ts, internet FROM d
 UNION ALL
 SELECT square_id, ts, internet FROM square_traffic h
 WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.square_id = h.square_id AND d.ts = h.ts)"""
+RECONCILE_LANDING_WITH_HISTORY_SQL = f"""WITH {PROFILE_CTE}, {NORM_CTE},
+h AS (SELECT square_id, ts, true AS old,
+        CASE WHEN lower(internet::VARCHAR) NOT LIKE '%nan%' THEN internet::DOUBLE END AS a
+      FROM square_traffic),
+n AS (SELECT square_id, ts, true AS new, internet::DOUBLE AS b FROM d)
+SELECT ts::DATE AS day, count(old) AS n_history, count(new) AS n_landed,
+  count(*) FILTER (old AND new) AS n_both,
+  count(*) FILTER (old AND new AND a IS NULL AND b IS NOT NULL) AS n_gained,
+  count(*) FILTER (old AND new AND a IS NOT NULL AND b IS NULL) AS n_lost,
+  count(*) FILTER (old AND new AND a > 0 AND b = 0) AS n_zeroed,
+  coalesce(sum(a) FILTER (b IS NOT NULL), 0)::DOUBLE AS total_history,
+  coalesce(sum(b) FILTER (a IS NOT NULL), 0)::DOUBLE AS total_landed
+FROM h FULL JOIN n USING (square_id, ts) GROUP BY 1"""
 PROFILE_LANDING_FILES_SQL = f"""WITH {PROFILE_CTE},
 firsts AS (SELECT source_file, min(line_no) AS first_line_no FROM
   (SELECT source_file, line_no FROM landing_a UNION ALL SELECT source_file, line_no FROM landing_b)

@@ -17,14 +17,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.functions.columns import clean_value, floor_time
+from gridcast.functions.columns import clean_value, epoch_ms_to_wall_time, floor_time
 from gridcast.operators import anomalies, features, series
 from gridcast.plans import ingest
 from gridcast.plans.exploration import CLEAN_SQL, HOURLY_CTE
 from gridcast.plans.features import TEST_START
 from gridcast.session import run_dir
 from gridcast.sources import landing
-from gridcast.sources.history import read_table, table_path
+from gridcast.sources.history import cluster_by_day, read_table, table_path
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
@@ -138,42 +138,78 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str,
     return _latest(spark, alerts_table)
 
 
-def stream_ingest_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+LANDED = {"A": ["datetime", "cellid", "countrycode", "internet"],
+          "B": ["squareid", "epoch_ms", "internettraffic"]}
+
+
+def stream_ingest_landing(spark: SparkSession, data_dir: str,
+                          folder: str | None = None) -> DataFrame:
     """Landed rows of both layouts ingested as they arrive, ending equal to the batch ingest.
 
-    Both landing streams are projected to one raw schema and unioned; each
-    micro-batch applies the ingest rules to the files it carries (a landed file
-    arrives whole), reports those files to the run log, and merges its rows
-    into the fact table by the landing precedence, so arrival order never
-    changes the result.
+    Rows may come in any order, and those of one file in several pieces. Each micro-batch
+    stores its rows by file, then derives anew the days that its files touch, from all rows
+    that have landed for these days. So a bad row that comes late still takes back its whole
+    file, and a replayed batch changes nothing. Each batch also reports on its files.
+    ``folder`` holds the checkpoint and the tables; reusing it resumes the stream.
     """
-    folder = run_dir(spark, "stream_ingest_landing")
-    state = f"{folder}/state"
-    catalog = read_table(spark, data_dir, "landing_files").persist()
-    a = _stream(spark, data_dir, "landing_a", 4)
-    b = _stream(spark, data_dir, "landing_b", 4)
-    raw = (a.select(F.lit("A").alias("layout"), "source_file", "line_no", "datetime", "cellid",
-                    "countrycode", "internet")
-           .unionByName(b.select(F.lit("B").alias("layout"), "source_file", "line_no", "squareid",
-                                 "epoch_ms", "internettraffic"), allowMissingColumns=True))
+    folder = folder or run_dir(spark, "stream_ingest_landing")
+    raw = [_stream(spark, data_dir, f"landing_{k.lower()}", 64)
+           .select(F.lit(k).alias("layout"), "source_file", "line_no", *names)
+           for k, names in LANDED.items()]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        ra = batch.where("layout = 'A'").select("source_file", "line_no", "datetime", "cellid",
-                                                 "countrycode", "internet")
-        rb = batch.where("layout = 'B'").select("source_file", "line_no", "squareid", "epoch_ms",
-                                                 "internettraffic")
-        files = batch.select(F.col("source_file").alias("file_name")).distinct()
-        ingest.ingest_run(s, catalog.join(files, "file_name", "left_semi"), ra, rb, state,
-                          require_loaded=False, record=f"batch {batch_id}")
-
-    _run(raw.writeStream.foreachBatch(sink), folder)
-    # Catalogued files that never carried a row (a header-only resend) still get reported.
-    ingest.ingest_run(spark, catalog, spark.createDataFrame([], read_table(spark, data_dir, "landing_a").schema),
-                      spark.createDataFrame([], read_table(spark, data_dir, "landing_b").schema),
-                      state, require_loaded=False)
-    catalog.unpersist()
-    return ingest.ingested_facts(spark, state)
+        (batch.write.mode("overwrite").partitionBy("source_file")
+         .parquet(f"{folder}/landed/batch={batch_id}"))
+        _derive_days(s, read_table(s, data_dir, "landing_files"), folder, batch_id)
+
+    _run(raw[0].unionByName(raw[1], allowMissingColumns=True).writeStream.foreachBatch(sink),
+         folder)
+    facts = ingest._read_or_none(spark, f"{folder}/facts")
+    if facts is None:
+        return spark.createDataFrame([], "square_id bigint, ts timestamp_ntz, internet float")
+    return facts.where("square_id IS NOT NULL").select(*ingest.FACT_COLUMNS)
+
+
+def _derive_days(spark: SparkSession, catalog: DataFrame, folder: str, batch_id: int) -> None:
+    """Rewrite the fact table's days that the files of one batch touch.
+
+    File names and days are catalog data, a few per calendar day, so they are filters on
+    the partition columns.
+    """
+    landed = spark.read.parquet(f"{folder}/landed")
+    day = F.to_date(F.coalesce(landing.parse_datetime_text("datetime"),
+                               epoch_ms_to_wall_time("epoch_ms")))
+
+    def values(df: DataFrame, name: str) -> list:
+        return [r[0] for r in df.select(name).distinct().collect() if r[0] is not None]
+
+    # Which file has rows of which day, so that later batches need not read all files.
+    own = values(landed.where(F.col("batch") == batch_id), "source_file")
+    (landed.where(F.col("batch") == batch_id).select("source_file", day.alias("day")).distinct()
+     .write.mode("overwrite").parquet(f"{folder}/file_days/batch={batch_id}"))
+    file_days = spark.read.parquet(f"{folder}/file_days")
+    days = values(file_days.where(F.col("source_file").isin(own)), "day")
+    files = values(file_days.where(F.col("day").isin(days)), "source_file")
+
+    def rows_of(names: list) -> list[DataFrame]:
+        found = landed.where(F.col("source_file").isin(names))
+        return [found.where(F.col("layout") == k).select("source_file", "line_no", *columns)
+                for k, columns in LANDED.items()]
+
+    _, a, b = ingest.normalized(catalog, *rows_of(files))
+    facts = (landing.dedup(landing.union_sources(a, b)).select(*ingest.FACT_COLUMNS)
+             .withColumn("day", F.to_date("ts")).where(F.col("day").isin(days)))
+    # A row without square keeps a day's partition in the write when all its rows are taken back.
+    marks = spark.createDataFrame([(d,) for d in days], "day date").select(
+        F.lit(None).cast("bigint").alias("square_id"),
+        F.col("day").cast("timestamp_ntz").alias("ts"),
+        F.lit(None).cast("float").alias("internet"), "day")
+    (cluster_by_day(facts.unionByName(marks)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{folder}/facts"))
+    profile = landing.profile_catalog(catalog.where(F.col("file_name").isin(own)))
+    (landing.file_report(profile, *rows_of(own)).write.mode("overwrite")
+     .parquet(f"{folder}/reports/batch={batch_id}"))
 
 
 # --- reference SQL --------------------------------------------------------------------

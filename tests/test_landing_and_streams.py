@@ -154,3 +154,45 @@ def test_alert_stream_restart_repeats_no_alert(spark, sf001):
     assert len(keys) == len(set(keys))
     means = sorted(_nan_free(jobs.stream_hourly_means(spark, sf001, folder + "/m").collect()))
     assert sorted(_nan_free(jobs.stream_hourly_means(spark, sf001, folder + "/m").collect())) == means
+
+
+def test_stream_ingest_of_files_in_pieces_and_resumed(spark, sf001):
+    """Landed files spread over several table files, a bad row coming last, and a restart."""
+    from gridcast.streaming import jobs
+    data = tempfile.mkdtemp(prefix="run-")
+    spark.read.parquet(f"{sf001}/landing_files.parquet").write.parquet(f"{data}/landing_files.parquet")
+    a = spark.read.parquet(f"{sf001}/landing_a.parquet")
+    b = spark.read.parquet(f"{sf001}/landing_b.parquet")
+    part = F.pmod(F.xxhash64("line_no"), F.lit(3))
+    for k in (0, 1):
+        a.where(part == k).write.mode("append").parquet(f"{data}/landing_a.parquet")
+    b.repartition(4).write.parquet(f"{data}/landing_b.parquet")
+    folder = tempfile.mkdtemp(prefix="run-") + "/stream"
+    first = jobs.stream_ingest_landing(spark, data, folder).count()
+    # Made up for the test: a home-network row without a square, in a file loaded before.
+    name = a.where("countrycode = 0 AND source_file LIKE '%2031-11-05.csv'").first()["source_file"]
+    bad = a.where((F.col("source_file") == name) & (F.col("countrycode") == 0)).limit(1).withColumns(
+        {"cellid": F.lit(None).cast("bigint"), "line_no": F.lit(10 ** 9).cast("bigint")})
+    a.where(part == 2).unionByName(bad).write.mode("append").parquet(f"{data}/landing_a.parquet")
+    found = jobs.stream_ingest_landing(spark, data, folder)
+    whole = ingest.ingest_landing(spark, data)
+    assert 0 < first and found.count() == whole.count()
+    assert found.exceptAll(whole).isEmpty()
+    last = {}
+    for r in spark.read.parquet(f"{folder}/reports").orderBy("batch").collect():
+        last[r["file_name"]] = r["status"]
+    assert last[name] == "skipped"
+
+
+def test_merges_read_only_the_days_they_change(spark, monkeypatch):
+    table = tempfile.mkdtemp(prefix="run-") + "/facts"
+    rows = lambda days, v: spark.createDataFrame(
+        [(1, dt.datetime(2031, 10, d), v) for d in days], "square_id bigint, ts timestamp_ntz, internet float")
+    merge = lambda r, k: ingest.merge_by_day(spark, table, r, ["square_id", "ts"], True, f"{table}_{k}")
+    merge(rows(range(1, 9), 1.0), 0)
+    # A damaged file of another day is not read.
+    day = f"{table}/day=2031-10-08"
+    for name in os.listdir(day):
+        with open(os.path.join(day, name), "wb") as f:
+            f.write(b"damaged for the test")
+    assert merge(rows([2, 3], 5.0), 1) == {"inserted": 0, "updated": 2}

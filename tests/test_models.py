@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from gridcast.models import arima, holt_winters, linear, mlp, recurrent, trees
@@ -196,19 +197,58 @@ def test_trials_give_the_same_rows_spread_or_not(spark):
     assert sorted(a) == sorted(b) and len(a) == 4
 
 
+def _hours(values, start=dt.datetime(2031, 10, 1)):
+    return [(1, start + dt.timedelta(hours=i), float(v)) for i, v in enumerate(values)]
+
+
 def test_walk_forward_blocks_do_not_change_forecasts(spark):
     from gridcast.plans.forecasting import walk_forward_first_fit, walk_forward_step
-    t0 = dt.datetime(2031, 10, 1)
-    rows = [(1, t0 + dt.timedelta(hours=i), float(v)) for i, v in enumerate(ar1(230, 0.6) + 10)]
-    df = spark.createDataFrame(rows, "square_id bigint, ts timestamp_ntz, internet double")
-    start = t0 + dt.timedelta(hours=200)
-    first, step = walk_forward_first_fit((1, 0, 0)), walk_forward_step((1, 0, 0), refit_steps=50)
-    small = runner.run_walk_forward(df, "wf", "one_step", first, step, start, block=4).collect()
-    whole = runner.run_walk_forward(df, "wf", "one_step", first, step, start, block=1000).collect()
-    ys = {r["step"]: r["yhat"] for r in small}
-    yw = {r["step"]: r["yhat"] for r in whole}
-    assert sorted(ys) == list(range(1, 31)) == sorted(yw)
-    assert all(abs(ys[k] - yw[k]) < 1e-3 * max(1.0, abs(yw[k])) for k in ys)
+    df = spark.createDataFrame(_hours(ar1(230, 0.6) + 10),
+                               "square_id bigint, ts timestamp_ntz, internet double")
+    start = dt.datetime(2031, 10, 1) + dt.timedelta(hours=200)
+    first, step = walk_forward_first_fit((3, 0, 1)), walk_forward_step((3, 0, 1))
+    found = [{r["step"]: r["yhat"] for r in runner.run_walk_forward(
+        df, "wf", "one_step", first, step, start, block=n).collect()} for n in (4, 7, 1000)]
+    assert sorted(found[0]) == list(range(1, 31)) and found[0] == found[1] == found[2]
+
+
+def test_walk_forward_recovers_from_a_short_history(spark):
+    from gridcast.plans.forecasting import walk_forward_first_fit, walk_forward_step
+    df = spark.createDataFrame(_hours(ar1(60, 0.6) + 10),
+                               "square_id bigint, ts timestamp_ntz, internet double")
+    start = dt.datetime(2031, 10, 1) + dt.timedelta(hours=6)
+    rows = runner.run_walk_forward(df, "wf", "one_step", walk_forward_first_fit((1, 0, 1)),
+                                   walk_forward_step((1, 0, 1)), start).collect()
+    ok = {r["step"] for r in rows if r["status"] == "ok"}
+    assert ok == set(range(5, 55)) and len(rows) == 54
+
+
+def test_larger_arima_orders_are_never_less_likely():
+    rng = np.random.default_rng(5)
+    x = 20 + 8 * np.sin(np.arange(300) * np.pi / 12) + np.cumsum(rng.normal(0, 0.3, 300))
+    for d in (0, 1):
+        known = {}
+        fits = [arima.fit_arima(x, (p, d, q), known=known) for p in (1, 3) for q in (1, 3)]
+        for a in fits:
+            for b in fits:
+                if a.order[0] <= b.order[0] and a.order[2] <= b.order[2]:
+                    assert b.llf >= a.llf - 1e-6
+
+
+def test_arima_without_convergence_fails():
+    with pytest.raises(ArithmeticError):
+        arima.fit_arima(ar1(300, 0.6), (3, 0, 1), max_iter=2)
+
+
+def test_tuning_fits_each_order_once(monkeypatch):
+    from gridcast.plans import forecasting
+    fitted = []
+    real = arima.ArimaFit
+    monkeypatch.setattr(arima, "ArimaFit", lambda order, *a: fitted.append(order) or real(order, *a))
+    pdf = pd.DataFrame(_hours(ar1(200, 0.6) + 10), columns=["square_id", "ts", "internet"])
+    rows = [r for grid in ([(1, 0, 1), (1, 0, 3), (3, 0, 1)], [(1, 1, 1)])
+            for r in forecasting._arima_trial(pdf, grid, 1)]
+    assert len(rows) == len(fitted) == len(set(fitted)) == 4
 
 
 def test_models_give_the_same_forecasts_spread_or_not(spark):

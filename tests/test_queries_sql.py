@@ -49,6 +49,7 @@ CASES = [
     (fe.forecast_residual_anomalies, fe.FORECAST_RESIDUAL_ANOMALIES_SQL),
     (ig.read_layout_a, ig.READ_LAYOUT_A_SQL),
     (ig.read_layout_b, ig.READ_LAYOUT_B_SQL),
+    (ig.reconcile_landing_with_history, ig.RECONCILE_LANDING_WITH_HISTORY_SQL),
     (ig.union_landing_sources, ig.UNION_LANDING_SOURCES_SQL),
     (ig.dedup_intervals, ig.DEDUP_INTERVALS_SQL),
     (ig.ingest_landing, ig.INGEST_LANDING_SQL),
