@@ -150,6 +150,9 @@ def _steady_blocks(y: np.ndarray, phi: np.ndarray, K: np.ndarray, a: np.ndarray,
     return ssq, a
 
 
+TOLERANCE = 1e-8  # gain in log-likelihood per value at which a fit is done
+
+
 @dataclass
 class ArimaFit:
     order: tuple
@@ -218,10 +221,11 @@ def fit_arima(x: np.ndarray, order: tuple, start: np.ndarray | None = None,
 
     ``start`` (and ``hess_inv``) warm-start from an earlier fit's free vector
     (and inverse-Hessian estimate), as when refitting on a slightly longer
-    history. Otherwise the search starts from regressions and from the fits of
-    the next smaller orders, so a larger order is never less likely than one
-    that it contains. ``known`` keeps the fits of one series by order, for
-    calls with several orders. Raises ArithmeticError without convergence.
+    history. Otherwise the search starts from the likeliest of a regression and
+    the fits in ``known`` of orders that this one contains, so it is never less
+    likely than they are. ``known`` keeps the fits of one series by order; without
+    it, a chain of smaller orders is fitted first. Raises ArithmeticError without
+    convergence.
     """
     p, d, q = order
     x = np.asarray(x, float)
@@ -250,16 +254,16 @@ def fit_arima(x: np.ndarray, order: tuple, start: np.ndarray | None = None,
         known = {} if known is None else known
         if order in known:
             return known[order]
+        if min(p, q) > 2 and (p - 2, d, q - 2) not in known:
+            fit_arima(x, (p - 2, d, q - 2), max_iter=max_iter, known=known)
         ar0, ma0 = _hannan_rissanen(z, p, q)
         starts = [np.r_[coef_to_pacf(ar0) if p else [], coef_to_pacf(-ma0) if q else [],
                         [0.0] if const else []]]
-        starts += [_within(fit_arima(x, smaller, max_iter=max_iter, known=known), order)
-                   for smaller in ((p - 2, d, q), (p, d, q - 2)) if min(smaller) >= 0
-                   and smaller[0] + smaller[2] > 0]
-    else:
-        starts = [np.asarray(start, float)]
-    found = [minimize(nll, s, max_iter=max_iter, H0=hess_inv, return_hess=True) for s in starts]
-    free, _, it, H = min(found, key=lambda f: f[1])
+        starts += [_within(f, order) for (p0, d0, q0), f in known.items()
+                   if p0 <= p and d0 == d and q0 <= q]
+        start = starts[int(np.argmin(nll(np.array(starts))))]
+    free, _, it, H = minimize(nll, np.asarray(start, float), max_iter=max_iter, ftol=TOLERANCE,
+                              H0=hess_inv, return_hess=True)
     if it >= max_iter:
         raise ArithmeticError(f"no convergence in {max_iter} steps")
     ar, ma, mu = _unpack(free[None, :], p, q, const)

@@ -61,6 +61,8 @@ class Timer:
             self.predict_s += time.perf_counter() - t0
 
 
+RESTART = 24  # origins after which walk-forward refits start from the first fit again
+
 # A model function returns one forecast per test row (length of ts_test).
 ModelFn = Callable[[SeriesTask, Timer], np.ndarray]
 
@@ -161,7 +163,7 @@ def require(cond: bool, msg: str) -> None:
 
 
 def run_walk_forward(series: DataFrame, model: str, protocol: str, fit_state, one_step, start,
-                     end=None, block: int = 24, key: str = KEY, ts: str = TS,
+                     end=None, block: int = RESTART, key: str = KEY, ts: str = TS,
                      value: str = VALUE, partitions: int | None = None) -> DataFrame:
     """One-step forecasts refitted on all actual history before each test row.
 
@@ -170,11 +172,13 @@ def run_walk_forward(series: DataFrame, model: str, protocol: str, fit_state, on
     ``block`` consecutive origins; a block's group holds the key's rows up to
     its last origin and is cogrouped with the stage-one state, so the refits
     of one key spread over many tasks without repeating the first fit.
-    ``one_step(history, state, timer)`` returns the forecast. Every refit starts
-    from the stage-one state, or from None if that fit failed, so forecasts do not
-    depend on how origins are dealt into blocks. The first fit's time counts for
-    the first step.
+    ``one_step(history, state, timer)`` returns ``(yhat, state)``. Refits start from
+    the state of the previous origin, and at every RESTART-th one from that of stage
+    one (None if that fit failed). Blocks are whole runs between restarts, so
+    forecasts do not depend on their size. The first fit's time counts for the first
+    step.
     """
+    block = -(-block // RESTART) * RESTART
     spark = series.sparkSession
     ship_package(spark)
     key_type = series.schema[key].dataType.simpleString()
@@ -222,16 +226,18 @@ def run_walk_forward(series: DataFrame, model: str, protocol: str, fit_state, on
         y = pdf[value].to_numpy(float)
         steps = pdf["step"].to_numpy(float)
         mine = np.where((steps > blk * block) & (steps <= (blk + 1) * block))[0]
-        state = None
+        first_state = None
         if not st.empty and st["_state"].iloc[0] is not None:
-            state = np.asarray(st["_state"].iloc[0], float)
+            first_state = np.asarray(st["_state"].iloc[0], float)
         out = []
         for i in mine:
             timer = Timer()
+            if steps[i] % RESTART == 1:
+                state = first_state
             if steps[i] == 1 and not st.empty:
                 timer.fit_s = float(st["_fit0"].iloc[0])
             try:
-                yhat = one_step(y[:i], state, timer)
+                yhat, state = one_step(y[:i], state, timer)
                 status = "ok" if np.isfinite(yhat) else "failed: non-finite forecast"
             except Exception as exc:
                 yhat, status = np.nan, f"failed: {type(exc).__name__}: {exc}"[:200]

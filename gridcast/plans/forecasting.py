@@ -132,11 +132,11 @@ def recurrent_model(cell: str, window: int = 144, units=(64, 32), epochs: int =
 
 
 def walk_forward_step(order):
-    """Refit on the history before the origin, starting from the fit on training rows."""
+    """Refit on the history before the origin, starting from an earlier fit."""
     def one_step(hist: np.ndarray, state, timer: runner.Timer):
         free, H = (None, None) if state is None else _unpack_state(state)
         fit = timer.fit(arima.fit_arima, hist, order, free, hess_inv=H)
-        return timer.predict(arima.forecast_arima, hist, fit, 1)[0]
+        return timer.predict(arima.forecast_arima, hist, fit, 1)[0], _pack(fit)
     return one_step
 
 

@@ -203,13 +203,13 @@ def _hours(values, start=dt.datetime(2031, 10, 1)):
 
 def test_walk_forward_blocks_do_not_change_forecasts(spark):
     from gridcast.plans.forecasting import walk_forward_first_fit, walk_forward_step
-    df = spark.createDataFrame(_hours(ar1(230, 0.6) + 10),
+    df = spark.createDataFrame(_hours(ar1(260, 0.6) + 10),
                                "square_id bigint, ts timestamp_ntz, internet double")
     start = dt.datetime(2031, 10, 1) + dt.timedelta(hours=200)
     first, step = walk_forward_first_fit((3, 0, 1)), walk_forward_step((3, 0, 1))
     found = [{r["step"]: r["yhat"] for r in runner.run_walk_forward(
-        df, "wf", "one_step", first, step, start, block=n).collect()} for n in (4, 7, 1000)]
-    assert sorted(found[0]) == list(range(1, 31)) and found[0] == found[1] == found[2]
+        df, "wf", "one_step", first, step, start, block=n).collect()} for n in (7, 30, 1000)]
+    assert sorted(found[0]) == list(range(1, 61)) and found[0] == found[1] == found[2]
 
 
 def test_walk_forward_recovers_from_a_short_history(spark):
