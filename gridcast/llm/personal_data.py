@@ -234,9 +234,9 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     written = lambda x: F.concat_ws(":", x.kind, x.start, x.end)
     plain = F.filter("spans", lambda x: x.plain)
+    count = lambda k: F.size(F.filter(plain, lambda x: x.kind == k)).cast("long")
     return tag_personal_data(docs).select(
         "doc_id",
-        *[F.size(F.filter(plain, lambda x, k=k: x.kind == k)).cast("long").alias(f"n_{k}")
-          for k in KINDS],
+        *[count(k).alias(f"n_{k}") for k in KINDS],
         F.sha2(F.array_join(F.transform(plain, written), ","), 256).alias("base_sha256"),
         F.array_join(F.transform("spans", written), ",").alias("spans"))

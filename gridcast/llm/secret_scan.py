@@ -92,10 +92,10 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     written = lambda x: F.concat_ws(":", x.kind, x.start, x.end)
+    count = lambda k: F.size(F.filter("spans", lambda x: x.kind == k)).cast("long")
     return tag_secrets(docs, rank_file).select(
         "doc_id",
-        *[F.size(F.filter("spans", lambda x, k=k: x.kind == k)).cast("long").alias(f"n_{k}")
-          for k in KINDS[:3]],
+        *[count(k).alias(f"n_{k}") for k in KINDS[:3]],
         F.sha2(F.array_join(F.transform(F.filter("spans", lambda x: x.kind != "random"), written),
                             ","), 256).alias("base_sha256"),
         F.array_join(F.transform("spans", written), ",").alias("spans"))
