@@ -48,14 +48,14 @@ def normalized(catalog: DataFrame, rows_a: DataFrame, rows_b: DataFrame):
 # --- step queries ---------------------------------------------------------------------
 def read_layout_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layout A rows of usable files in the fact schema, repeats kept."""
-    catalog, a, b = landing_tables(spark, data_dir)
-    return normalized(catalog, a, b)[1]
+    catalog, a, _ = landing_tables(spark, data_dir)
+    return landing.normalize_layout_a(a, landing.profile_catalog(catalog))
 
 
 def read_layout_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layout B rows of usable files in the fact schema, repeats kept."""
-    catalog, a, b = landing_tables(spark, data_dir)
-    return normalized(catalog, a, b)[2]
+    catalog, _, b = landing_tables(spark, data_dir)
+    return landing.normalize_layout_b(b, landing.profile_catalog(catalog))
 
 
 def union_landing_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,8 +154,7 @@ def ingest_run(spark: SparkSession, catalog: DataFrame, rows_a: DataFrame, rows_
     if log is not None:
         todo = todo.join(log.select("file_name"), "file_name", "left_anti")
     names = todo.select(F.col("file_name").alias("source_file"))
-    a = rows_a.join(names, "source_file", "left_semi")
-    b = rows_b.join(names, "source_file", "left_semi")
+    a, b = landing.in_files(rows_a, names), landing.in_files(rows_b, names)
     profile, na, nb = normalized(todo, a, b)
     report = landing.file_report(profile, a, b).withColumn("run_id", F.lit(record or run_id))
     report = report.persist()

@@ -18,15 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def cluster_by_day(df: DataFrame, key: str = KEY, ts: str = TS) -> DataFrame:
-    """Range-partition by (day, key, ts) and sort, ready for a day-partitioned write.
+    """Bring each day's rows together and sort them, ready for a day-partitioned write.
 
-    Hash-partitioning by day alone would send a whole day to one task; range
-    partitioning splits a large day over several tasks while each task still
-    writes into one or two day folders, with files sorted for row-group skipping.
+    Spark sizes the tasks by the data's volume: small days share a task, and a large one is
+    split over several. Files are sorted for row-group skipping.
     """
-    n = df.sparkSession.sparkContext.defaultParallelism
-    n = max(n, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", str(n))))
-    return df.repartitionByRange(n, "day", key, ts).sortWithinPartitions("day", key, ts)
+    return df.hint("rebalance", "day").sortWithinPartitions("day", key, ts)
 
 
 def write_series_by_day(facts: DataFrame, path: str, ts: str = TS, key: str = KEY,

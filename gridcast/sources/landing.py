@@ -32,6 +32,7 @@ LAYOUT_B_KEYS = ["SquareID", "Timestamp"]
 LAYOUT_A_NEEDS = ["datetime", "CellID", "internet"]
 LAYOUT_B_NEEDS = ["SquareID", "Timestamp", "InternetTraffic"]
 HOME_COUNTRY = 0
+MAX_NAMES = 100_000  # file names, some 5 MB, that are copied to every executor at most
 # Interval start as written in layout A: date, then a space or 'T', then time with seconds.
 DATETIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
 
@@ -77,6 +78,19 @@ def profile_catalog(catalog: DataFrame) -> DataFrame:
     return out.withColumn("header_error", err).withColumn("name_ok", name_ok)
 
 
+def in_files(rows: DataFrame, files: DataFrame, how: str = "left_semi") -> DataFrame:
+    """``rows`` whose ``source_file`` is among ``files``, or is not with ``how="left_anti"``.
+
+    Up to MAX_NAMES names are copied to every executor, so the rows stay where they are, however
+    many of them one file has. More names than that are joined by a shuffle.
+    """
+    names = [r[0] for r in files.select("source_file").distinct().limit(MAX_NAMES + 1).collect()]
+    if len(names) > MAX_NAMES:
+        return rows.join(files.distinct(), "source_file", how)
+    few = rows.sparkSession.createDataFrame([(n,) for n in names], "source_file string")
+    return rows.join(F.broadcast(few), "source_file", how)
+
+
 def usable_files(profile: DataFrame, layout: str) -> DataFrame:
     """File names of one layout whose name and header allow reading."""
     return (profile.where(F.col("name_ok") & F.col("header_error").isNull()
@@ -94,9 +108,8 @@ def parse_datetime_text(c: str | Column) -> Column:
 
 def _drop_bad_files(rows: DataFrame) -> DataFrame:
     """Remove every row of a file in which some kept row lacks a key or a time."""
-    bad = (rows.where(F.col("square_id").isNull() | F.col("ts").isNull())
-           .select("source_file").distinct())
-    return rows.join(bad, "source_file", "left_anti")
+    return in_files(rows, rows.where(F.col("square_id").isNull() | F.col("ts").isNull()),
+                    "left_anti")
 
 
 def normalize_layout_a(rows_a: DataFrame, profile: DataFrame, country: int | None = HOME_COUNTRY,
@@ -106,7 +119,7 @@ def normalize_layout_a(rows_a: DataFrame, profile: DataFrame, country: int | Non
     Keeps ``countrycode = country`` (NULL is not a match; ``country=None``
     keeps all), renames, parses the time, turns a NULL measure into ``fill``.
     """
-    rows = rows_a.join(F.broadcast(usable_files(profile, "A")), "source_file", "left_semi")
+    rows = in_files(rows_a, usable_files(profile, "A"))
     if country is not None and "countrycode" in rows_a.columns:
         rows = rows.where(F.col("countrycode") == country)
     internet = F.col("internet").cast("float")
@@ -119,7 +132,7 @@ def normalize_layout_a(rows_a: DataFrame, profile: DataFrame, country: int | Non
 
 def normalize_layout_b(rows_b: DataFrame, profile: DataFrame, tz: str = "UTC") -> DataFrame:
     """Layout B rows of usable files in the fact schema: epoch ms as wall time in ``tz``."""
-    rows = rows_b.join(F.broadcast(usable_files(profile, "B")), "source_file", "left_semi")
+    rows = in_files(rows_b, usable_files(profile, "B"))
     out = rows.select("source_file", "line_no", F.col("squareid").cast("bigint").alias("square_id"),
                       epoch_ms_to_wall_time("epoch_ms", tz).alias("ts"),
                       F.col("internettraffic").cast("float").alias("internet"))
@@ -263,8 +276,9 @@ def read_landing_folder(spark: SparkSession, paths: list[str] | str):
 
     Headers are read first (one row per file), files are grouped by cleaned
     header, and each group is read with a declared schema in its own column
-    order. The per-group header list is file metadata (bounded by the number
-    of distinct headers), so it is the one thing brought to the driver.
+    order. File paths by header come to the driver, which lists all files anyway
+    to plan a scan; no line but the headers does. All rows of a file without a
+    country column are kept.
     Returns ``(catalog, rows_a, rows_b)`` in the shapes the ingest expects.
     """
     catalog = read_headers(spark, paths).persist()
@@ -281,6 +295,8 @@ def read_landing_folder(spark: SparkSession, paths: list[str] | str):
     for g in groups:
         names = g["h"].split(",")
         df = read_landed_csv(spark, g["paths"], g["h"])
+        if "countrycode" not in df.columns:  # such a file has home traffic only
+            df = df.withColumn("countrycode", F.lit(HOME_COUNTRY))
         if set(LAYOUT_A_KEYS) <= set(names):
             rows_a = rows_a.unionByName(_conform(df, empty_a))
         elif set(LAYOUT_B_KEYS) <= set(names):
