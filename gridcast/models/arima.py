@@ -299,3 +299,16 @@ def forecast_arima(x: np.ndarray, fit: ArimaFit, h: int) -> np.ndarray:
         last = np.diff(x, n=k - 1)[-1] if k > 1 else x[-1]
         fw = last + np.cumsum(fw)
     return fw
+
+
+def error_response(fit: ArimaFit, h: int) -> np.ndarray:
+    """How much the forecasts for 1 to ``h`` rows ahead rise with the latest one-step error."""
+    p, d, q = fit.order
+    phi, theta = _padded(fit.phi[None, :], fit.theta[None, :], max(p, q + 1))
+    state, out = np.r_[1.0, theta[0]][:phi.shape[1]], np.empty(h + 1)
+    for i in range(h + 1):
+        out[i] = state[0]
+        state = phi[0] * state[0] + np.r_[state[1:], 0.0]
+    for _ in range(d):
+        out = np.cumsum(out)
+    return out[1:]

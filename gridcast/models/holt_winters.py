@@ -29,8 +29,12 @@ class HoltWintersFit:
     sse: float
 
 
-def _errors(y: np.ndarray, w: np.ndarray, m: int):
-    """Affine one-step errors for weight rows ``w`` (B, 3): returns E (B, n, m+3) and state."""
+BLOCK = 256  # steps whose errors are held at once
+
+
+def _error_products(y: np.ndarray, w: np.ndarray, m: int):
+    """Summed products (B, m+3, m+3) of the affine one-step errors for weight rows ``w`` (B, 3),
+    and the state after the last."""
     B = w.shape[0]
     k = m + 2
     alpha, ab, gamma = w[:, 0:1], w[:, 0:1] * w[:, 1:2], w[:, 2:3]
@@ -41,25 +45,27 @@ def _errors(y: np.ndarray, w: np.ndarray, m: int):
     S = np.zeros((B, m, k + 1))
     S[:, np.arange(m), 2 + np.arange(m)] = 1.0
     n = len(y)
-    E = np.empty((B, n, k + 1))
+    E, total = np.empty((B, min(n, BLOCK), k + 1)), np.zeros((B, k + 1, k + 1))
     for t in range(n):
-        j = t % m
+        j, at = t % m, t % BLOCK
         e = -(lvl + tr + S[:, j])
         e[:, k] += y[t]
-        E[:, t] = e
+        E[:, at] = e
         lvl = lvl + tr + alpha * e
         tr = tr + ab * e
         S[:, j] = S[:, j] + gamma * e
-    return E, lvl, tr, S
+        if at == BLOCK - 1 or t == n - 1:
+            part = E[:, :at + 1]
+            total += part.transpose(0, 2, 1) @ part
+    return total, lvl, tr, S
 
 
-def _best_state(E: np.ndarray):
-    Ex, ec = E[..., :-1], E[..., -1]
-    G = np.einsum("bnk,bnj->bkj", Ex, Ex)
-    rhs = -np.einsum("bnk,bn->bk", Ex, ec)
-    x0 = np.einsum("bkj,bj->bk", np.linalg.pinv(G, rcond=1e-10), rhs)
-    res = np.einsum("bnk,bk->bn", Ex, x0) + ec
-    return x0, np.sum(res * res, axis=1)
+def _best_state(products: np.ndarray):
+    """The initial state with the least sum of squared errors, and that sum."""
+    inverse = np.linalg.pinv(products[:, :-1, :-1], rcond=1e-10)
+    x0 = -np.einsum("bkj,bj->bk", inverse, products[:, :-1, -1])
+    xa = np.column_stack([x0, np.ones(len(x0))])
+    return x0, np.maximum(np.einsum("bk,bkj,bj->b", xa, products, xa), 0.0)
 
 
 def fit_holt_winters(y: np.ndarray, m: int = 24) -> HoltWintersFit:
@@ -70,8 +76,7 @@ def fit_holt_winters(y: np.ndarray, m: int = 24) -> HoltWintersFit:
     ys = (y - y.mean()) / scale
 
     def sse(weights):
-        E, *_ = _errors(ys, weights, m)
-        return _best_state(E)[1]
+        return _best_state(_error_products(ys, weights, m)[0])[1]
 
     grid = np.array(np.meshgrid(GRID, GRID, GRID, indexing="ij")).reshape(3, -1).T
     start = grid[int(np.argmin(sse(grid)))]
@@ -83,8 +88,8 @@ def fit_holt_winters(y: np.ndarray, m: int = 24) -> HoltWintersFit:
     p0 = np.clip(start, 1e-3, 1 - 1e-3)
     u, _, _ = minimize(objective, np.log(p0 / (1 - p0)), max_iter=50)
     w = 1 / (1 + np.exp(-u))
-    E, lvl, tr, S = _errors(ys, w[None, :], m)
-    x0, sse_min = _best_state(E)
+    products, lvl, tr, S = _error_products(ys, w[None, :], m)
+    x0, sse_min = _best_state(products)
     xa = np.r_[x0[0], 1.0]
     level = lvl[0] @ xa
     trend = tr[0] @ xa
@@ -99,3 +104,9 @@ def forecast_holt_winters(fit: HoltWintersFit, h: int) -> np.ndarray:
     m = len(fit.season)
     steps = np.arange(1, h + 1)
     return fit.level + steps * fit.trend + fit.season[(fit.n + steps - 1) % m]
+
+
+def error_response(fit: HoltWintersFit, h: int) -> np.ndarray:
+    """How much the forecasts for 1 to ``h`` rows ahead rise with the latest one-step error."""
+    ahead = np.arange(1, h + 1)
+    return fit.alpha * (1 + fit.beta * ahead) + fit.gamma * (ahead % len(fit.season) == 0)

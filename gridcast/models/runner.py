@@ -84,7 +84,8 @@ def few_keys(df: DataFrame, key: str = KEY, per_core: int = 2) -> bool:
 def run_forecasts(series: DataFrame, models: dict[str, tuple[str, ModelFn]], start, end=None,
                   key: str = KEY, ts: str = TS, value: str = VALUE,
                   future: tuple[int, str] | None = None,
-                  partitions: int | None = None, spread: bool | None = None) -> DataFrame:
+                  partitions: int | None = None, spread: bool | None = None,
+                  extra: tuple[str, ...] = ()) -> DataFrame:
     """Forecast every key's test rows with each model in ``models``.
 
     ``models`` maps a model name to ``(protocol, fn)``. Train rows are those
@@ -94,11 +95,13 @@ def run_forecasts(series: DataFrame, models: dict[str, tuple[str, ModelFn]], sta
     model and test row. With several models and few keys (see
     :func:`few_keys`), each (key, model) is its own group so the models of one
     key fit in parallel; otherwise one group per key runs its models in turn.
+    Models may return further figures for each row, in columns after the forecast;
+    ``extra`` names them.
     """
     spark = series.sparkSession
     ship_package(spark)
     key_type = series.schema[key].dataType.simpleString()
-    schema = f"{key} {key_type}, " + OUTPUT_SCHEMA
+    schema = ", ".join([f"{key} {key_type}", OUTPUT_SCHEMA, *[f"{c} double" for c in extra]])
     start_np = None if start is None else np.datetime64(pd.Timestamp(str(start)))
     end_np = None if end is None else np.datetime64(pd.Timestamp(str(end)))
     if future is not None:
@@ -125,10 +128,14 @@ def run_forecasts(series: DataFrame, models: dict[str, tuple[str, ModelFn]], sta
         for name in chosen:
             protocol, fn = models[name]
             timer = Timer()
+            shape = (len(ts_test), 1 + len(extra)) if extra else (len(ts_test),)
+            more = np.full((len(ts_test), len(extra)), np.nan)
             try:
                 yhat = np.asarray(fn(task, timer), dtype=float)
-                if yhat.shape != (len(ts_test),):
-                    raise ValueError(f"model returned {yhat.shape}, wanted {len(ts_test)}")
+                if yhat.shape != shape:
+                    raise ValueError(f"model returned {yhat.shape}, wanted {shape}")
+                if extra:
+                    yhat, more = yhat[:, 0], yhat[:, 1:]
                 status = np.where(np.isfinite(yhat), "ok", "failed: no finite forecast")
             except Exception as exc:
                 yhat = np.full(len(ts_test), np.nan)
@@ -137,9 +144,10 @@ def run_forecasts(series: DataFrame, models: dict[str, tuple[str, ModelFn]], sta
                 key: task.key, "model": name, "protocol": protocol, ts: ts_test,
                 "step": np.arange(1, len(ts_test) + 1, dtype=np.int32),
                 "yhat": np.where(np.isfinite(yhat), yhat, np.nan), "status": status,
-                "fit_s": timer.fit_s, "predict_s": timer.predict_s}))
+                "fit_s": timer.fit_s, "predict_s": timer.predict_s,
+                **dict(zip(extra, more.T, strict=True))}))
         return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(
-            columns=[key] + [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")])
+            columns=[key] + [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")] + list(extra))
 
     inp = series.select(key, ts, value)
     if end is not None and future is None:
@@ -154,7 +162,7 @@ def run_forecasts(series: DataFrame, models: dict[str, tuple[str, ModelFn]], sta
     else:
         out = inp.repartition(n, key).groupBy(key).applyInPandas(run, schema)
     # NaN from a failed fit becomes NULL, as Spark aggregates do not skip NaN.
-    return out.withColumn("yhat", F.when(~F.isnan("yhat"), F.col("yhat")))
+    return out.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in ("yhat", *extra)})
 
 
 def require(cond: bool, msg: str) -> None:
