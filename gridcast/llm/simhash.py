@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.batches import add_columns, stored, utf8
-from gridcast.llm.groups import by_unit, compare_units, connected_components, stars
+from gridcast.llm.groups import by_unit, compare_units, stars
+from gridcast.operators.components import connected_components
 from gridcast.session import run_dir
 
 SEED = 42

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gridcast.llm import groups, nearest, passages, simhash, vectors
+from gridcast.operators.components import connected_components
 
 
 def _components(n, links):
@@ -26,12 +27,12 @@ def test_connected_components(spark):
     star = [(100, i) for i in range(101, 180)]
     loose = [tuple(map(int, x)) for x in rng.integers(200, 300, (60, 2))]
     links = chain + star + loose + star[:5]
-    found = {r.node: r.component for r in groups.connected_components(
+    found = {r.node: r.component for r in connected_components(
         spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     want = _components(300, links)
     assert found == {n: want[n] for n in {x for l in links for x in l if l[0] != l[1]}}
     none = spark.createDataFrame([], "a bigint, b bigint")
-    assert groups.connected_components(none).count() == 0
+    assert connected_components(none).count() == 0
 
 
 def test_every_two_rows_of_a_key_meet_once(spark):
