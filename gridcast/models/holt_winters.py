@@ -32,9 +32,12 @@ class HoltWintersFit:
 BLOCK = 256  # steps whose errors are held at once
 
 
-def _error_products(y: np.ndarray, w: np.ndarray, m: int):
-    """Summed products (B, m+3, m+3) of the affine one-step errors for weight rows ``w`` (B, 3),
-    and the state after the last."""
+def _error_factor(y: np.ndarray, w: np.ndarray, m: int):
+    """A triangular factor of the affine one-step errors for weight rows ``w`` (B, 3), and the
+    state after the last.
+
+    For any initial state, the factor's rows have the same sum of squares as all errors.
+    """
     B = w.shape[0]
     k = m + 2
     alpha, ab, gamma = w[:, 0:1], w[:, 0:1] * w[:, 1:2], w[:, 2:3]
@@ -45,7 +48,7 @@ def _error_products(y: np.ndarray, w: np.ndarray, m: int):
     S = np.zeros((B, m, k + 1))
     S[:, np.arange(m), 2 + np.arange(m)] = 1.0
     n = len(y)
-    E, total = np.empty((B, min(n, BLOCK), k + 1)), np.zeros((B, k + 1, k + 1))
+    E, factor = np.empty((B, min(n, BLOCK), k + 1)), np.zeros((B, 0, k + 1))
     for t in range(n):
         j, at = t % m, t % BLOCK
         e = -(lvl + tr + S[:, j])
@@ -55,17 +58,15 @@ def _error_products(y: np.ndarray, w: np.ndarray, m: int):
         tr = tr + ab * e
         S[:, j] = S[:, j] + gamma * e
         if at == BLOCK - 1 or t == n - 1:
-            part = E[:, :at + 1]
-            total += part.transpose(0, 2, 1) @ part
-    return total, lvl, tr, S
+            factor = np.linalg.qr(np.concatenate([factor, E[:, :at + 1]], axis=1), mode="r")
+    return factor, lvl, tr, S
 
 
-def _best_state(products: np.ndarray):
+def _best_state(factor: np.ndarray):
     """The initial state with the least sum of squared errors, and that sum."""
-    inverse = np.linalg.pinv(products[:, :-1, :-1], rcond=1e-10)
-    x0 = -np.einsum("bkj,bj->bk", inverse, products[:, :-1, -1])
-    xa = np.column_stack([x0, np.ones(len(x0))])
-    return x0, np.maximum(np.einsum("bk,bkj,bj->b", xa, products, xa), 0.0)
+    x0 = -np.einsum("bkj,bj->bk", np.linalg.pinv(factor[..., :-1], rcond=1e-5), factor[..., -1])
+    rest = np.einsum("bkj,bj->bk", factor[..., :-1], x0) + factor[..., -1]
+    return x0, np.sum(rest * rest, axis=1)
 
 
 def fit_holt_winters(y: np.ndarray, m: int = 24) -> HoltWintersFit:
@@ -76,7 +77,7 @@ def fit_holt_winters(y: np.ndarray, m: int = 24) -> HoltWintersFit:
     ys = (y - y.mean()) / scale
 
     def sse(weights):
-        return _best_state(_error_products(ys, weights, m)[0])[1]
+        return _best_state(_error_factor(ys, weights, m)[0])[1]
 
     grid = np.array(np.meshgrid(GRID, GRID, GRID, indexing="ij")).reshape(3, -1).T
     start = grid[int(np.argmin(sse(grid)))]
@@ -88,8 +89,8 @@ def fit_holt_winters(y: np.ndarray, m: int = 24) -> HoltWintersFit:
     p0 = np.clip(start, 1e-3, 1 - 1e-3)
     u, _, _ = minimize(objective, np.log(p0 / (1 - p0)), max_iter=50)
     w = 1 / (1 + np.exp(-u))
-    products, lvl, tr, S = _error_products(ys, w[None, :], m)
-    x0, sse_min = _best_state(products)
+    factor, lvl, tr, S = _error_factor(ys, w[None, :], m)
+    x0, sse_min = _best_state(factor)
     xa = np.r_[x0[0], 1.0]
     level = lvl[0] @ xa
     trend = tr[0] @ xa
