@@ -1,14 +1,16 @@
-"""Remove passages that stand in several places of a corpus, keeping the first.
+"""Remove lines, paragraphs and passages that stand in several places of a corpus.
 
-Texts are divided into short units, and units with the same normalised words are grouped by
-digest over all documents. Lines alone would miss a passage pasted into the middle of a
-paragraph, so units end where their own words say so: at the smallest hash of two successive
-words within any window. The same passage then falls into the same units wherever it stands,
-but for up to a window of words at its ends.
+Texts are divided into parts, and parts with the same normalised words are grouped by digest
+over all documents. A part is kept where it comes first, by document id and position.
 
-A unit is kept where it comes first, by document id and position. Later ones are removed if
-they follow each other for ``min_words`` words or more; shorter repeats, such as greetings or
-licence lines, are ordinary text.
+Whole lines and paragraphs are removed wherever they come again, however short they are.
+
+They would miss a passage pasted into the middle of a paragraph, so texts are also divided into
+short units that end where their own words say so: at the smallest hash of two successive words
+within any window. The same passage then falls into the same units wherever it stands, but for
+about a window of words at either end. Later units are removed if they follow each other for
+``min_words`` words or more, which is certain for passages of ``min_words`` and two windows.
+Shorter repeats inside a line, such as greetings, are ordinary text.
 """
 
 from __future__ import annotations
@@ -63,33 +65,68 @@ def units(text: str) -> tuple[np.ndarray, np.ndarray]:
     return starts, found ^ (found >> np.uint64(32))
 
 
-def _unit_rows(docs: DataFrame) -> DataFrame:
-    """``doc_id, at, digest`` of every unit."""
+def blocks(text: str) -> list[tuple[int, int, int]]:
+    """First word, end and digest of every line, and of every paragraph of several lines.
+
+    Only words count, so a paragraph equals another one that is wrapped differently.
+    """
+    found, lines, first, at = [], [], 0, 0
+    for line in [*text.lower().splitlines(), ""]:
+        if words := line.split():
+            lines.append(" ".join(words))
+            found.append((at, at + len(words), _signed(lines[-1])))
+            at += len(words)
+        else:
+            if len(lines) > 1:
+                found.append((first, at, _signed(" ".join(lines))))
+            lines, first = [], at
+    return found
+
+
+def _signed(words: str) -> int:
+    digest = xxhash.xxh3_64_intdigest(words)
+    return digest - (1 << 64) if digest >> 63 else digest
+
+
+def _parts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """First word and digest of every unit, line and paragraph."""
+    starts, digests = units(text)
+    whole = np.array(blocks(text), np.int64).reshape(-1, 3)
+    return (np.concatenate([starts, whole[:, 0]]),
+            np.concatenate([digests.view(np.int64), whole[:, 2]]))
+
+
+def _part_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id, at, digest`` of every unit, line and paragraph."""
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, batch.num_rows, ROWS):
                 ids, texts = batch.slice(low, ROWS).columns
-                found = [units(t) for t in strings(texts)]
+                found = [_parts(t) for t in strings(texts)]
                 sizes = [len(starts) for starts, _ in found]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(ids.to_numpy(zero_copy_only=False), sizes), pa.int64()),
                      pa.array(np.concatenate([s for s, _ in found]).astype(np.int32)),
-                     pa.array(np.concatenate([d for _, d in found]).view(np.int64))],
+                     pa.array(np.concatenate([d for _, d in found]))],
                     names=["doc_id", "at", "digest"])
 
     return (docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
             .mapInArrow(run, "doc_id bigint, at int, digest bigint"))
 
 
-def repeated_spans(text: str, later: dict[int, int], min_words: int) -> list[tuple[int, int]]:
-    """Character spans of runs of units that ``later`` (start word: digest) marks."""
+def repeated_spans(text: str, later: set[tuple[int, int]],
+                   min_words: int) -> list[tuple[int, int]]:
+    """Character spans of the parts that ``later`` (first word, digest) marks.
+
+    Units count in runs of at least ``min_words`` words, lines and paragraphs always.
+    """
     starts, digests = units(text)
-    marked = [later.get(at) == digest for at, digest in
+    marked = [part in later for part in
               zip(starts.tolist(), digests.view(np.int64).tolist(), strict=True)]
     bounds = [*starts.tolist(), len(text.split())]
-    runs, low = [], None
+    runs, low = [(a, b) for a, b, digest in blocks(text) if (a, digest) in later], None
     for k, hit in enumerate([*marked, False]):
         if hit and low is None:
             low = k
@@ -99,13 +136,19 @@ def repeated_spans(text: str, later: dict[int, int], min_words: int) -> list[tup
             low = None
     if not runs:
         return []
+    joined = []
+    for a, b in sorted(runs):
+        if joined and a <= joined[-1][1]:
+            joined[-1][1] = max(b, joined[-1][1])
+        else:
+            joined.append([a, b])
     places = [m.start() for m in _WORD.finditer(text)] + [len(text)]
-    return [(places[a], places[b]) for a, b in runs]
+    return [(places[a], places[b]) for a, b in joined]
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str = "doc_id",
                              text: str = "text", removed: str = "removed") -> DataFrame:
-    """``docs`` without later copies of passages, and the spans taken out.
+    """``docs`` without later copies of lines, paragraphs and passages, and the spans taken out.
 
     ``removed`` holds ``start`` and ``end`` of each span in the original text (code points, end
     exclusive). Every row stays, if only with an empty text. Null and empty texts have no
@@ -113,7 +156,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, doc_id
     as they are. An existing column ``removed`` is replaced.
     """
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    found = _unit_rows(source)
+    found = _part_rows(source)
     place = F.struct("doc_id", "at")
     first = (found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
              .where("first != last").select("digest", "first"))
@@ -126,7 +169,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, doc_id
         kept, spans = [], []
         for whole, marked in zip(texts.to_pylist(), marks.to_pylist(), strict=True):
             cut = marked and whole and repeated_spans(
-                whole, {m["at"]: m["digest"] for m in marked}, min_words) or []
+                whole, {(m["at"], m["digest"]) for m in marked}, min_words) or []
             if cut:
                 lows, highs = [0, *(b for _, b in cut)], [*(a for a, _ in cut), len(whole)]
                 whole = "".join(whole[a:b] for a, b in zip(lows, highs, strict=True))

@@ -124,6 +124,20 @@ def test_repeated_passages(spark):
         assert len(found[i].text) == len(texts[i]) - sum(s.end - s.start for s in found[i].removed)
 
 
+def test_repeated_lines_and_paragraphs(spark):
+    rng = np.random.default_rng(7)
+    own = [" ".join(_words(rng, 9)) for _ in range(8)]
+    line, block = "All rights reserved.", [" ".join(_words(rng, 5)) for _ in range(2)]
+    texts = [f"{own[0]}\n{line}\n{own[1]}", f"{own[2]}\n  ALL rights  reserved.\n{own[3]}",
+             "A short text.", "A short text.", f"{own[4]} {line} {own[5]}",
+             f"{own[6]}\n\n{block[0]}\n{block[1]}\n", f"{' '.join(block)}\n{own[7]}\n{own[7]}",
+             f"{block[0]} {block[1]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.text.split() for r in passages.remove_repeated_passages(docs).collect()}
+    want = {**dict(enumerate(texts)), 1: f"{own[2]} {own[3]}", 3: "", 6: own[7], 7: ""}
+    assert found == {i: t.split() for i, t in want.items()}
+
+
 def _embeddings(spark, rng):
     base = rng.normal(size=(150, 16))
     close = base[:60] + rng.normal(0, 0.12, (60, 16))
