@@ -5,7 +5,8 @@ disguises. Each step maps a text with the source span of every character to anot
 such text, so whatever is found after the last step is known in the source text.
 
 Steps: look-alike letters, other scripts' digits and invisible characters; spelled
-digits ("five five five"); "at" and "dot" in addresses ("jo [at] site dot com").
+digits ("five five five"); "at" and "dot" in addresses ("jo [at] site dot com"); "dot"
+between digits ("10[.]0 dot 0[dot]1").
 """
 
 from __future__ import annotations
@@ -117,6 +118,7 @@ _NAME = r"[A-Za-z0-9_%+-]+"
 _ADDRESS = re.compile(rf"(?<![A-Za-z0-9_%+-]){_NAME}(?:{_DOT}{_NAME})*+{_AT}"
                       rf"[A-Za-z0-9-]+(?:{_DOT}[A-Za-z0-9-]+)+", re.I | re.A)
 _DISGUISED_MARK = re.compile(rf"{_AT}|{_DOT}", re.I | re.A)
+_DIGIT_DOT = re.compile(r"[0-9]( *+(?:[\[({<] *+(?:dot|\.) *+[\])}>]|dot) *+)(?=[0-9])", re.I | re.A)
 _ADDRESS_HINT = re.compile(r"[\[({<] *(?:at|dot|@|\.) *[\])}>]| dot ", re.I | re.A)
 
 
@@ -171,7 +173,12 @@ def spelled_marks(text: str) -> list[tuple[int, int, str]]:
     return edits
 
 
-STEPS = (look_alikes, spelled_digits, spelled_marks)
+def digit_dots(text: str) -> list[tuple[int, int, str]]:
+    """Disguised dots between digits, as in IP addresses."""
+    return [(*m.span(1), ".") for m in _DIGIT_DOT.finditer(text)]
+
+
+STEPS = (look_alikes, spelled_digits, spelled_marks, digit_dots)
 
 
 def find_personal_data(text: str) -> list[tuple[str, int, int, bool]]:
