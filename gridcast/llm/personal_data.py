@@ -108,8 +108,11 @@ DIGIT_WORDS = {
     "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9",
 }
 _WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
-_SPELLED = re.compile(rf"(?<![a-z0-9])(?:plus[ -]+)?{_WORD}(?:[ ,.-]{{1,2}}(?:{_WORD}|[0-9]))+"
-                      r"(?![a-z0-9])", re.I | re.A)
+_SPELLED = re.compile(rf"(?<![a-z0-9])(?:plus[ -]+(?=[0-9])|(?:plus[ -]+)?{_WORD}"
+                      rf"(?:[ ,.-]{{1,2}}(?:{_WORD}|[0-9]))*(?![a-z0-9]))", re.I | re.A)
+# Spelled and written digits in a row.
+_PART = rf"(?:{_WORD}(?![a-z0-9])|[0-9]++)"
+_NUMBER = re.compile(rf"(?<![a-z])(?:plus[ -]+)?{_PART}(?:[ (),.-]{{1,3}}{_PART})*+", re.I | re.A)
 _SPELLED_PART = re.compile(rf"plus|{_WORD}|[0-9]", re.I | re.A)
 
 _AT = r"(?: *[\[({<] *(?:at|@) *[\])}>] *| +at +|@)"
@@ -150,13 +153,23 @@ def look_alikes(text: str) -> list[tuple[int, int, str]]:
 
 
 def spelled_digits(text: str) -> list[tuple[int, int, str]]:
-    """Runs of at least seven spelled digits, written as digits."""
+    """Spelled digits in numbers of at least seven digits, written as digits.
+
+    Written digits of the number count too. A few spelled ones beside a number that is
+    complete without them are ordinary words ("+1 555 010 9999 one of us").
+    """
     edits = []
-    for m in _SPELLED.finditer(text):
-        parts = [p.lower() for p in _SPELLED_PART.findall(m[0])]
-        if len(parts) >= 7:
-            edits.append((*m.span(), "".join("+" if p == "plus" else DIGIT_WORDS.get(p, p)
-                                             for p in parts)))
+    for number in _NUMBER.finditer(text):
+        low, high = number.span()
+        if high - low < 7 or number[0].isdigit() or len(_SPELLED_PART.findall(number[0])) < 7:
+            continue
+        runs = [(m.span(), [p.lower() for p in _SPELLED_PART.findall(m[0])])
+                for m in _SPELLED.finditer(text, low, high)]
+        if all(parts == ["plus"] for _, parts in runs):
+            continue
+        complete = find_plain(text[max(low - 1, 0):high])
+        edits += [(*span, "".join("+" if p == "plus" else DIGIT_WORDS.get(p, p) for p in parts))
+                  for span, parts in runs if len(parts) >= 7 or not complete]
     return edits
 
 
