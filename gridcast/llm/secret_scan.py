@@ -3,7 +3,8 @@
 A byte-pair vocabulary is learned from ordinary writing, so words and names cost few
 tokens, while keys and passwords fall apart into many. A long run of letters and digits
 with few characters per token is therefore taken for a secret, unless it is a known kind
-of digest or identifier.
+of digest or identifier. Its parts between separators are tested too, so that the words of a
+path or name do not hide a key among them.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ SPANS_DDL = "array<struct<kind:string,start:bigint,end:bigint>>"
 SPANS_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()),
                                   ("end", pa.int64())]))
 MAX_CHARS_PER_TOKEN = 2.0
+LETTERS_SHARE = 0.875  # of that ratio, for letters that are cased like words
 
 _ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?"
                      r"([A-Za-z0-9+/_.=-]+)", re.I | re.A)
@@ -30,6 +32,8 @@ _ASSIGN_WORDS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}+")
 _RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+")
+# Parts of a run, from the longest; keys can hold some of the separators themselves.
+_PARTS = [re.compile(rf"[^{s}]{{16,}}+") for s in ("/", "/_", "/-", "/+_-")]
 
 # Public by nature: UUIDs, digests of 32, 40, 64 or 128 hex digits, and plain numbers.
 _KNOWN = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
@@ -49,12 +53,32 @@ def find_known_forms(text: str) -> list[tuple[str, int, int]]:
 
 
 def looks_random(encoding, run: str, max_ratio: float) -> bool:
-    """Few characters per token; words, whatever joins them, and known forms never count."""
-    if _KNOWN.fullmatch(run) or not re.search("[0-9]", run) and len(_ORDINARY.findall(run)) < 5:
+    """Few characters per token; known forms never count.
+
+    Letters that are cased like words must have fewer. Capitals are not held against them.
+    """
+    if _KNOWN.fullmatch(run):
         return False
+    if not re.search("[0-9]", run) and len(_ORDINARY.findall(run)) < 5:
+        run, max_ratio = run.lower(), LETTERS_SHARE * max_ratio
     return len(run) < max_ratio * len(encode_text(encoding, run))
 
 
+def random_parts(encoding, text: str, start: int, end: int,
+                 max_ratio: float) -> list[tuple[int, int]]:
+    """The run itself if it looks random, else those of its parts that do, without overlaps."""
+    if looks_random(encoding, text[start:end], max_ratio):
+        return [(start, end)]
+    found, seen = [], {(start, end)}
+    for pattern in _PARTS:
+        for m in pattern.finditer(text, start, end):
+            if m.span() not in seen and all(m.end() <= a or b <= m.start() for a, b in found):
+                seen.add(m.span())
+                if looks_random(encoding, m[0], max_ratio):
+                    found.append(m.span())
+    return found
+
+
 def find_secrets(text: str, encoding, max_ratio: float = MAX_CHARS_PER_TOKEN,
                  ) -> list[tuple[str, int, int]]:
     """Spans ``(kind, start, end)`` by start, then kind.
@@ -64,11 +88,16 @@ def find_secrets(text: str, encoding, max_ratio: float = MAX_CHARS_PER_TOKEN,
     known = sorted(find_known_forms(text), key=lambda x: (x[1], KINDS.index(x[0])))
     found, at, reach = list(known), 0, 0
     for m in _RUN.finditer(text):
+        low, free = max(m.start(), reach), []  # what known forms leave of the run
         while at < len(known) and known[at][1] < m.end():
+            free.append((low, known[at][1]))
             reach = max(reach, known[at][2])
+            low = max(low, reach)
             at += 1
-        if reach <= m.start() and looks_random(encoding, m[0], max_ratio):
-            found.append(("random", *m.span()))
+        for start, end in [*free, (low, m.end())]:
+            if end - start >= 16:
+                found += [("random", *span)
+                          for span in random_parts(encoding, text, start, end, max_ratio)]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
