@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.language import UNKNOWN, learn_languages, predict_languages
 from gridcast.llm.packing import pack_documents, word_tokenizer_file
 from gridcast.llm.passages import remove_repeated_passages
 from gridcast.llm.personal_data import mask_personal_data
-from gridcast.llm.simhash import near_duplicates
+from gridcast.llm.simhash import one_of_each_group
 from gridcast.session import run_dir
 
 LEAST_SCORE = 0.35  # mean probability of the likeliest language
@@ -42,12 +42,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Of rows with the same id one stays. Rows without an id all stay.
+    Different texts with the same id are different documents. Rows without an id all stay.
     """
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return (docs.join(copies, "doc_id", "left_anti").withColumn("__nth", nth)
-            .where("__nth = 1 OR doc_id IS NULL").select(*[F.col(f"`{c}`") for c in docs.columns]))
+    return one_of_each_group(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -198,6 +198,31 @@ def near_duplicates(docs: DataFrame, words: int = 4, most: int = 4, doc_id: str
         "doc_id", "fingerprint", "component_id")
 
 
+def one_of_each_group(docs: DataFrame, words: int = 4, most: int = 4, doc_id: str = "doc_id",
+                      text: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, that of the smallest ``doc_id``.
+
+    Groups are formed by text alone, so different texts with the same id are told apart.
+    Rows without an id all stay.
+    """
+    folder = run_dir(docs.sparkSession, "simhash")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    numbered = docs.select(*columns, F.monotonically_increasing_id().alias("__row"),
+                           F.col(f"`{text}`").alias("__text"))
+    rows = stored(add_fingerprints(numbered, words, "__text", "__code"), f"{folder}/rows")
+    with_id = F.col(f"`{doc_id}`").isNotNull()
+    classes = stored(rows.where(with_id).groupBy(F.col("__code").alias("fingerprint"))
+                     .agg(F.min(F.struct(F.col(f"`{doc_id}`").alias("id"), "__row")).alias("best")),
+                     f"{folder}/classes")
+    links = link_fingerprints(classes.select("fingerprint", F.col("fingerprint").alias("first")), most)
+    groups = connected_components(links).withColumnRenamed("node", "fingerprint")
+    kept = (classes.join(groups, "fingerprint", "left")
+            .groupBy(F.coalesce("component", "fingerprint")).agg(F.min("best").alias("best"))
+            .select("best.__row"))
+    return (rows.where(with_id).join(kept, "__row", "left_semi").select(*columns)
+            .union(rows.where(~with_id).select(*columns)))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and group of near duplicates of every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

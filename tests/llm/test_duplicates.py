@@ -203,6 +203,16 @@ def test_pipeline_stages(spark, data_root, table):
     assert packed.select("doc_id").distinct().count() == docs.count()
 
 
+def test_near_duplicates_with_shared_ids(spark):
+    rng = np.random.default_rng(8)
+    a, b, c, d = (" ".join(_words(rng, 80)) for _ in range(4))
+    rows = [(1, a), (2, a), (2, b), (2, c), (2, c), (3, c), (3, d), (None, a), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == sorted(
+        [(1, a), (2, b), (2, c), (3, d), (0, a), (0, a)])
+
+
 def test_pipeline_of_no_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
