@@ -97,23 +97,24 @@ def _parts(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _part_rows(docs: DataFrame) -> DataFrame:
-    """``doc_id, at, digest`` of every unit, line and paragraph."""
+    """``doc_id, key, at, digest`` of every unit, line and paragraph."""
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, batch.num_rows, ROWS):
-                ids, texts = batch.slice(low, ROWS).columns
+                ids, keys, texts = batch.slice(low, ROWS).columns
                 found = [_parts(t) for t in strings(texts)]
                 sizes = [len(starts) for starts, _ in found]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(ids.to_numpy(zero_copy_only=False), sizes), pa.int64()),
+                    [*(pa.array(np.repeat(c.to_numpy(zero_copy_only=False), sizes), pa.int64())
+                       for c in (ids, keys)),
                      pa.array(np.concatenate([s for s, _ in found]).astype(np.int32)),
                      pa.array(np.concatenate([d for _, d in found]))],
-                    names=["doc_id", "at", "digest"])
+                    names=["doc_id", "key", "at", "digest"])
 
-    return (docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-            .mapInArrow(run, "doc_id bigint, at int, digest bigint"))
+    return (docs.where(F.col("doc_id").isNotNull()).select("doc_id", "key", "text")
+            .mapInArrow(run, "doc_id bigint, key bigint, at int, digest bigint"))
 
 
 def repeated_spans(text: str, later: set[tuple[int, int]],
@@ -152,18 +153,20 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, doc_id
 
     ``removed`` holds ``start`` and ``end`` of each span in the original text (code points, end
     exclusive). Every row stays, if only with an empty text. Null and empty texts have no
-    spans. Rows with the same ``doc_id`` count as one document, and rows without one are left
-    as they are. An existing column ``removed`` is replaced.
+    spans. Rows with the same ``doc_id`` and text count as one document, and rows without
+    ``doc_id`` are left as they are. An existing column ``removed`` is replaced.
     """
-    source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    key = F.xxhash64(F.col(text))  # tells rows with the same id apart
+    source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), key.alias("key"),
+                         F.col(text).alias("text"))
     found = _part_rows(source)
-    place = F.struct("doc_id", "at")
+    place = F.struct("doc_id", "key", "at")
     first = (found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
              .where("first != last").select("digest", "first"))
     first = stored(first, f"{run_dir(docs.sparkSession, 'passages')}/first")
     later = (found.join(first, "digest").where(place > F.col("first"))
-             .groupBy("doc_id").agg(F.collect_list(F.struct("at", "digest")).alias("__later"))
-             .withColumnRenamed("doc_id", "__doc_id"))
+             .groupBy(F.col("doc_id").alias("__doc_id"), F.col("key").alias("__key"))
+             .agg(F.collect_set(F.struct("at", "digest")).alias("__later")))
 
     def compute(texts: pa.Array, marks: pa.Array) -> list[pa.Array]:
         kept, spans = [], []
@@ -179,7 +182,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, doc_id
         return [pa.array(kept, pa.string()), pa.array(spans, kind)]
 
     joined = docs.drop(removed).join(
-        later, F.col(doc_id).cast("long") == F.col("__doc_id"), "left").drop("__doc_id")
+        later, (F.col(doc_id).cast("long") == F.col("__doc_id")) & (key == F.col("__key")),
+        "left").drop("__doc_id", "__key")
     made = add_columns(joined, f"`{text}` string, `{removed}` array<struct<start:bigint,end:bigint>>",
                        compute, text, "__later", drop=["__later"])
     return made.select(*[F.col(f"`{c}`") for c in docs.drop(removed).columns], removed)

@@ -138,6 +138,14 @@ def test_repeated_lines_and_paragraphs(spark):
     assert found == {i: t.split() for i, t in want.items()}
 
 
+def test_repeated_lines_of_rows_with_one_id(spark):
+    texts = [f"The same line.\nLine number {i}." for i in range(5)]
+    docs = spark.createDataFrame([(1, t) for t in texts], "doc_id bigint, text string")
+    found = [r.text for r in passages.remove_repeated_passages(docs).collect()]
+    assert sum("The same line." in t for t in found) == 1
+    assert sorted(t.splitlines()[-1] for t in found) == [t.splitlines()[-1] for t in texts]
+
+
 def _embeddings(spark, rng):
     base = rng.normal(size=(150, 16))
     close = base[:60] + rng.normal(0, 0.12, (60, 16))
