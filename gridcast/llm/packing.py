@@ -53,11 +53,13 @@ class WordTokenizer(dict):
 
     def _parts(self, word: str) -> tuple[str, ...]:
         core = word.strip(_PUNCTUATION)
-        if not core or not core[0].isalnum() or not core[-1].isalnum():
+        # Lower case can add a mark to a letter ("İ"), which then joins the punctuation.
+        stem = core.lower()
+        if not core or not stem[0].isalnum() or not stem[-1].isalnum():
             return (word,)
         start = word.index(core)
-        stem = core.lower() if core.isascii() else core
-        return tuple(filter(None, (word[:start], stem, word[start + len(core):])))
+        return tuple(filter(None, (word[:start], stem if core.isascii() else core,
+                                   word[start + len(core):])))
 
     def _learn(self, words: list[bytes]) -> None:
         split = [self._parts(w.decode()) for w in words]
@@ -250,8 +252,11 @@ def pack(examples: DataFrame, encode: Callable[[], Callable[[list[bytes]], list[
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2,
-                   limits: Limits = Limits()) -> DataFrame:
-    """``pack`` for plain documents with a tokenizer that drops white space."""
+                   limits: Limits = Limits(segments=Limits.tokens)) -> DataFrame:
+    """``pack`` for plain documents with a tokenizer that drops white space.
+
+    Documents have no bound on segments of their own, so that many short ones fill a sequence.
+    """
     return pack(docs, lambda: load_tokenizer(tokenizer_file).encode, end_id, limits)
 
 
