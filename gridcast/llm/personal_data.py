@@ -117,9 +117,11 @@ _SPELLED_PART = re.compile(rf"plus|{_WORD}|[0-9]", re.I | re.A)
 
 _AT = r"(?: *[\[({<] *(?:at|@) *[\])}>] *| +at +|@)"
 _DOT = r"(?: *[\[({<] *(?:dot|\.) *[\])}>] *| +dot +|\.)"
-_NAME = r"[A-Za-z0-9_%+-]+"
-_ADDRESS = re.compile(rf"(?<![A-Za-z0-9_%+-]){_NAME}(?:{_DOT}{_NAME})*+{_AT}"
-                      rf"[A-Za-z0-9-]+(?:{_DOT}[A-Za-z0-9-]+)+", re.I | re.A)
+_NAME = r"[A-Za-z0-9_%+-]++"
+# Names in a row, and the rest of an address if one follows them. Names without one are passed over
+# as a whole, so nothing is read twice.
+_ADDRESS = re.compile(rf"(?<![A-Za-z0-9_%+-]){_NAME}(?:{_DOT}{_NAME})*+"
+                      rf"({_AT}[A-Za-z0-9-]++(?:{_DOT}[A-Za-z0-9-]++)++)?+", re.I | re.A)
 _DISGUISED_MARK = re.compile(rf"{_AT}|{_DOT}", re.I | re.A)
 _DIGIT_DOT = re.compile(r"[0-9]( *+(?:[\[({<] *+(?:dot|\.) *+[\])}>]|dot) *+)(?=[0-9])", re.I | re.A)
 _ADDRESS_HINT = re.compile(r"[\[({<] *(?:at|dot|@|\.) *[\])}>]| dot ", re.I | re.A)
@@ -179,7 +181,7 @@ def spelled_marks(text: str) -> list[tuple[int, int, str]]:
         return []
     edits = []
     for m in _ADDRESS.finditer(text):
-        if _ADDRESS_HINT.search(m[0]):
+        if m[1] and _ADDRESS_HINT.search(m[0]):
             for mark in _DISGUISED_MARK.finditer(text, *m.span()):
                 if len(mark[0]) > 1:
                     edits.append((*mark.span(), "@" if re.search("at|@", mark[0], re.I) else "."))
