@@ -148,51 +148,49 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 20, vec_id: str
                 "vector").write.parquet(f"{folder}/cells")
     celled = spark.read.parquet(f"{folder}/cells")
     sizes = np.zeros(len(index.halves[0]) * index.width, int)
-    for r in celled.groupBy("cell").count().collect():  # at most 256 x 256 rows
-        sizes[r["cell"]] = r["count"]
+    asked = np.zeros(len(sizes), int)
+    counts = celled.groupBy("cell").agg(F.count("*").alias("n"), F.count_if("is_query").alias("q"))
+    for r in counts.collect():  # at most 256 x 256 rows
+        sizes[r["cell"]], asked[r["cell"]] = r["n"], r["q"]
     blocks = -(-sizes // BLOCK)
-    first_unit = np.cumsum(blocks) - blocks
-    queries = celled.where("is_query")
-    rounds = max(1, -(-queries.count() // BLOCK))
-    round_of = F.pmod(F.xxhash64("vec_id", F.lit(4)), F.lit(rounds))
-
-    def search_plan(column: pa.Array) -> list[pa.Array]:
-        """Units to visit, the best of the sample, and the score that others must reach."""
-        x = matrix(column)
-        units = [np.concatenate([first_unit[c] + np.arange(blocks[c]) for c in cells])
-                 for cells in index.route(x, sizes, index.share)]
+    first_unit, first_query = np.cumsum(blocks) - blocks, np.cumsum(asked) - asked
+    rounds = asked.sum() // BLOCK + 1
+    sampled_cell = index.cells(index.sample)
+
+    def search_plan(column: pa.Array, cell: pa.Array, draw: pa.Array) -> list[pa.Array]:
+        """Units to visit, the score that ``k`` others in them have at least, and the round."""
+        x, c = matrix(column), cell.to_numpy()
+        routes = index.route(x, sizes, max(index.share, 2 * k / sizes.sum()))
+        units = [np.concatenate([first_unit[r] + np.arange(blocks[r]) for r in cells])
+                 for cells in routes]
         score = x @ index.sample.T
-        row, at = np.indices(score.shape).reshape(2, -1)
-        if score.shape[1] > k + 1:
-            least = np.partition(score, -k - 1, axis=1)[:, -k - 1]
-            row, at = np.nonzero(score >= least[:, None])
-        best = _best(row, index.sample_ids[at], score[row, at], k + 1)
-        row, at = row[best], at[best]
-        ends = np.searchsorted(row, np.arange(len(x) + 1))
-        hits = [[{"vec_id": int(index.sample_ids[j]), "score": float(score[i, j])} for j in at[a:b]]
-                for i, (a, b) in enumerate(zip(ends, ends[1:], strict=False))]
-        floor = [h[-1]["score"] if len(h) > k else -np.inf for h in hits]
-        kind = pa.list_(pa.struct([("vec_id", pa.int64()), ("score", pa.float64())]))
+        for own, cells in zip(score, routes, strict=True):
+            visited = np.zeros(len(sizes), bool)
+            visited[cells] = True
+            own[~visited[sampled_cell]] = -np.inf
+        floor = (np.partition(score, -k - 1, axis=1)[:, -k - 1] if score.shape[1] > k
+                 else np.full(len(x), -np.inf))
+        place = first_query[c] + draw.to_numpy() % np.maximum(asked[c], 1)
         return [pa.array(units, pa.list_(pa.int64())), pa.array(floor, pa.float64()),
-                pa.array(hits, kind)]
+                pa.array(place // BLOCK)]
 
-    add_columns(queries, "units array<bigint>, floor double, "
-                "hits array<struct<vec_id:bigint,score:double>>", search_plan,
-                "vector").write.parquet(f"{folder}/queries")
-    planned = spark.read.parquet(f"{folder}/queries")
+    drawn = celled.withColumn("draw", F.pmod(F.xxhash64("vec_id"), F.lit(1 << 40)))
+    add_columns(drawn.where("is_query"), "units array<bigint>, floor double, round bigint",
+                search_plan, "vector", "cell", "draw").write.parquet(f"{folder}/queries")
+    planned = (spark.read.parquet(f"{folder}/queries")
+               .select("vec_id", "vector", "floor", "round", F.explode("units").alias("place")))
 
     def unit_of(cell: pa.Array, draw: pa.Array) -> list[pa.Array]:
         c = cell.to_numpy()
         return [pa.array(first_unit[c] + draw.to_numpy() % blocks[c])]
 
-    placed = add_columns(celled.withColumn("draw", F.pmod(F.xxhash64("vec_id"), F.lit(1 << 40))),
-                         "place bigint", unit_of, "cell", "draw", drop=["draw"])
-    # Queries are dealt into rounds, and a block of rows meets each round in a unit of its own.
-    sides = (placed.select("vec_id", "vector", F.lit(None).cast("double").alias("floor"), "place",
-                           F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("round"))
-             .unionByName(planned.select("vec_id", "vector", "floor",
-                                         F.explode("units").alias("place"),
-                                         round_of.cast("int").alias("round"))))
+    placed = add_columns(drawn, "place bigint", unit_of, "cell", "draw", drop=["draw"])
+    # Queries are dealt into rounds by cell, so those of a round visit much the same blocks. A block
+    # of rows meets each round that visits it in a unit of its own.
+    visits = planned.select("place", "round").distinct()
+    sides = (placed.join(visits, "place")
+             .select("vec_id", "vector", F.lit(None).cast("double").alias("floor"), "place", "round")
+             .unionByName(planned))
 
     def work(part: pa.Table, starts: np.ndarray) -> pa.Table:
         ids, asks = part["vec_id"].to_numpy(), part["floor"].is_valid().to_numpy()
@@ -212,12 +210,11 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 20, vec_id: str
         best = _best(query, row, score, k + 1)
         return pa.table({"query_id": query[best], "vec_id": row[best], "score": score[best]})
 
-    near = by_unit(sides.withColumn("unit", F.col("place") * rounds + F.col("round"))
+    near = by_unit(sides.withColumn("unit", F.col("place") * int(rounds) + F.col("round"))
                    .select("unit", "vec_id", "vector", "floor"), work,
                    "query_id bigint, vec_id bigint, score double")
-    known = planned.select(F.col("vec_id").alias("query_id"), F.inline("hits"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (near.unionByName(known).where("vec_id != query_id")
+    return (near.where("vec_id != query_id")
             .groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -172,7 +172,10 @@ def test_near_duplicate_vectors(spark):
     assert found[None].n_links == 0 and found[None].kept
 
 
-def test_nearest_vectors(spark):
+@pytest.mark.parametrize(("sample", "block"), [(8000, 2048), (60, 2048), (60, 5)])
+def test_nearest_vectors(spark, monkeypatch, sample, block):
+    monkeypatch.setattr(nearest, "SAMPLE", sample)
+    monkeypatch.setattr(nearest, "BLOCK", block)
     x, table = _embeddings(spark, np.random.default_rng(5))
     found = nearest.nearest_vectors(table, F.col("vec_id") % 20 == 0, k=10).toPandas()
     queries = range(0, len(x), 20)
@@ -187,6 +190,17 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 10 * len(queries) and set(found.query_id) == set(queries)
 
 
+def test_nearest_of_few_and_of_equal_vectors(spark):
+    schema = "vec_id bigint, embedding array<double>, cell string"
+    rows = [(i, [1.0, 2.0], "x") for i in range(6)] + [(6, None, "x"), (7, [0.0, 0.0], "x")]
+    found = nearest.nearest_vectors(spark.createDataFrame(rows, schema), F.col("vec_id") % 3 == 0, k=4)
+    assert {q: [r.vec_id for r in found.where(f"query_id = {q}").orderBy("rank").collect()]
+            for q in (0, 3)} == {0: [1, 2, 3, 4], 3: [0, 1, 2, 4]}
+    few = nearest.nearest_vectors(spark.createDataFrame(rows, schema), F.col("vec_id") == 0)
+    assert few.count() == 5
+    assert nearest.nearest_vectors(spark.createDataFrame([], schema), F.lit(True)).count() == 0
+
+
 def test_cells_are_visited_in_order():
     rng = np.random.default_rng(6)
     a, b = rng.normal(size=5), rng.normal(size=7)
