@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from gridcast.llm.batches import ROWS, utf8
 from gridcast.session import ship_package
 
-CACHE_WORDS, CACHE_STEMS = 300_000, 800_000
+CACHE_WORDS, CACHE_STEMS = 300_000, 500_000
 _PUNCTUATION = ".,;:!?*&%$#|()\""
 PIECES_DDL = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
               "sequence_id bigint, offset bigint")
@@ -52,6 +52,8 @@ class WordTokenizer(dict):
         self.stems: dict[str, bytes] = {}
 
     def _parts(self, word: str) -> tuple[str, ...]:
+        if word.isascii() and word.isalnum():
+            return (word.lower(),)
         core = word.strip(_PUNCTUATION)
         # Lower case can add a mark to a letter ("İ"), which then joins the punctuation.
         stem = core.lower()
