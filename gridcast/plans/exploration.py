@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridcast.operators import anomalies, explore, series, stats
 from gridcast.operators.stats import rolling_stats
+from gridcast.plans.hourly import read_hourly, refresh_hourly
 from gridcast.session import run_dir
 from gridcast.sources.history import (read_table, table_path, write_parquet, write_report,
                                       write_series_by_day)
@@ -27,9 +28,15 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly(spark: SparkSession, data_dir: str, before: str | None = None) -> DataFrame:
     """Hourly series; with ``before`` (an hour boundary) only hours before it.
 
-    The bound is applied to the raw timestamps, so the scan pushes it down; for
-    an hour-aligned bound this keeps exactly the hours before it.
+    Read from the saved hourly table if that is up to date, else made from the history. The bound
+    is applied to the stored timestamps, so the scan pushes it down; for an hour-aligned bound
+    this keeps exactly the hours before it.
     """
+    saved = read_hourly(spark, table_path(data_dir, "square_traffic"))
+    if saved is not None:
+        saved = saved.select("square_id", "ts", "internet")
+        return saved if before is None else saved.where(
+            F.col("ts") < F.lit(before).cast("timestamp_ntz"))
     facts = history(spark, data_dir)
     if before is not None:
         facts = facts.where(F.col("ts") < F.lit(before).cast("timestamp_ntz"))
@@ -115,10 +122,11 @@ SELECT top.rank, daily.square_id, daily.day, daily.total FROM daily JOIN top USI
 
 # --- resampling -----------------------------------------------------------------------
 def hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly means per square; persisted partitioned by date for later jobs."""
-    hourly_df = series.hourly_series(history(spark, data_dir))
-    written = write_series_by_day(hourly_df, run_dir(spark, "hourly_resample") + "/hourly")
-    return written.select("square_id", "ts", "internet", "n_values")
+    """Hourly means per square; saved by date, and read by the other hourly jobs from then on."""
+    path = table_path(data_dir, "square_traffic")
+    refresh_hourly(spark, path)
+    saved = read_hourly(spark, path)
+    return series.hourly_series(history(spark, data_dir)) if saved is None else saved
 
 
 HOURLY_RESAMPLE_SQL = f"WITH {HOURLY_CTE} SELECT square_id, ts, internet, n_values FROM hourly"

@@ -19,10 +19,11 @@ from pyspark.sql.utils import AnalysisException
 
 from gridcast.functions.columns import clean_value
 from gridcast.operators.explore import quality_report
-from gridcast.plans.exploration import _quality_sql
+from gridcast.plans import hourly
+from gridcast.plans.exploration import CLEAN_SQL, _quality_sql
 from gridcast.session import run_dir
 from gridcast.sources import landing
-from gridcast.sources.history import cluster_by_day, read_table, write_report
+from gridcast.sources.history import (read_table, write_days, write_parquet, write_report)
 
 FACT_COLUMNS = ["square_id", "ts", "internet"]
 STATE_COLUMNS = FACT_COLUMNS + ["layout", "source_file", "line_no"]
@@ -106,27 +107,19 @@ def merge_by_day(spark: SparkSession, table: str, updates: DataFrame, key: list[
     job cannot overwrite the partitions it reads. Returns inserted and
     updated key counts.
     """
-    if updates.isEmpty():
-        return {"inserted": 0, "updated": 0}
-    updates = updates.withColumn("day", F.to_date("ts"))
-    current = _read_or_none(spark, table)
-    if current is None:
-        merged = updates if prefer_updates else _precedence_dedup(updates, key)
-        cluster_by_day(merged, key[0], key[1]).write.partitionBy("day").parquet(table)
-        return {"inserted": spark.read.parquet(table).count(), "updated": 0}
+    updates = updates.withColumn("day", F.to_date("ts")).persist()
     days = [r["day"] for r in updates.select("day").distinct().collect()]
-    old = current.where(F.col("day").isin(days))
-    existing_keys = old.select(*key)
-    new_keys = updates.select(*key).distinct()
-    counts = {"inserted": new_keys.join(existing_keys, key, "left_anti").count(),
-              "updated": new_keys.join(existing_keys, key, "left_semi").count()}
-    if prefer_updates:
-        merged = old.join(updates.select(*key), key, "left_anti").unionByName(updates)
-    else:
-        merged = _precedence_dedup(old.unionByName(updates), key)
-    cluster_by_day(merged, key[0], key[1]).write.partitionBy("day").parquet(staging)
-    (cluster_by_day(spark.read.parquet(staging), key[0], key[1]).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
+    current = _read_or_none(spark, table)
+    merged, updated = updates, 0
+    if days and current is not None:
+        old = current.where(F.col("day").isin(days))
+        updated = updates.select(*key).distinct().join(old, key, "left_semi").count()
+        merged = (old.join(updates, key, "left_anti") if prefer_updates else old).unionByName(updates)
+    counts = {"inserted": updates.select(*key).distinct().count() - updated, "updated": updated}
+    if days:
+        merged = merged if prefer_updates else _precedence_dedup(merged, key)
+        write_days(write_parquet(merged, staging), table, key[1], key[0], "overwrite")
+    updates.unpersist()
     return counts
 
 
@@ -217,6 +210,13 @@ def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_report(ingest_landing(spark, data_dir))
 
 
+def copy_history(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Copy the history of ``data_dir`` to a new day-partitioned ``table``; returns its path."""
+    hist = read_table(spark, data_dir, "square_traffic").select(*FACT_COLUMNS)
+    write_days(hist.withColumn("day", F.to_date("ts")), table)
+    return table
+
+
 def merge_into_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Upsert ingested rows into the day-partitioned history ``table`` in place.
 
@@ -226,10 +226,7 @@ def merge_into_history(spark: SparkSession, data_dir: str, table: str | None = N
     """
     folder = run_dir(spark, "merge_into_history")
     if table is None:
-        table = f"{folder}/history"
-        hist = read_table(spark, data_dir, "square_traffic").select(*FACT_COLUMNS)
-        cluster_by_day(hist.withColumn("day", F.to_date("ts"))).write.partitionBy("day") \
-            .parquet(table)
+        table = copy_history(spark, data_dir, f"{folder}/history")
     new = ingest_landing(spark, data_dir)
     counts = merge_by_day(spark, table, new, ["square_id", "ts"],
                           prefer_updates=True, staging=f"{folder}/staging")
@@ -237,6 +234,19 @@ def merge_into_history(spark: SparkSession, data_dir: str, table: str | None = N
     return spark.read.parquet(table).select(*FACT_COLUMNS)
 
 
+def refresh_hourly_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the landed files into a copy of the history and bring its hourly table up to date.
+
+    Only days that the merge changed are made anew, for all squares; ``refreshed`` marks them.
+    """
+    table = copy_history(spark, data_dir, f"{run_dir(spark, 'refresh_hourly_table')}/history")
+    hourly.refresh_hourly(spark, table)
+    merge_into_history(spark, data_dir, table)
+    days = hourly.refresh_hourly(spark, table)
+    return hourly.read_hourly(spark, table).withColumn(
+        "refreshed", F.date_format("ts", "yyyy-MM-dd").isin(days))
+
+
 def reconcile_landing_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a merge of the landed data would change in the history, day by day.
 
@@ -307,6 +317,15 @@ SELECT square_id, ts, internet FROM d
 UNION ALL
 SELECT square_id, ts, internet FROM square_traffic h
 WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.square_id = h.square_id AND d.ts = h.ts)"""
+REFRESH_HOURLY_TABLE_SQL = f"""WITH {PROFILE_CTE}, {NORM_CTE},
+h AS (SELECT square_id, ts, {CLEAN_SQL} AS v FROM square_traffic),
+n AS (SELECT square_id, ts, {CLEAN_SQL} AS v FROM d),
+changed AS (SELECT DISTINCT n.ts::DATE AS day FROM n LEFT JOIN h USING (square_id, ts)
+            WHERE h.square_id IS NULL OR n.v IS DISTINCT FROM h.v),
+m AS (SELECT * FROM n UNION ALL SELECT * FROM h ANTI JOIN n USING (square_id, ts))
+SELECT square_id, date_trunc('hour', ts) AS ts, avg(v) AS internet, count(v) AS n_values,
+  date_trunc('hour', ts)::DATE IN (SELECT day FROM changed) AS refreshed
+FROM m GROUP BY 1, 2 HAVING count(v) > 0"""
 RECONCILE_LANDING_WITH_HISTORY_SQL = f"""WITH {PROFILE_CTE}, {NORM_CTE},
 h AS (SELECT square_id, ts, true AS old,
         CASE WHEN lower(internet::VARCHAR) NOT LIKE '%nan%' THEN internet::DOUBLE END AS a

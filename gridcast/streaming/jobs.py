@@ -24,7 +24,8 @@ from gridcast.plans.exploration import CLEAN_SQL, HOURLY_CTE
 from gridcast.plans.features import TEST_START
 from gridcast.session import run_dir
 from gridcast.sources import landing
-from gridcast.sources.history import cluster_by_day, read_table, table_path
+from gridcast.sources.history import read_table, table_path
+from gridcast.sources.versions import VersionedTable
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
@@ -142,6 +143,19 @@ LANDED = {"A": ["datetime", "cellid", "countrycode", "internet"],
           "B": ["squareid", "epoch_ms", "internettraffic"]}
 
 
+MOST_PIECES = 8  # pieces of a landed file that are kept apart before they are merged
+
+
+def landed_store(spark: SparkSession, folder: str) -> VersionedTable:
+    """All landed rows that a continuous ingest into ``folder`` has taken in, by file."""
+    return VersionedTable(spark, f"{folder}/landed", "source_file", ["line_no"])
+
+
+def fact_store(spark: SparkSession, folder: str) -> VersionedTable:
+    """The fact table of a continuous ingest into ``folder``, by day."""
+    return VersionedTable(spark, f"{folder}/facts", "day", ["square_id", "ts"])
+
+
 def stream_ingest_landing(spark: SparkSession, data_dir: str,
                           folder: str | None = None) -> DataFrame:
     """Landed rows of both layouts ingested as they arrive, ending equal to the batch ingest.
@@ -151,65 +165,83 @@ def stream_ingest_landing(spark: SparkSession, data_dir: str,
     that have landed for these days. So a bad row that comes late still takes back its whole
     file, and a replayed batch changes nothing. Each batch also reports on its files.
     ``folder`` holds the checkpoint and the tables; reusing it resumes the stream.
+
+    Both tables stay quick to read however many batches there are: a day is written as a whole,
+    and a file's pieces are merged once there are more than MOST_PIECES.
     """
     folder = folder or run_dir(spark, "stream_ingest_landing")
     raw = [_stream(spark, data_dir, f"landing_{k.lower()}", 64)
            .select(F.lit(k).alias("layout"), "source_file", "line_no", *names)
            for k, names in LANDED.items()]
+    landed, facts = landed_store(spark, folder), fact_store(spark, folder)
+    day = F.to_date(F.coalesce(landing.parse_datetime_text("datetime"),
+                               epoch_ms_to_wall_time("epoch_ms")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        (batch.write.mode("overwrite").partitionBy("source_file")
-         .parquet(f"{folder}/landed/batch={batch_id}"))
-        _derive_days(s, read_table(s, data_dir, "landing_files"), folder, batch_id)
+        batch = batch.persist()
+        # A few days for each file of the batch.
+        own = {r[0]: ",".join(sorted(map(str, r[1]))) for r in batch.groupBy("source_file").agg(
+            F.collect_set(day)).collect()}
+        if landed.note is None or int(landed.note) < batch_id:
+            landed.append(batch, str(batch_id), own)
+        landed.compact(MOST_PIECES)
+        batch.unpersist()
+        _derive_days(spark, read_table(spark, data_dir, "landing_files"), landed, facts, set(own),
+                     f"{folder}/reports/batch={batch_id}")
 
     _run(raw[0].unionByName(raw[1], allowMissingColumns=True).writeStream.foreachBatch(sink),
          folder)
-    facts = ingest._read_or_none(spark, f"{folder}/facts")
-    if facts is None:
+    found = facts.read()
+    if found is None:
         return spark.createDataFrame([], "square_id bigint, ts timestamp_ntz, internet float")
-    return facts.where("square_id IS NOT NULL").select(*ingest.FACT_COLUMNS)
-
-
-def _derive_days(spark: SparkSession, catalog: DataFrame, folder: str, batch_id: int) -> None:
-    """Rewrite the fact table's days that the files of one batch touch.
-
-    File names and days are catalog data, a few per calendar day, so they are filters on
-    the partition columns.
-    """
-    landed = spark.read.parquet(f"{folder}/landed")
-    day = F.to_date(F.coalesce(landing.parse_datetime_text("datetime"),
-                               epoch_ms_to_wall_time("epoch_ms")))
+    return found.select(*ingest.FACT_COLUMNS)
 
-    def values(df: DataFrame, name: str) -> list:
-        return [r[0] for r in df.select(name).distinct().collect() if r[0] is not None]
 
-    # Which file has rows of which day, so that later batches need not read all files.
-    own = values(landed.where(F.col("batch") == batch_id), "source_file")
-    (landed.where(F.col("batch") == batch_id).select("source_file", day.alias("day")).distinct()
-     .write.mode("overwrite").parquet(f"{folder}/file_days/batch={batch_id}"))
-    file_days = spark.read.parquet(f"{folder}/file_days")
-    days = values(file_days.where(F.col("source_file").isin(own)), "day")
-    files = values(file_days.where(F.col("day").isin(days)), "source_file")
+def _derive_days(spark: SparkSession, catalog: DataFrame, landed: VersionedTable,
+                 facts: VersionedTable, own: set[str], report: str) -> None:
+    """Make the fact table's days anew that the files ``own`` touch, and report on these files."""
+    days_of = {f: set(days.split(",")) - {""} for f, days in landed.stamps.items()}
+    days = set().union(*[days_of[f] for f in own])
 
-    def rows_of(names: list) -> list[DataFrame]:
-        found = landed.where(F.col("source_file").isin(names))
+    def rows_of(names: set[str]) -> list[DataFrame]:
+        found = landed.read(names)
         return [found.where(F.col("layout") == k).select("source_file", "line_no", *columns)
                 for k, columns in LANDED.items()]
 
-    _, a, b = ingest.normalized(catalog, *rows_of(files))
-    facts = (landing.dedup(landing.union_sources(a, b)).select(*ingest.FACT_COLUMNS)
-             .withColumn("day", F.to_date("ts")).where(F.col("day").isin(days)))
-    # A row without square keeps a day's partition in the write when all its rows are taken back.
-    marks = spark.createDataFrame([(d,) for d in days], "day date").select(
-        F.lit(None).cast("bigint").alias("square_id"),
-        F.col("day").cast("timestamp_ntz").alias("ts"),
-        F.lit(None).cast("float").alias("internet"), "day")
-    (cluster_by_day(facts.unionByName(marks)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{folder}/facts"))
-    profile = landing.profile_catalog(catalog.where(F.col("file_name").isin(own)))
-    (landing.file_report(profile, *rows_of(own)).write.mode("overwrite")
-     .parquet(f"{folder}/reports/batch={batch_id}"))
+    if days:
+        _, a, b = ingest.normalized(catalog, *rows_of({f for f, d in days_of.items() if d & days}))
+        rows = (landing.dedup(landing.union_sources(a, b)).select(*ingest.FACT_COLUMNS)
+                .withColumn("day", F.to_date("ts")))
+        wanted = spark.createDataFrame([(d,) for d in days], "day string").select(
+            F.col("day").cast("date"))
+        facts.replace(rows.join(F.broadcast(wanted), "day", "left_semi"), days)
+    if own:
+        names = spark.createDataFrame([(f,) for f in own], "file_name string")
+        profile = landing.profile_catalog(catalog.join(names, "file_name", "left_semi"))
+        (landing.file_report(profile, *rows_of(own)).coalesce(1).write.mode("overwrite")
+         .parquet(report))
+
+
+def compact_landed_history(spark: SparkSession, data_dir: str,
+                           folder: str | None = None) -> DataFrame:
+    """Take in landed files as a stream and keep its tables in few files; one row for each day.
+
+    Merges the last pieces of landed files at the end. ``n_files`` counts the data files that hold
+    a day's rows of the fact table, and ``total`` leaves out missing values.
+    """
+    folder = folder or run_dir(spark, "compact_landed_history")
+    stream_ingest_landing(spark, data_dir, folder)
+    landed_store(spark, folder).compact()
+    facts = fact_store(spark, folder)
+    facts.compact()
+    found = facts.read()
+    if found is None:
+        return spark.createDataFrame([], "day date, n_rows bigint, n_squares bigint, total double, "
+                                         "n_files bigint")
+    return found.groupBy("day").agg(
+        F.count("*").alias("n_rows"), F.count_distinct("square_id").alias("n_squares"),
+        F.coalesce(F.sum(clean_value("internet")), F.lit(0.0)).alias("total"),
+        F.count_distinct("_metadata.file_path").alias("n_files"))
 
 
 # --- reference SQL --------------------------------------------------------------------
@@ -225,4 +257,8 @@ WHERE h.ts >= TIMESTAMP '{TEST_START}' AND (h.internet < f.lower_fence OR h.inte
     return totals, alerts
 
 
+COMPACT_LANDED_HISTORY_SQL = f"""WITH facts AS ({ingest.INGEST_LANDING_SQL})
+SELECT ts::DATE AS day, count(*) AS n_rows, count(DISTINCT square_id) AS n_squares,
+  coalesce(sum({CLEAN_SQL}), 0)::DOUBLE AS total, ceil(count(*) / 5000000)::BIGINT AS n_files
+FROM facts GROUP BY 1"""
 STREAM_SQUARE_TOTALS_SQL, STREAM_ANOMALY_ALERTS_SQL = _sql()
