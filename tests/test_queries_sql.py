@@ -56,6 +56,7 @@ CASES = [
     (ig.ingest_quality_report, ig.INGEST_QUALITY_REPORT_SQL),
     (ig.ingest_landing_incremental, ig.INGEST_LANDING_INCREMENTAL_SQL),
     (ig.merge_into_history, ig.MERGE_INTO_HISTORY_SQL),
+    (ig.refresh_hourly_table, ig.REFRESH_HOURLY_TABLE_SQL),
     (st.acf_hourly, st.ACF_HOURLY_SQL),
     (st.seasonal_decompose_hourly, st.SEASONAL_DECOMPOSE_HOURLY_SQL),
     (st.seasonal_decompose_raw, st.SEASONAL_DECOMPOSE_RAW_SQL),
@@ -63,6 +64,7 @@ CASES = [
     (sj.stream_hourly_means, ex.HOURLY_RESAMPLE_SQL),
     (sj.stream_anomaly_alerts, sj.STREAM_ANOMALY_ALERTS_SQL),
     (sj.stream_ingest_landing, ig.INGEST_LANDING_SQL),
+    (sj.compact_landed_history, sj.COMPACT_LANDED_HISTORY_SQL),
 ]
 
 
@@ -74,7 +76,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 ODD = [ex.square_totals, ex.hourly_resample, ex.daily_totals, ex.anomaly_summary,
        ex.series_completeness, ig.ingest_landing, ig.dedup_intervals, fe.forecast_metrics,
        ex.check_required_squares, ig.ingest_landing_incremental, sj.stream_ingest_landing,
-       ig.merge_into_history]
+       ig.merge_into_history, ig.refresh_hourly_table, sj.compact_landed_history]
 
 
 @pytest.mark.parametrize("job", ODD, ids=[j.__name__ for j in ODD])
