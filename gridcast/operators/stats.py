@@ -2,16 +2,13 @@
 
 Rolling windows, autocorrelation and decomposition are window and aggregate
 expressions over ``Window.partitionBy(key).orderBy(ts)``, so each key is sorted
-inside its own task and no step sees the whole table. Only the augmented
-Dickey-Fuller regression, an iterative lag search, runs as a grouped pandas
-function per key; the partial autocorrelation recursion runs as an
-Arrow-batched pandas UDF over one small array per key.
+inside its own task and no step sees the whole table. Only the partial
+autocorrelation recursion runs as an Arrow-batched pandas UDF, over one small
+array per key.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -114,104 +111,6 @@ def pacf(series: DataFrame, lags: int = 72, key: str = KEY, ts: str = TS,
                       (F.lit(Z95) / F.sqrt("n")).alias("half_width"))
 
 
-# --- augmented Dickey-Fuller ----------------------------------------------------------
-# MacKinnon (1994) p-value polynomials for the constant-only case, one unit root:
-# Phi(poly(t)) with the small-p branch for t <= -1.61, clamped outside [-18.83, 2.74].
-ADF_SMALLP = (2.1659, 1.4412, 0.038269)
-ADF_LARGEP = (1.7339, 0.93202, -0.12745, -0.010368)
-ADF_TAU_STAR, ADF_TAU_MIN, ADF_TAU_MAX = -1.61, -18.83, 2.74
-# MacKinnon (2010) critical values, constant case: b0 + b1/T + b2/T^2 + b3/T^3.
-ADF_CRIT = {
-    "crit_1": (-3.43035, -6.5393, -16.786, -79.433),
-    "crit_5": (-2.86154, -2.8903, -4.234, -40.040),
-    "crit_10": (-2.56677, -1.5384, -2.809),
-}
-
-
-def _phi(z: float) -> float:
-    return 0.5 * (1.0 + math.erf(z / math.sqrt(2.0)))
-
-
-def adf_pvalue(stat: float) -> float:
-    if stat > ADF_TAU_MAX:
-        return 1.0
-    if stat < ADF_TAU_MIN:
-        return 0.0
-    coef = ADF_SMALLP if stat <= ADF_TAU_STAR else ADF_LARGEP
-    return _phi(sum(c * stat ** i for i, c in enumerate(coef)))
-
-
-def adf_critical(nobs: int) -> dict:
-    return {k: sum(c / nobs ** i for i, c in enumerate(v)) for k, v in ADF_CRIT.items()}
-
-
-def _ols(y: np.ndarray, X: np.ndarray):
-    beta, _, rank, _ = np.linalg.lstsq(X, y, rcond=None)
-    resid = y - X @ beta
-    return beta, float(resid @ resid), rank
-
-
-def _adf_design(x: np.ndarray, p: int, start: int):
-    """Rows t >= start of: dx_t ~ const, x_{t-1}, dx_{t-1..t-p} (t indexes dx)."""
-    dx = np.diff(x)
-    rows = np.arange(start, len(dx))
-    cols = [np.ones(len(rows)), x[rows]] + [dx[rows - j] for j in range(1, p + 1)]
-    return dx[rows], np.column_stack(cols)
-
-
-def adf_test_array(x: np.ndarray) -> dict:
-    """ADF with constant and AIC lag choice for one series (see :func:`adf_test`)."""
-    n = len(x)
-    empty = dict(statistic=None, p_value=None, used_lag=None, nobs=None,
-                 crit_1=None, crit_5=None, crit_10=None)
-    if n < 10 or np.all(x == x[0]):
-        return empty
-    pmax = min(math.ceil(12.0 * (n / 100.0) ** 0.25), n // 2 - 2)
-    if pmax < 0:
-        return empty
-    best_p, best_aic = 0, math.inf
-    for p in range(pmax + 1):
-        y, X = _adf_design(x, p, pmax)
-        _, ssr, _ = _ols(y, X)
-        m = len(y)
-        if ssr <= 0:
-            continue
-        llf = -m / 2.0 * (math.log(2 * math.pi) + math.log(ssr / m) + 1.0)
-        aic = -2.0 * llf + 2.0 * X.shape[1]
-        if aic < best_aic:
-            best_p, best_aic = p, aic
-    y, X = _adf_design(x, best_p, best_p)
-    beta, ssr, rank = _ols(y, X)
-    m, k = X.shape
-    if rank < k or m <= k:
-        return empty
-    sigma2 = ssr / (m - k)
-    cov = sigma2 * np.linalg.inv(X.T @ X)
-    stat = float(beta[1] / math.sqrt(cov[1, 1]))
-    return dict(statistic=stat, p_value=adf_pvalue(stat), used_lag=best_p, nobs=m,
-                **adf_critical(m))
-
-
-def adf_test(series: DataFrame, key: str = KEY, ts: str = TS, value: str = VALUE) -> DataFrame:
-    """Augmented Dickey-Fuller test per key (constant only, lag by Gaussian AIC).
-
-    Lag p is chosen from 0..min(ceil(12 (n/100)^0.25), n div 2 - 2) on the rows
-    usable at the largest lag, then refitted on all rows usable at p. Series
-    under 10 rows or constant give nulls.
-    """
-    ship_package(series.sparkSession)
-    key_type = series.schema[key].dataType.simpleString()
-    schema = (f"{key} {key_type}, statistic double, p_value double, used_lag int, nobs int, "
-              "crit_1 double, crit_5 double, crit_10 double")
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf.sort_values(ts)[value].to_numpy(dtype=float)
-        res = adf_test_array(x)
-        return pd.DataFrame([{key: pdf[key].iloc[0], **res}])
-
-    return series.select(key, ts, value).groupBy(key).applyInPandas(run, schema)
-
-
 # --- seasonal decomposition -----------------------------------------------------------
 def seasonal_decompose(series: DataFrame, period: int, key: str = KEY, ts: str = TS,
                        value: str = VALUE, min_rows: int | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.operators import anomalies, explore, series, stats
+from gridcast.operators import anomalies, autoregression, explore, series, stats
 from gridcast.operators.stats import rolling_stats
 from gridcast.plans.hourly import read_hourly, refresh_hourly
 from gridcast.session import run_dir
@@ -410,7 +410,7 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_days": explore.first_n_days(facts.join(F.broadcast(busiest), "square_id",
                                                       "left_semi"), 14),
         "busiest_rolling": rolling_stats(one, 24),
-        "busiest_adf": stats.adf_test(one),
+        "busiest_adf": autoregression.adf_test(one),
         "busiest_acf": stats.acf(one, 72),
         "busiest_pacf": stats.pacf(one, 72),
         "busiest_decompose": stats.seasonal_decompose(

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.models import arima, holt_winters, linear, mlp, recurrent, runner, trees
-from gridcast.operators import anomalies, evaluate, features, series
-from gridcast.plans.exploration import history, hourly
+from gridcast.operators import anomalies, autoregression, evaluate, features, series, smoothing
+from gridcast.plans.exploration import HOURLY_CTE, history, hourly
 from gridcast.plans.features import TEST_END, TEST_START
 from gridcast.session import run_dir
 from gridcast.sources.history import read_table, write_parquet, write_report
@@ -161,9 +161,38 @@ def forecast_holt_winters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fixed(spark, data_dir, "holt_winters", "fixed_origin", holt_winters_model(24))
 
 
+def forecast_day_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 24 hours after each square's last data, by Holt-Winters smoothing with given weights.
+
+    A plain forecast to judge fitted models by, and quick enough to run after every ingest.
+    """
+    return smoothing.smoothed_forecast(hourly(spark, data_dir), 24, 24, 0.3, 0.05, 0.1)
+
+
+FORECAST_DAY_SMOOTHED_SQL = f"""WITH RECURSIVE {HOURLY_CTE},
+s AS (SELECT square_id, ts, internet AS x, row_number() OVER (PARTITION BY square_id ORDER BY ts) AS i
+      FROM hourly),
+begun AS (SELECT square_id, count(*) AS n, max(ts) AS last_ts, avg(x) FILTER (i <= 24) AS a,
+            avg(x) FILTER (i BETWEEN 25 AND 48) AS b, list(x ORDER BY i) FILTER (i <= 24) AS xs
+          FROM s GROUP BY 1 HAVING count(*) >= 48),
+f AS (SELECT square_id, 24::BIGINT AS i, a AS level, (b - a) / 24 AS trend,
+        list_transform(xs, lambda v: v - a) AS season FROM begun
+      UNION ALL
+      SELECT f.square_id, s.i, 0.3 * (s.x - season[1]) + 0.7 * (level + trend),
+        0.05 * (0.3 * (s.x - season[1]) + 0.7 * (level + trend) - level) + 0.95 * trend,
+        list_append(season[2:], 0.1 * (s.x - 0.3 * (s.x - season[1]) - 0.7 * (level + trend))
+                                + 0.9 * season[1])
+      FROM f JOIN s ON s.square_id = f.square_id AND s.i = f.i + 1)
+SELECT square_id, last_ts + to_hours(h::INT) AS ts, h::INT AS step, level + h * trend + season[h] AS yhat
+FROM f JOIN begun USING (square_id), (SELECT range AS h FROM range(1, 25)) WHERE f.i = begun.n"""
+
+
 def recursive_forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recursive forecast from a 24-lag linear autoregression per square."""
-    return _fixed(spark, data_dir, "linear_ar24", "recursive", linear_ar_model(24))
+    found = autoregression.recursive_forecast(hourly(spark, data_dir, TEST_END), TEST_START, TEST_END)
+    return found.select("square_id", F.lit("linear_ar24").alias("model"),
+                        F.lit("recursive").alias("protocol"), "ts", "step", "yhat", "status",
+                        "fit_s", "predict_s")
 
 
 def forecast_gbt(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridcast.operators import stats
+from gridcast.operators import autoregression, stats
 from gridcast.plans.exploration import HOURLY_CTE, NAN_SQL, history, hourly
 
 
@@ -36,7 +36,17 @@ def pacf_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adf_test_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Augmented Dickey-Fuller test per hourly series."""
-    return stats.adf_test(hourly(spark, data_dir))
+    return autoregression.adf_test(hourly(spark, data_dir))
+
+
+# The statistic without lagged changes: the t-ratio of a straight line through changes and values.
+DICKEY_FULLER_SQL = f"""WITH {HOURLY_CTE},
+d AS (SELECT square_id, lag(internet) OVER w AS x, internet - lag(internet) OVER w AS y
+      FROM hourly WINDOW w AS (PARTITION BY square_id ORDER BY ts)),
+r AS (SELECT square_id, count(x) AS n, regr_slope(y, x) AS b, regr_sxx(y, x) AS sxx,
+        regr_syy(y, x) AS syy FROM d GROUP BY 1)
+SELECT square_id, CASE WHEN n >= 9 AND sxx > 0 THEN b / sqrt((syy - b * b * sxx) / (n - 2) / sxx) END
+  AS statistic FROM r"""
 
 
 def seasonal_decompose_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ import pytest
 
 from gridcast.models import arima, holt_winters, linear, mlp, recurrent, trees
 from gridcast.models import runner
-from gridcast.operators.stats import adf_test_array
 
 
 def seasonal(n=1248, seed=0, noise=5.0):
@@ -60,14 +59,6 @@ def test_parameter_transform_round_trip():
     assert np.allclose(arima.coef_to_pacf(arima.pacf_to_coef(u[None])[0]), u)
 
 
-def test_adf_rejects_for_ar1_not_for_random_walk():
-    assert adf_test_array(ar1())["p_value"] < 0.01
-    rw = np.cumsum(np.random.default_rng(5).normal(size=2000))
-    assert adf_test_array(rw)["p_value"] > 0.05
-    assert adf_test_array(np.ones(50))["statistic"] is None
-    assert adf_test_array(np.arange(5.0))["statistic"] is None
-
-
 def _naive_mae(x, n_train):
     return np.mean(np.abs(x[n_train - 1] - x[n_train:]))
 

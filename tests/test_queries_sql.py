@@ -4,6 +4,7 @@ import pytest
 
 from gridcast.plans import exploration as ex
 from gridcast.plans import features as fe
+from gridcast.plans import forecasting as fc
 from gridcast.plans import ingest as ig
 from gridcast.plans import statistics as st
 from gridcast.streaming import jobs as sj
@@ -58,6 +59,7 @@ CASES = [
     (ig.merge_into_history, ig.MERGE_INTO_HISTORY_SQL),
     (ig.refresh_hourly_table, ig.REFRESH_HOURLY_TABLE_SQL),
     (st.acf_hourly, st.ACF_HOURLY_SQL),
+    (fc.forecast_day_smoothed, fc.FORECAST_DAY_SMOOTHED_SQL),
     (st.seasonal_decompose_hourly, st.SEASONAL_DECOMPOSE_HOURLY_SQL),
     (st.seasonal_decompose_raw, st.SEASONAL_DECOMPOSE_RAW_SQL),
     (sj.stream_square_totals, sj.STREAM_SQUARE_TOTALS_SQL),
