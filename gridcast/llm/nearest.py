@@ -170,6 +170,8 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 20, vec_id: str
             own[~visited[sampled_cell]] = -np.inf
         floor = (np.partition(score, -k - 1, axis=1)[:, -k - 1] if score.shape[1] > k
                  else np.full(len(x), -np.inf))
+        # A product can come out smaller by rounding when it is taken again.
+        floor = floor - 1e-12 * np.linalg.norm(x, axis=1) * np.linalg.norm(index.sample, axis=1).max()
         place = first_query[c] + draw.to_numpy() % np.maximum(asked[c], 1)
         return [pa.array(units, pa.list_(pa.int64())), pa.array(floor, pa.float64()),
                 pa.array(place // BLOCK)]
