@@ -1,11 +1,13 @@
 """ARIMA(p, d, q) by exact Gaussian maximum likelihood, in NumPy, for one series.
 
-The differenced series is an ARMA process in state-space (Harvey) form; a
-Kalman filter gives the exact likelihood with the innovation variance
-concentrated out. AR and MA polynomials are parameterised through partial
-autocorrelations (tanh of free values), so every candidate is stationary and
-invertible. A constant (the process mean) is estimated only when d = 0.
-Start values come from the Hannan-Rissanen regressions.
+The differenced series is an ARMA process in state-space (Harvey) form. Its
+innovations are linear in the state before the first value, which is integrated
+out for the exact likelihood; the innovation variance is concentrated out. AR and
+MA polynomials are parameterised through partial autocorrelations (tanh of free
+values), so every candidate is stationary and invertible. A constant (the process
+mean) is estimated only when d = 0. The likelihood of a series with cycles has
+several maxima, so the search starts from the series' strongest cycles as well as
+from the Hannan-Rissanen regressions.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ def coef_to_pacf(phi: np.ndarray) -> np.ndarray:
     k = len(phi)
     r = np.zeros(k)
     for j in range(k - 1, -1, -1):
-        rj = float(np.clip(phi[j], -0.97, 0.97))
+        rj = float(np.clip(phi[j], -0.9999, 0.9999))
         r[j] = rj
         if j:
             phi[:j] = (phi[:j] + rj * phi[:j][::-1]) / (1 - rj * rj)
@@ -69,88 +71,52 @@ def _initial_cov(phi: np.ndarray, R: np.ndarray) -> np.ndarray:
     return 0.5 * (P + np.transpose(P, (0, 2, 1)))
 
 
-def kalman(y: np.ndarray, phi: np.ndarray, theta: np.ndarray, tol: float = 1e-10,
-           block: int = 32):
-    """Batched Kalman filter for zero-mean ARMA; returns (sum v^2/F, sum log F, a, P).
+def innovations(y: np.ndarray, phi: np.ndarray, theta: np.ndarray):
+    """Exact likelihood terms of zero-mean ARMA for a batch: ``(ssq, log det, innovations)``.
 
-    ``y`` is one series (n,) shared by the batch, or one per element (B, n);
-    ``phi`` (B, r) and ``theta`` (B, r - 1) are padded to state size r. Once
-    the covariance has converged the filter is linear and time-invariant,
-    a_{t+1} = A a_t + K y_t with A = T - K e1', so the rest of the series is
-    processed in blocks through precomputed powers of A.
+    ``y`` is one series (n,) shared by the batch, or one per element (B, n); ``phi`` (B, r) and
+    ``theta`` (B, r - 1) are padded to state size r. Given the state before the first value, the
+    innovations follow from ``y`` by a fixed filter, so they are ``v - G m`` with an unknown
+    ``m`` of known covariance. ``ssq`` and ``log det`` are those of the normal density of ``y``
+    at innovation variance 1; the innovations are the expected ones given all of ``y``.
     """
     B, r = phi.shape
+    n = y.shape[-1]
     R = np.ones((B, r))
     R[:, 1:] = theta
-    Q = np.einsum("bi,bj->bij", R, R)
-    P = _initial_cov(phi, R)
     T = np.zeros((B, r, r))
     T[:, :, 0] = phi
     idx = np.arange(r - 1)
     T[:, idx, idx + 1] = 1.0
-    Tt = np.transpose(T, (0, 2, 1))
-    a = np.zeros((B, r, 1))
-    n = y.shape[-1]
-    yy = np.broadcast_to(y, (B, n)) if y.ndim == 1 else y
-    V = np.empty((B, n))
-    Fs = np.empty((B, n))
-    t = 0
-    while t < n:
-        TP = T @ P
-        F = P[:, 0, 0].copy()
-        K = TP[:, :, 0:1] / F[:, None, None]
-        v = yy[:, t] - a[:, 0, 0]
-        V[:, t] = v
-        Fs[:, t] = F
-        a = T @ a + K * v[:, None, None]
-        P_new = TP @ Tt + Q - (K * F[:, None, None]) @ np.transpose(K, (0, 2, 1))
-        t += 1
-        if t % 8 == 0 and np.max(np.abs(P_new - P)) < tol:
-            P = P_new
-            break
-        P = P_new
-    ssq = np.sum(V[:, :t] ** 2 / Fs[:, :t], axis=1)
-    slog = np.sum(np.log(Fs[:, :t]), axis=1)
-    a = a[:, :, 0]
-    if t < n:
-        F = P[:, 0, 0].copy()
-        K = (T @ P)[:, :, 0] / F[:, None]
-        ssq_b, a = _steady_blocks(y[..., t:], phi, K, a, block)
-        ssq += ssq_b / F
-        slog += (n - t) * np.log(F)
-    return ssq, slog, a, P
-
-
-def _steady_blocks(y: np.ndarray, phi: np.ndarray, K: np.ndarray, a: np.ndarray, L: int):
-    """Sum of squared innovations and final state of the time-invariant filter."""
-    B, r = phi.shape
-    A = np.zeros((B, r, r))
-    A[:, :, 0] = phi - K
-    idx = np.arange(r - 1)
-    A[:, idx, idx + 1] = 1.0
-    powers = np.empty((B, L + 1, r, r))
-    powers[:, 0] = np.eye(r)
-    for j in range(1, L + 1):
-        powers[:, j] = powers[:, j - 1] @ A
-    G = powers[:, :L, 0, :]                                  # Z A^j
-    h = np.einsum("bjr,br->bj", G, K)                        # Z A^k K
-    lag = np.arange(L)[:, None] - np.arange(L)[None, :] - 1
-    H = np.where(lag[None] >= 0, h[:, np.clip(lag, 0, L - 1)], 0.0)
-    AK = np.einsum("bjrs,bs->bjr", powers[:, :L], K)          # A^k K
-    n = y.shape[-1]
-    ssq = np.zeros(B)
-    for s0 in range(0, n, L):
-        yb = y[..., s0:s0 + L]
-        m = yb.shape[-1]
-        yb2 = np.broadcast_to(yb, (B, m))
-        v = yb2 - np.einsum("bjr,br->bj", G[:, :m], a) - np.einsum("bji,bi->bj", H[:, :m, :m], yb2)
-        ssq += np.sum(v * v, axis=1)
-        a = (np.einsum("brs,bs->br", powers[:, m], a)
-             + np.einsum("bir,bi->br", AK[:, :m][:, ::-1], yb2))
-    return ssq, a
+    K = T @ R[:, :, None]
+    A = T.copy()
+    A[:, :, :1] -= K
+    G = np.zeros((B, 1, r))                                   # rows e1' A^t, doubled each time
+    G[:, 0, 0] = 1.0
+    while G.shape[1] < n:
+        G = np.concatenate([G, G @ A], axis=1)
+        A = A @ A
+    G = G[:, :n]
+    size = 1 << (2 * n - 1).bit_length()
+    past = np.fft.irfft(np.fft.rfft((G @ K)[:, :, 0], size) * np.fft.rfft(y, size), size)
+    v = np.broadcast_to(y, (B, n)).copy()
+    v[:, 1:] -= past[:, :n - 1]
+    S = _initial_cov(phi, R) - R[:, :, None] * R[:, None, :]
+    usable = np.isfinite(S).all(axis=(1, 2))
+    spread, axes = np.linalg.eigh(np.where(usable[:, None, None], S, 0.0))
+    usable &= spread[:, 0] >= -1e-6 * np.maximum(spread[:, -1], 1.0)
+    GL = G @ (axes * np.sqrt(np.maximum(spread, 0.0))[:, None, :])
+    GLt = np.swapaxes(GL, 1, 2)
+    C = np.eye(r) + GLt @ GL
+    e = v - (GL @ np.linalg.solve(C, GLt @ v[:, :, None]))[:, :, 0]
+    ssq = np.where(usable, np.sum(v * e, axis=1), np.inf)
+    return ssq, np.linalg.slogdet(C)[1], e
 
 
 TOLERANCE = 1e-8  # gain in log-likelihood per value at which a fit is done
+TRIAL_STEPS = 30  # steps from each start before the search goes on from the best ones
+FINALISTS = 3  # starts from which it goes on
+DAMPING = [(0.99, 0.95), (0.95, 0.95), (0.95, 0.5), (0.95, 0.0)]  # of AR and MA cycles at the start
 
 
 @dataclass
@@ -207,6 +173,20 @@ def _hannan_rissanen(z: np.ndarray, p: int, q: int):
     return ar, ma
 
 
+def _cycles(z: np.ndarray) -> list:
+    """Angular frequencies of the peaks of the periodogram, strongest first."""
+    power = np.abs(np.fft.rfft(z * np.hanning(len(z)))) ** 2
+    peaks = [i for i in range(1, len(power) - 1) if power[i - 1] <= power[i] >= power[i + 1]]
+    return [2 * np.pi * i / len(z) for i in sorted(peaks, key=lambda i: -power[i])]
+
+
+def _cyclic(cycles: list, damping: float, k: int) -> np.ndarray:
+    """Free values of a ``k``-term polynomial with a pair of roots at each of the first cycles."""
+    pairs = [damping * np.exp(1j * w * sign) for w in cycles[:k // 2] for sign in (1, -1)]
+    coef = -np.poly(np.r_[pairs, np.zeros(k - len(pairs))]).real[1:]
+    return coef_to_pacf(coef)
+
+
 def _within(fit: ArimaFit, order: tuple) -> np.ndarray:
     """Free values of ``order`` that state the same process as the smaller ``fit``."""
     (p, _, q), (p0, _, q0) = order, fit.order
@@ -221,11 +201,11 @@ def fit_arima(x: np.ndarray, order: tuple, start: np.ndarray | None = None,
 
     ``start`` (and ``hess_inv``) warm-start from an earlier fit's free vector
     (and inverse-Hessian estimate), as when refitting on a slightly longer
-    history. Otherwise the search starts from the likeliest of a regression and
-    the fits in ``known`` of orders that this one contains, so it is never less
-    likely than they are. ``known`` keeps the fits of one series by order; without
-    it, a chain of smaller orders is fitted first. Raises ArithmeticError without
-    convergence.
+    history. Otherwise the search takes some steps from each of several starts and
+    goes on from the likeliest two: a regression, the series' strongest cycles, and the
+    fits in ``known`` of orders that this one contains, so it is never less likely
+    than they are. ``known`` keeps the fits of one series by order. Raises
+    ArithmeticError without convergence.
     """
     p, d, q = order
     x = np.asarray(x, float)
@@ -246,7 +226,7 @@ def fit_arima(x: np.ndarray, order: tuple, start: np.ndarray | None = None,
         ar, ma, mu = _unpack(free, p, q, const)
         phi, theta = _padded(ar, ma, r)
         with np.errstate(all="ignore"):
-            ssq, slog, _, _ = kalman(z[None, :] - mu[:, None] if const else z, phi, theta)
+            ssq, slog, _ = innovations(z[None, :] - mu[:, None] if const else z, phi, theta)
             out = 0.5 * (np.log(ssq / n) + slog / n)
         return np.where(np.isfinite(out), out, np.inf)
 
@@ -254,22 +234,33 @@ def fit_arima(x: np.ndarray, order: tuple, start: np.ndarray | None = None,
         known = {} if known is None else known
         if order in known:
             return known[order]
-        if min(p, q) > 2 and (p - 2, d, q - 2) not in known:
-            fit_arima(x, (p - 2, d, q - 2), max_iter=max_iter, known=known)
         ar0, ma0 = _hannan_rissanen(z, p, q)
-        starts = [np.r_[coef_to_pacf(ar0) if p else [], coef_to_pacf(-ma0) if q else [],
-                        [0.0] if const else []]]
+        cycles, mean = _cycles(z), [0.0] * const
+        starts = [np.r_[coef_to_pacf(ar0), coef_to_pacf(-ma0), mean]]
+        if max(p, q) > 1:
+            starts += [np.r_[_cyclic(cycles, a, p), _cyclic(cycles, m, q), mean]
+                       for a, m in DAMPING]
         starts += [_within(f, order) for (p0, d0, q0), f in known.items()
                    if p0 <= p and d0 == d and q0 <= q]
-        start = starts[int(np.argmin(nll(np.array(starts))))]
-    free, _, it, H = minimize(nll, np.asarray(start, float), max_iter=max_iter, ftol=TOLERANCE,
-                              H0=hess_inv, return_hess=True)
+        tried = [minimize(nll, s, max_iter=min(TRIAL_STEPS, max_iter), ftol=TOLERANCE,
+                          return_hess=True)
+                 for s, f in zip(starts, nll(np.array(starts)), strict=True) if np.isfinite(f)]
+        if not tried:
+            raise ArithmeticError("no start has a finite likelihood")
+        tried.sort(key=lambda t: t[1])
+        begun = [(t[0], t[3]) for i, t in enumerate(tried)
+                 if i == 0 or t[1] - tried[i - 1][1] > 1e-5][:FINALISTS]
+    else:
+        begun = [(np.asarray(start, float), hess_inv)]
+    ends = [minimize(nll, s, max_iter=max_iter, ftol=TOLERANCE, H0=H, return_hess=True)
+            for s, H in begun]
+    free, _, it, H = min(ends, key=lambda t: t[1])
     if it >= max_iter:
         raise ArithmeticError(f"no convergence in {max_iter} steps")
     ar, ma, mu = _unpack(free[None, :], p, q, const)
     phi, theta = _padded(ar, ma, r)
     zz = z - mu[0] if const else z
-    ssq, slog, _, _ = kalman(zz, phi, theta)
+    ssq, slog, _ = innovations(zz, phi, theta)
     sigma2_z = ssq[0] / n
     llf = -0.5 * n * (math.log(2 * math.pi * sigma2_z) + 1) - 0.5 * slog[0] - n * math.log(sd)
     fit = ArimaFit(order, ar[0], ma[0], m0 + sd * float(mu[0]), sigma2_z * sd * sd, llf,
@@ -286,15 +277,12 @@ def forecast_arima(x: np.ndarray, fit: ArimaFit, h: int) -> np.ndarray:
     w = np.diff(x, n=d) if d else x
     r = max(p, q + 1)
     phi, theta = _padded(fit.phi[None, :], fit.theta[None, :], r)
-    _, _, a, _ = kalman(w - fit.mean, phi, theta)
-    a = a[0]
-    out = np.empty(h)
-    for i in range(h):
-        out[i] = a[0]
-        a_next = phi[0] * a[0]
-        a_next[:-1] += a[1:]
-        a = a_next
-    fw = out + fit.mean
+    e = innovations(w - fit.mean, phi, theta)[2][0]
+    values, shocks = list(w[-r:] - fit.mean), list(e[-r:])
+    for _ in range(h):
+        values.append(phi[0] @ values[:-r - 1:-1] + theta[0] @ shocks[:-r:-1])
+        shocks.append(0.0)
+    fw = np.array(values[-h:]) + fit.mean
     for k in range(d, 0, -1):
         last = np.diff(x, n=k - 1)[-1] if k > 1 else x[-1]
         fw = last + np.cumsum(fw)

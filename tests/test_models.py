@@ -37,15 +37,44 @@ def test_arima_recovers_ar_coefficient_and_exact_likelihood():
     assert f.aic == pytest.approx(-2 * ll + 2 * 3, rel=1e-9)
 
 
-def test_blocked_filter_equals_stepwise_filter():
-    x = ar1(500)
-    phi, theta = np.array([[0.5, 0.0]]), np.array([[0.4]])
-    fast = arima.kalman(x, phi, theta)
-    slow = arima.kalman(x, phi, theta, tol=-1.0)
-    # The switch to the steady state happens once P moves by under 1e-10 per step, so
-    # sums over the 500 steps agree to about n * 1e-11.
-    for a, b in zip(fast, slow):
-        assert np.allclose(a, b, rtol=0, atol=1e-8)
+@pytest.mark.parametrize("order", [(2, 0, 1), (1, 0, 3), (5, 0, 5)])
+def test_innovations_give_the_normal_density_and_its_conditional_mean(order):
+    p, _, q = order
+    rng = np.random.default_rng(p + q)
+    free, n, h = rng.normal(0, 0.6, (3, p + q)), 80, 6
+    x = rng.normal(size=n)
+    ar, ma, _ = arima._unpack(free, p, q, False)
+    ssq, logdet, _ = arima.innovations(x, *arima._padded(ar, ma, max(p, q + 1)))
+    for i in range(3):
+        # Covariances of the process from its response to single shocks.
+        response = np.zeros(3000)
+        for t in range(len(response)):
+            response[t] = ((t == 0) + (ma[i, t - 1] if 0 < t <= q else 0)
+                           + sum(ar[i, k] * response[t - 1 - k] for k in range(min(p, t))))
+        cov = np.array([response[:len(response) - k] @ response[k:] for k in range(n + h)])
+        full = cov[np.abs(np.subtract.outer(np.arange(n + h), np.arange(n + h)))]
+        solved = np.linalg.solve(full[:n, :n], x)
+        assert ssq[i] == pytest.approx(x @ solved, rel=1e-7)
+        assert logdet[i] == pytest.approx(np.linalg.slogdet(full[:n, :n])[1], abs=1e-7)
+        fit = arima.ArimaFit(order, ar[i], ma[i], 0.0, 1.0, 0.0, 0.0, free[i], 0)
+        assert np.allclose(arima.forecast_arima(x, fit, h), full[n:, :n] @ solved, atol=1e-7)
+
+
+def test_arima_finds_the_cycles_of_a_series():
+    # Two cycles under noise: the fit has to reach the likelihood of the true process.
+    rng = np.random.default_rng(8)
+    t, shocks = np.arange(700), rng.normal(size=700)
+    roots = [0.995 * np.exp(1j * 2 * np.pi * s / k) for k in (24, 12) for s in (1, -1)]
+    ar = -np.poly(roots).real[1:]
+    ma = np.poly([0.8 * r for r in roots]).real[1:]
+    x = np.zeros(len(t))
+    for i in t:
+        x[i] = shocks[i] + sum(ar[k] * x[i - 1 - k] + ma[k] * shocks[i - 1 - k]
+                               for k in range(min(4, i)))
+    fit = arima.fit_arima(x, (4, 0, 4))
+    ssq, logdet, _ = arima.innovations(x, *arima._padded(ar[None], ma[None], 5))
+    true = -0.5 * len(x) * (np.log(2 * np.pi * ssq[0] / len(x)) + 1) - 0.5 * logdet[0]
+    assert fit.llf >= true
 
 
 def test_random_walk_forecast_repeats_last_value():
