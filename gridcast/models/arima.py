@@ -108,6 +108,9 @@ def innovations(y: np.ndarray, phi: np.ndarray, theta: np.ndarray):
     GL = G @ (axes * np.sqrt(np.maximum(spread, 0.0))[:, None, :])
     GLt = np.swapaxes(GL, 1, 2)
     C = np.eye(r) + GLt @ GL
+    # Beyond this, at the edge of stationarity, rounding leaves no likelihood.
+    usable &= np.trace(C, axis1=1, axis2=2) < 1e13
+    C = np.where(usable[:, None, None], C, np.eye(r))
     e = v - (GL @ np.linalg.solve(C, GLt @ v[:, :, None]))[:, :, 0]
     ssq = np.where(usable, np.sum(v * e, axis=1), np.inf)
     return ssq, np.linalg.slogdet(C)[1], e
@@ -180,11 +183,13 @@ def _cycles(z: np.ndarray) -> list:
     return [2 * np.pi * i / len(z) for i in sorted(peaks, key=lambda i: -power[i])]
 
 
-def _cyclic(cycles: list, damping: float, k: int) -> np.ndarray:
-    """Free values of a ``k``-term polynomial with a pair of roots at each of the first cycles."""
+def _cyclic(cycles: list, damping: float, rest: float, k: int) -> np.ndarray:
+    """Free values of a ``k``-term polynomial: a pair of roots at each of the first cycles.
+
+    Where no pair is left for a root, it is ``rest``.
+    """
     pairs = [damping * np.exp(1j * w * sign) for w in cycles[:k // 2] for sign in (1, -1)]
-    coef = -np.poly(np.r_[pairs, np.zeros(k - len(pairs))]).real[1:]
-    return coef_to_pacf(coef)
+    return coef_to_pacf(-np.poly(np.r_[pairs, np.full(k - len(pairs), rest)]).real[1:])
 
 
 def _within(fit: ArimaFit, order: tuple) -> np.ndarray:
@@ -201,11 +206,11 @@ def fit_arima(x: np.ndarray, order: tuple, start: np.ndarray | None = None,
 
     ``start`` (and ``hess_inv``) warm-start from an earlier fit's free vector
     (and inverse-Hessian estimate), as when refitting on a slightly longer
-    history. Otherwise the search takes some steps from each of several starts and
-    goes on from the likeliest two: a regression, the series' strongest cycles, and the
-    fits in ``known`` of orders that this one contains, so it is never less likely
-    than they are. ``known`` keeps the fits of one series by order. Raises
-    ArithmeticError without convergence.
+    history. Otherwise the search takes some steps from a regression and from the
+    series' strongest cycles with several dampings, and goes on from the likeliest. It
+    also starts from the likeliest fit in ``known`` of an order that this one contains,
+    so it is never less likely than that. ``known`` keeps the fits of one series by
+    order. Raises ArithmeticError without convergence.
     """
     p, d, q = order
     x = np.asarray(x, float)
@@ -238,18 +243,20 @@ def fit_arima(x: np.ndarray, order: tuple, start: np.ndarray | None = None,
         cycles, mean = _cycles(z), [0.0] * const
         starts = [np.r_[coef_to_pacf(ar0), coef_to_pacf(-ma0), mean]]
         if max(p, q) > 1:
-            starts += [np.r_[_cyclic(cycles, a, p), _cyclic(cycles, m, q), mean]
+            starts += [np.r_[_cyclic(cycles, a, 0.7, p), _cyclic(cycles, m, 0.9, q), mean]
                        for a, m in DAMPING]
-        starts += [_within(f, order) for (p0, d0, q0), f in known.items()
+        smaller = [_within(f, order) for (p0, d0, q0), f in known.items()
                    if p0 <= p and d0 == d and q0 <= q]
         tried = [minimize(nll, s, max_iter=min(TRIAL_STEPS, max_iter), ftol=TOLERANCE,
                           return_hess=True)
                  for s, f in zip(starts, nll(np.array(starts)), strict=True) if np.isfinite(f)]
-        if not tried:
-            raise ArithmeticError("no start has a finite likelihood")
         tried.sort(key=lambda t: t[1])
         begun = [(t[0], t[3]) for i, t in enumerate(tried)
                  if i == 0 or t[1] - tried[i - 1][1] > 1e-5][:FINALISTS]
+        if smaller:
+            begun.append((smaller[int(np.argmin(nll(np.array(smaller))))], None))
+        if not begun:
+            raise ArithmeticError("no start has a finite likelihood")
     else:
         begun = [(np.asarray(start, float), hess_inv)]
     ends = [minimize(nll, s, max_iter=max_iter, ftol=TOLERANCE, H0=H, return_hess=True)
