@@ -4,7 +4,8 @@ Each job reads its input with ``readStream`` (file source, checkpointed in
 the shared work folder) and maintains its result table with keyed upserts in
 ``foreachBatch``. A replayed micro-batch rewrites the same keys with the same
 values, so a restart from the checkpoint neither double counts nor repeats
-alerts. Aggregations run in update mode without a watermark: state keeps
+alerts. A micro-batch writes what it changed, not the whole table, so the work
+of a stream grows with its input. Aggregations run in update mode without a watermark: state keeps
 every key, so no late row is dropped. The jobs here run with an
 ``availableNow`` trigger (process what has landed, then stop); the same
 queries run continuously with a processing-time trigger.
@@ -12,8 +13,6 @@ queries run continuously with a processing-time trigger.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +27,19 @@ from gridcast.sources.history import read_table, table_path
 from gridcast.sources.versions import VersionedTable
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
+BATCH_BYTES = 256 << 20  # of history files in one micro-batch
+MERGED = 16  # batches whose changes are merged into one folder, as are so many merged ones
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str,
+            max_files: int | None = None) -> DataFrame:
+    """A table as a stream, in micro-batches of ``max_files`` files or else of BATCH_BYTES."""
     schema = read_table(spark, data_dir, name).schema
+    most = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
     # The file source lists folders; a table stored as one file is matched by a glob that
     # names exactly that file (or folder), so either layout streams the same way.
     path = table_path(data_dir, name)
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .parquet(f"{path[:-1]}[{path[-1]}]"))
+    return spark.readStream.schema(schema).option(*most).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run(query_builder, folder: str) -> None:
@@ -45,22 +50,57 @@ def _run(query_builder, folder: str) -> None:
         raise q.exception()
 
 
+def _span(n: int) -> int:
+    """How many batches the folder of the ``n``-th one covers: itself and those before it."""
+    span = 1
+    while n % (span * MERGED) == 0:
+        span *= MERGED
+    return span
+
+
+def _folders(last: int, after: int = 0) -> list[int]:
+    """The batches whose folders cover all from ``after`` + 1 to ``last``."""
+    found = []
+    while last > after:
+        found.append(last)
+        last -= _span(last)
+    return found
+
+
+def _newest(spark: SparkSession, table: str, key: list[str], batches: list[int],
+            more: DataFrame | None = None) -> DataFrame:
+    """The latest row of each key in the folders of ``batches`` and in ``more``."""
+    rows = spark.read.parquet(*[f"{table}/v{n}" for n in batches])
+    if more is None and len(batches) == 1:
+        return rows
+    rows = rows if more is None else rows.unionByName(more)
+    values = F.struct(*[c for c in rows.columns if c not in key])
+    return (rows.groupBy(*key).agg(F.max_by(values, "_batch").alias("_row"))
+            .select(*key, "_row.*"))
+
+
 def _snapshot_upsert(table: str, key: list[str]):
-    """foreachBatch sink keeping a keyed table as versioned snapshots (small tables)."""
+    """foreachBatch sink for a keyed table, stored as the rows that each batch changed.
+
+    Every MERGED-th batch merges the changes since the last merge, and every MERGED-th merge
+    those merges. So a row is rewritten few times and a reader opens few folders, however many
+    batches there are.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = ingest._read_or_none(spark, f"{table}/v{batch_id - 1}") if batch_id else None
-        merged = batch if prev is None else prev.join(batch.select(*key), key, "left_anti") \
-            .unionByName(batch)
-        merged.write.mode("overwrite").parquet(f"{table}/v{batch_id}")
-        spark.createDataFrame([(batch_id,)], "v long").write.mode("overwrite") \
-            .parquet(f"{table}/_latest")
+        spark, n = batch.sparkSession, batch_id + 1
+        rows = batch.withColumn("_batch", F.lit(n).cast("long"))
+        if older := _folders(n - 1, n - _span(n)):
+            rows = _newest(spark, table, key, older, rows)
+        rows.write.mode("overwrite").parquet(f"{table}/v{n}")
+        spark.createDataFrame([(n, key)], "v long, key array<string>").coalesce(1).write \
+            .mode("overwrite").parquet(f"{table}/_latest")
     return sink
 
 
 def _latest(spark: SparkSession, table: str) -> DataFrame:
-    v = spark.read.parquet(f"{table}/_latest").first()[0]
-    return spark.read.parquet(f"{table}/v{v}")
+    """The current rows of a table that :func:`_snapshot_upsert` keeps."""
+    n, key = spark.read.parquet(f"{table}/_latest").first()
+    return _newest(spark, table, key, _folders(n)).drop("_batch")
 
 
 def stream_square_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,14 +121,6 @@ def _hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.avg(v).alias("internet"), F.count(v).alias("n_values")))
 
 
-def _day_upsert(table: str):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ingest.merge_by_day(spark, table, batch, ["square_id", "ts"], prefer_updates=True,
-                            staging=f"{table}_staging/{batch_id}-{uuid.uuid4().hex}")
-    return sink
-
-
 def stream_hourly_means(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Hourly means per square kept current as the history streams in.
 
@@ -96,8 +128,8 @@ def stream_hourly_means(spark: SparkSession, data_dir: str, folder: str | None =
     """
     folder = folder or run_dir(spark, "stream_hourly_means")
     _run(_hourly_stream(spark, data_dir).writeStream.outputMode("update")
-         .foreachBatch(_day_upsert(f"{folder}/hourly")), folder)
-    return (spark.read.parquet(f"{folder}/hourly").where(F.col("n_values") > 0)
+         .foreachBatch(_snapshot_upsert(f"{folder}/hourly", ["square_id", "ts"])), folder)
+    return (_latest(spark, f"{folder}/hourly").where(F.col("n_values") > 0)
             .select("square_id", "ts", "internet", "n_values"))
 
 
@@ -136,7 +168,8 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str,
     _run(_hourly_stream(spark, data_dir).writeStream.outputMode("update").foreachBatch(sink),
          folder)
     fences.unpersist()
-    return _latest(spark, alerts_table)
+    v = spark.read.parquet(f"{alerts_table}/_latest").first()[0]
+    return spark.read.parquet(f"{alerts_table}/v{v}")
 
 
 LANDED = {"A": ["datetime", "cellid", "countrycode", "internet"],

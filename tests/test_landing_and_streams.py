@@ -196,3 +196,34 @@ def test_merges_read_only_the_days_they_change(spark, monkeypatch):
         with open(os.path.join(day, name), "wb") as f:
             f.write(b"damaged for the test")
     assert merge(rows([2, 3], 5.0), 1) == {"inserted": 0, "updated": 2}
+
+
+def _history_in_files(spark, monkeypatch):
+    """Rows of a history, and the folder of its table in seven files, each a batch of its own.
+
+    An hour's values lie in several files, and every third batch merges changes.
+    """
+    from gridcast.streaming import jobs
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)
+    monkeypatch.setattr(jobs, "MERGED", 3)
+    data, start = tempfile.mkdtemp(prefix="run-"), dt.datetime(2031, 11, 1)
+    rows = [(s, start + dt.timedelta(minutes=10 * k), float((7 * k + s) % 11 + 90 * (k == 200)))
+            for s in range(1, 5) for k in range(240)]
+    table = spark.createDataFrame(rows, "square_id bigint, ts timestamp_ntz, internet float")
+    for k in range(7):
+        (table.where(F.pmod(F.xxhash64("square_id", "ts"), F.lit(7)) == k).coalesce(1)
+         .write.mode("append").parquet(f"{data}/square_traffic.parquet"))
+    return rows, data
+
+
+def test_hourly_stream_writes_only_what_a_batch_changed(spark, monkeypatch):
+    from gridcast.streaming import jobs
+    _, data = _history_in_files(spark, monkeypatch)
+    folder = tempfile.mkdtemp(prefix="run-")
+    found = jobs.stream_hourly_means(spark, data, folder)
+    whole = series.hourly_series(history(spark, data)).select(found.columns)
+    assert sorted(found.collect()) == sorted(whole.collect())
+    batches = {n: spark.read.parquet(f"{folder}/hourly/v{n}").select("_batch").distinct().count()
+               for n in range(1, 8)}
+    assert {n for n, k in batches.items() if k > 1} == {3, 6}
+    assert jobs._folders(7) == [7, 6, 3]
