@@ -138,9 +138,9 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str,
     """Hourly values after the forecast origin outside fences learned on training hours.
 
     Fences come from a batch pass over the training hours. Each micro-batch
-    upserts the hourly means it changed, then re-derives the alerts of exactly
-    those hours; the alert table is keyed by (square_id, ts), so a replay
-    repeats no alert and an hour whose mean moves back inside loses its alert.
+    checks exactly the hours whose means it changed; the table of checked hours
+    is keyed by (square_id, ts), so a replay repeats no alert and an hour whose
+    mean moves back inside loses its alert.
     ``folder`` holds the checkpoint and the result; reusing it resumes the stream.
     """
     folder = folder or run_dir(spark, "stream_anomaly_alerts")
@@ -148,28 +148,20 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str,
     train = series.series_values(hist).where(F.col("ts") < features._ts(TEST_START))
     fences = anomalies.iqr_fences(train).select("square_id", "lower_fence", "upper_fence")
     fences = fences.persist()
-    alerts_table = f"{folder}/alerts"
+    upsert = _snapshot_upsert(f"{folder}/checked", ["square_id", "ts"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
         changed = batch.where((F.col("ts") >= features._ts(TEST_START)) & (F.col("n_values") > 0))
-        checked = (changed.join(fences, "square_id")
-                  .withColumn("is_alert", (F.col("internet") < F.col("lower_fence"))
-                              | (F.col("internet") > F.col("upper_fence"))))
-        prev = ingest._read_or_none(s, f"{alerts_table}/v{batch_id - 1}") if batch_id else None
-        fresh = checked.where("is_alert").select("square_id", "ts", "internet", "lower_fence",
-                                                "upper_fence")
-        cur = fresh if prev is None else prev.join(
-            batch.select("square_id", "ts"), ["square_id", "ts"], "left_anti").unionByName(fresh)
-        cur.write.mode("overwrite").parquet(f"{alerts_table}/v{batch_id}")
-        s.createDataFrame([(batch_id,)], "v long").write.mode("overwrite") \
-            .parquet(f"{alerts_table}/_latest")
+        outside = ((F.col("internet") < F.col("lower_fence"))
+                   | (F.col("internet") > F.col("upper_fence")))
+        upsert(changed.join(fences, "square_id").select(
+            "square_id", "ts", "internet", "lower_fence", "upper_fence",
+            outside.alias("is_alert")), batch_id)
 
     _run(_hourly_stream(spark, data_dir).writeStream.outputMode("update").foreachBatch(sink),
          folder)
     fences.unpersist()
-    v = spark.read.parquet(f"{alerts_table}/_latest").first()[0]
-    return spark.read.parquet(f"{alerts_table}/v{v}")
+    return _latest(spark, f"{folder}/checked").where("is_alert").drop("is_alert")
 
 
 LANDED = {"A": ["datetime", "cellid", "countrycode", "internet"],

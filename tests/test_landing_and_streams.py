@@ -227,3 +227,15 @@ def test_hourly_stream_writes_only_what_a_batch_changed(spark, monkeypatch):
                for n in range(1, 8)}
     assert {n for n, k in batches.items() if k > 1} == {3, 6}
     assert jobs._folders(7) == [7, 6, 3]
+
+
+def test_alert_stream_of_many_batches(spark, monkeypatch):
+    """Hours that look abnormal until all their values are there raise no alert in the end."""
+    from gridcast.streaming import jobs
+    _, data = _history_in_files(spark, monkeypatch)
+    folder = tempfile.mkdtemp(prefix="run-")
+    alerts = jobs.stream_anomaly_alerts(spark, data, folder).collect()
+    assert sorted((r["square_id"], r["ts"]) for r in alerts) == [
+        (s, dt.datetime(2031, 11, 2, 9)) for s in range(1, 5)]
+    last = spark.read.parquet(f"{folder}/checked/v7")
+    assert [r[0] for r in last.select("_batch").distinct().collect()] == [7]
