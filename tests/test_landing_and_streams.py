@@ -239,3 +239,18 @@ def test_alert_stream_of_many_batches(spark, monkeypatch):
         (s, dt.datetime(2031, 11, 2, 9)) for s in range(1, 5)]
     last = spark.read.parquet(f"{folder}/checked/v7")
     assert [r[0] for r in last.select("_batch").distinct().collect()] == [7]
+
+
+def test_square_totals_stream_of_many_batches(spark, monkeypatch):
+    from gridcast.streaming import jobs
+    rows, data = _history_in_files(spark, monkeypatch)
+    batches, upsert = [], jobs._snapshot_upsert
+    monkeypatch.setattr(jobs, "_snapshot_upsert", lambda *a: lambda batch, n: (
+        batches.append(n), upsert(*a)(batch, n)))
+    read = lambda: {r["square_id"]: (r["total"], r["n_rows"])
+                    for r in jobs.stream_square_totals(spark, data).collect()}
+    wanted = {s: (sum(r[2] for r in rows if r[0] == s), 240) for s in range(1, 5)}
+    assert read() == wanted and len(batches) == 7
+    # Small files share a batch.
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1 << 20)
+    assert read() == wanted and len(batches) == 8
