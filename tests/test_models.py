@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from gridcast.models import arima, holt_winters, linear, mlp, recurrent, trees
 from gridcast.models import runner
@@ -346,3 +347,18 @@ def test_fleet_results_do_not_depend_on_partitioning(spark):
 
     a, b = run(2), run(16)
     assert a == b and len(a) == 400 * 24
+
+
+@pytest.mark.parametrize("cell", ["lstm", "gru"])
+def test_recurrent_steps_keep_their_memory(cell):
+    """Arrays of a training step serve the next ones, and hold nothing over from them."""
+    rng = np.random.default_rng(0)
+    X, y = rng.normal(size=(6, 9, 1)), rng.normal(size=6)
+    used = recurrent.RecurrentNet(cell, (5, 4), dropout=0.0, seed=1)
+    used.loss_and_grads(X[::-1] * 3, y)
+    kept = [id(a) for m in used.memory for a in m.values()]
+    loss, grads = used.loss_and_grads(X, y)
+    assert kept and kept == [id(a) for m in used.memory for a in m.values()]
+    fresh_loss, fresh = recurrent.RecurrentNet(cell, (5, 4), dropout=0.0, seed=1).loss_and_grads(X, y)
+    assert loss == fresh_loss
+    assert all(np.array_equal(g[k], f[k]) for g, f in zip(grads, fresh, strict=True) for k in g)
