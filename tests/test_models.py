@@ -362,3 +362,10 @@ def test_recurrent_steps_keep_their_memory(cell):
     fresh_loss, fresh = recurrent.RecurrentNet(cell, (5, 4), dropout=0.0, seed=1).loss_and_grads(X, y)
     assert loss == fresh_loss
     assert all(np.array_equal(g[k], f[k]) for g, f in zip(grads, fresh, strict=True) for k in g)
+
+
+def test_series_are_dealt_evenly_over_model_tasks(spark):
+    keys = spark.range(100).withColumnRenamed("id", "square_id")
+    dealt = keys.repartition(runner.model_partitions(keys), "square_id")
+    # 25 series for each of 4 cores; no task holds a third of these.
+    assert max(dealt.groupBy(F.spark_partition_id()).count().toPandas()["count"]) <= 8
