@@ -56,24 +56,23 @@ def _tree_predict(nodes, X):
     return res
 
 
-def _best_split(X, g, min_child: float, lam: float):
-    k, F = X.shape
-    order = np.argsort(X, axis=0, kind="stable")
-    xs = np.take_along_axis(X, order, axis=0)
-    gs = g[order]
-    GL = np.cumsum(gs, axis=0)[:-1]
-    HL = np.arange(1, k)[:, None] * np.ones((1, F))
-    G = g.sum()
-    GR, HR = G - GL, k - HL
-    gain = GL ** 2 / (HL + lam) + GR ** 2 / (HR + lam) - G ** 2 / (k + lam)
-    valid = (xs[1:] > xs[:-1]) & (HL >= min_child) & (HR >= min_child)
-    gain = np.where(valid, gain, -np.inf)
-    j = np.argmax(gain)
-    pos, feat = np.unravel_index(j, gain.shape)
-    if not np.isfinite(gain[pos, feat]) or gain[pos, feat] <= 0:
+def _best_split(xs, gs, G: float, min_child: float, lam: float):
+    """The split with the highest gain of a node whose gradients add up to ``G``.
+
+    ``xs`` and ``gs`` hold its rows' values and gradients, one row for each feature, by value.
+    """
+    k = xs.shape[1]
+    GL = np.cumsum(gs, axis=1)[:, :-1]
+    HL = np.arange(1.0, k)
+    HR = k - HL
+    gain = GL ** 2 / (HL + lam) + (G - GL) ** 2 / (HR + lam) - G ** 2 / (k + lam)
+    gain[~((xs[:, 1:] > xs[:, :-1]) & (HL >= min_child) & (HR >= min_child))] = -np.inf
+    # Of equal gains, that of the smallest position, then of the first feature.
+    pos = int(np.argmax(gain.max(axis=0)))
+    feat = int(np.argmax(gain[:, pos]))
+    if not np.isfinite(gain[feat, pos]) or gain[feat, pos] <= 0:
         return None
-    thr = 0.5 * (xs[pos, feat] + xs[pos + 1, feat])
-    return int(feat), float(thr)
+    return feat, float(0.5 * (xs[feat, pos] + xs[feat, pos + 1]))
 
 
 def fit_boosted(X: np.ndarray, y: np.ndarray, n_trees: int = 100, depth: int = 5,
@@ -84,26 +83,38 @@ def fit_boosted(X: np.ndarray, y: np.ndarray, n_trees: int = 100, depth: int = 5
         raise ValueError("too few training rows")
     model = Boosted(float(y.mean()), lr)
     pred = np.full(len(y), model.base)
+    columns = np.ascontiguousarray(X.T)
+    # Each feature's rows by value. They are sorted once: a node keeps the order of its parent.
+    by_value = np.argsort(columns, axis=1, kind="stable")
+    sorted_values = np.take_along_axis(columns, by_value, axis=1)
     for _ in range(n_trees):
         g = pred - y          # gradient of squared error; the hessian is 1 per row
-        nodes = []
+        nodes, leaf_of = [], np.empty(len(y))
 
-        def grow(rows, level):
+        def grow(rows, order, xs, level):
             i = len(nodes)
             nodes.append(None)
-            split = _best_split(X[rows], g[rows], min_child, lam) if level < depth and len(rows) > 1 else None
+            G = g[rows].sum()
+            split = (_best_split(xs, g[order], G, min_child, lam)
+                     if level < depth and len(rows) > 1 else None)
             if split is None:
-                nodes[i] = (-1, 0.0, -1, -1, float(-g[rows].sum() / (len(rows) + lam)))
+                nodes[i] = (-1, 0.0, -1, -1, float(-G / (len(rows) + lam)))
+                leaf_of[rows] = nodes[i][4]
                 return i
             feat, thr = split
-            left_rows = rows[X[rows, feat] < thr]
-            right_rows = rows[X[rows, feat] >= thr]
-            li = grow(left_rows, level + 1)
-            ri = grow(right_rows, level + 1)
-            nodes[i] = (feat, thr, li, ri, 0.0)
+            left = columns[feat] < thr
+            in_left, children = left[rows], []
+            for mine, go in ((in_left, left), (~in_left, ~left)):
+                if level + 1 < depth:
+                    at = np.flatnonzero(go[order])
+                    parts = [a.ravel()[at].reshape(len(a), -1) for a in (order, xs)]
+                else:
+                    parts = [None, None]
+                children.append(grow(rows[mine], *parts, level + 1))
+            nodes[i] = (feat, thr, *children, 0.0)
             return i
 
-        grow(np.arange(len(y)), 0)
+        grow(np.arange(len(y)), by_value, sorted_values, 0)
         model.trees.append(nodes)
-        pred += lr * _tree_predict(nodes, X)
+        pred += lr * leaf_of
     return model

@@ -389,3 +389,21 @@ def test_slope_of_the_arima_likelihood(p, q):
     steps = 1e-6 * np.eye(len(at))
     differences = [(value(at + d) - value(at - d)) / 2e-6 for d in steps]
     assert np.allclose(np.r_[by_phi, by_theta, by_mean], differences, atol=1e-6)
+
+
+def test_boosted_trees_sort_the_rows_once(monkeypatch):
+    """However many nodes the trees have; and the first split is the best of all splits."""
+    rng = np.random.default_rng(3)
+    X, sorts, sort = rng.integers(0, 6, (60, 4)).astype(float), [], np.argsort
+    y = X[:, 2] * (X[:, 0] > 2) + rng.normal(0, 0.1, 60)
+    monkeypatch.setattr(np, "argsort", lambda *a, **k: sorts.append(1) or sort(*a, **k))
+    model = trees.fit_boosted(X, y, n_trees=5, depth=3)
+    assert len(sorts) == 1 and min(len(nodes) for nodes in model.trees) > 7
+    g = y - y.mean()
+
+    def gain(f, at):
+        low = X[:, f] < at
+        return g[low].sum() ** 2 / (low.sum() + 1) + g[~low].sum() ** 2 / ((~low).sum() + 1)
+
+    best = max(gain(f, v + 0.5) for f in range(4) for v in range(5))
+    assert gain(*model.trees[0][0][:2]) == pytest.approx(best)
