@@ -289,15 +289,15 @@ def _train_values(pdf: pd.DataFrame) -> np.ndarray:
 
 
 def _arima_trial(pdf, orders, _key):
-    y, known, out = _train_values(pdf), {}, []
+    t0 = time.perf_counter()
+    fits = arima.fit_orders(_train_values(pdf), orders)
+    # The orders are fitted together: each gets an equal share of the time.
+    fit_s, out = (time.perf_counter() - t0) / len(orders), []
     for p, d, q in orders:
-        t0 = time.perf_counter()
-        try:
-            aic, status = arima.fit_arima(y, (p, d, q), known=known).aic, "ok"
-        except Exception as exc:
-            aic, status = None, f"failed: {type(exc).__name__}: {exc}"[:200]
-        out.append({"p": p, "d": d, "q": q, "aic": aic, "fit_s": time.perf_counter() - t0,
-                    "status": status})
+        fit = fits[p, d, q]
+        failed = isinstance(fit, Exception)
+        out.append({"p": p, "d": d, "q": q, "aic": None if failed else fit.aic, "fit_s": fit_s,
+                    "status": f"failed: {type(fit).__name__}: {fit}"[:200] if failed else "ok"})
     return out
 
 

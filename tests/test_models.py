@@ -407,3 +407,16 @@ def test_boosted_trees_sort_the_rows_once(monkeypatch):
 
     best = max(gain(f, v + 0.5) for f in range(4) for v in range(5))
     assert gain(*model.trees[0][0][:2]) == pytest.approx(best)
+
+
+def test_arima_orders_are_searched_together(monkeypatch):
+    """One pass over the likelihood serves many searches, and the fits are those of single orders."""
+    x, sizes, slope = ar1(300, 0.6) + 10, [], arima.likelihood_slope
+    monkeypatch.setattr(arima, "likelihood_slope", lambda y, *a: sizes.append(len(y)) or slope(y, *a))
+    orders = [(p, 0, q) for p in (1, 3) for q in (1, 3)]
+    fits = arima.fit_orders(x, [*orders, (200, 0, 1)])
+    assert sum(sizes) > 3 * len(sizes)
+    assert isinstance(fits[200, 0, 1], ValueError)
+    known = {}
+    for order in orders:
+        assert fits[order].llf == pytest.approx(arima.fit_arima(x, order, known=known).llf, abs=0.05)
