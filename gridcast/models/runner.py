@@ -171,8 +171,8 @@ def require(cond: bool, msg: str) -> None:
         raise ValueError(msg)
 
 
-def run_walk_forward(series: DataFrame, model: str, protocol: str, fit_state, one_step, start,
-                     end=None, block: int = RESTART, key: str = KEY, ts: str = TS,
+def run_walk_forward(series: DataFrame, model: str, protocol: str, fit_state, steps, start,
+                     end=None, block: int | None = None, key: str = KEY, ts: str = TS,
                      value: str = VALUE, partitions: int | None = None) -> DataFrame:
     """One-step forecasts refitted on all actual history before each test row.
 
@@ -181,13 +181,14 @@ def run_walk_forward(series: DataFrame, model: str, protocol: str, fit_state, on
     ``block`` consecutive origins; a block's group holds the key's rows up to
     its last origin and is cogrouped with the stage-one state, so the refits
     of one key spread over many tasks without repeating the first fit.
-    ``one_step(history, state, timer)`` returns ``(yhat, state)``. Refits start from
-    the state of the previous origin, and at every RESTART-th one from that of stage
-    one (None if that fit failed). Blocks are whole runs between restarts, so
-    forecasts do not depend on their size. The first fit's time counts for the first
-    step.
+    Refits start from the state of the previous origin, and at every RESTART-th one from
+    that of stage one (None if that fit failed). Blocks are whole runs between restarts, so
+    forecasts do not depend on their size. The runs of a block advance together:
+    ``steps(values, ends, states, timer)`` returns ``(yhat, state)``, or an exception in
+    place of the forecast, for the history before each of ``ends``. They share its time
+    equally. The first fit's time counts for the first step. By default a block is one run if
+    keys are few (see :func:`few_keys`), else all of them, and no history is copied.
     """
-    block = -(-block // RESTART) * RESTART
     spark = series.sparkSession
     ship_package(spark)
     key_type = series.schema[key].dataType.simpleString()
@@ -196,6 +197,9 @@ def run_walk_forward(series: DataFrame, model: str, protocol: str, fit_state, on
     inp = series.select(key, ts, value)
     if end is not None:
         inp = inp.where(t < _ts(end))
+    if block is None:
+        block = RESTART if few_keys(inp, key) else 1 << 30
+    block = -(-block // RESTART) * RESTART
     is_test = t >= _ts(start)
     w = Window.partitionBy(key).orderBy(ts)
     marked = inp.select("*", F.when(is_test, F.sum(is_test.cast("int")).over(w)).alias("step"),
@@ -232,27 +236,30 @@ def run_walk_forward(series: DataFrame, model: str, protocol: str, fit_state, on
             return pd.DataFrame(columns=cols)
         pdf = pdf.sort_values(ts)
         blk = int(pdf["_blk"].iloc[0])
-        y = pdf[value].to_numpy(float)
-        steps = pdf["step"].to_numpy(float)
-        mine = np.where((steps > blk * block) & (steps <= (blk + 1) * block))[0]
+        step = pdf["step"].to_numpy(float)
+        mine = np.where((step > blk * block) & (step <= (blk + 1) * block))[0]
+        # As long in every block, so that rounding is the same too.
+        y = np.zeros(int(np.isnan(step).sum() + pdf["_nt"].iloc[0]))
+        y[:len(pdf)] = pdf[value].to_numpy(float)
         first_state = None
         if not st.empty and st["_state"].iloc[0] is not None:
             first_state = np.asarray(st["_state"].iloc[0], float)
-        out = []
-        for i in mine:
-            timer = Timer()
-            if steps[i] % RESTART == 1:
-                state = first_state
-            if steps[i] == 1 and not st.empty:
-                timer.fit_s = float(st["_fit0"].iloc[0])
-            try:
-                yhat, state = one_step(y[:i], state, timer)
-                status = "ok" if np.isfinite(yhat) else "failed: non-finite forecast"
-            except Exception as exc:
-                yhat, status = np.nan, f"failed: {type(exc).__name__}: {exc}"[:200]
-            out.append((pdf[key].iloc[0], model, protocol, pdf[ts].iloc[i], int(steps[i]),
-                        float(yhat) if np.isfinite(yhat) else np.nan, status,
-                        timer.fit_s, timer.predict_s))
+        states, out = [first_state] * -(-len(mine) // RESTART), []
+        for i in range(min(RESTART, len(mine))):
+            ends, timer = mine[i::RESTART], Timer()
+            found = steps(y, list(ends), states[:len(ends)], timer)
+            states = [state for _, state in found]
+            for at, (yhat, _) in zip(ends, found, strict=True):
+                fit_s, predict_s = timer.fit_s / len(ends), timer.predict_s / len(ends)
+                if step[at] == 1 and not st.empty:
+                    fit_s += float(st["_fit0"].iloc[0])
+                status = "ok"
+                if isinstance(yhat, Exception):
+                    yhat, status = np.nan, f"failed: {type(yhat).__name__}: {yhat}"[:200]
+                elif not np.isfinite(yhat):
+                    yhat, status = np.nan, "failed: non-finite forecast"
+                out.append((pdf[key].iloc[0], model, protocol, pdf[ts].iloc[at], int(step[at]),
+                            float(yhat), status, fit_s, predict_s))
         return pd.DataFrame(out, columns=cols)
 
     g_rows = rows.repartition(n, key, "_blk").groupBy(key, "_blk")

@@ -98,9 +98,10 @@ def _pack(fit: arima.ArimaFit) -> np.ndarray:
     return np.r_[fit.free, fit.hess_inv.ravel()]
 
 
-def _unpack_state(state: np.ndarray):
+def _unpack(state: np.ndarray, order) -> arima.ArimaFit:
     k = int(round((np.sqrt(1 + 4 * len(state)) - 1) / 2))
-    return state[:k], state[k:].reshape(k, k)
+    return arima.ArimaFit(order, None, None, 0.0, 0.0, 0.0, 0.0, state[:k], 0,
+                          state[k:].reshape(k, k))
 
 
 def walk_forward_first_fit(order):
@@ -132,12 +133,25 @@ def recurrent_model(cell: str, window: int = 144, units=(64, 32), epochs: int =
 
 
 def walk_forward_step(order):
-    """Refit on the history before the origin, starting from an earlier fit."""
-    def one_step(hist: np.ndarray, state, timer: runner.Timer):
-        free, H = (None, None) if state is None else _unpack_state(state)
-        fit = timer.fit(arima.fit_arima, hist, order, free, hess_inv=H)
-        return timer.predict(arima.forecast_arima, hist, fit, 1)[0], _pack(fit)
-    return one_step
+    """Refit on the history before each origin, starting from earlier fits."""
+    def fit_new(hist):
+        try:
+            return arima.fit_arima(hist, order)
+        except Exception as exc:
+            return exc
+
+    def steps(y: np.ndarray, ends: list, states: list, timer: runner.Timer):
+        warm = [i for i, s in enumerate(states) if s is not None]
+        fits = dict(zip(warm, timer.fit(arima.refit, y, [ends[i] for i in warm], order,
+                                        [_unpack(states[i], order) for i in warm])
+                        if warm else [], strict=True))
+        out = []
+        for i, end in enumerate(ends):
+            fit = fits[i] if i in fits else timer.fit(fit_new, y[:end])
+            out.append((fit, states[i]) if isinstance(fit, Exception) else
+                       (timer.predict(arima.forecast_arima, y[:end], fit, 1)[0], _pack(fit)))
+        return out
+    return steps
 
 
 # --- single-model jobs ----------------------------------------------------------------

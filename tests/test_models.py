@@ -420,3 +420,17 @@ def test_arima_orders_are_searched_together(monkeypatch):
     known = {}
     for order in orders:
         assert fits[order].llf == pytest.approx(arima.fit_arima(x, order, known=known).llf, abs=0.05)
+
+
+def test_walk_forward_refits_advance_together(monkeypatch):
+    """Refits at several origins share passes over the likelihood and are those of each alone."""
+    from gridcast.plans.forecasting import walk_forward_first_fit, walk_forward_step
+    x, order, sizes, slope = ar1(290, 0.6) + 10, (1, 0, 1), [], arima.likelihood_slope
+    first, step = walk_forward_first_fit(order)(x[:200]), walk_forward_step(order)
+    monkeypatch.setattr(arima, "likelihood_slope", lambda y, *a: sizes.append(len(y)) or slope(y, *a))
+    ends = [200, 224, 248, 272]
+    together = [v for v, _ in step(x, ends, [first] * 4, runner.Timer())]
+    assert max(sizes) == 4
+    for end, found in zip(ends, together, strict=True):
+        fit = arima.fit_arima(x[:end], order)
+        assert found == pytest.approx(arima.forecast_arima(x[:end], fit, 1)[0], abs=1e-4)
